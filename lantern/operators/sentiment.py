@@ -27,7 +27,7 @@ def summed_lexicon(lexicon: DataFrame) -> DataFrame:
     return lexicon.groupBy("word").agg(F.sum("score").cast("bigint").alias("score"))
 
 
-def lexicon_map(lexicon: DataFrame, max_entries: int = MAX_MAP_LEXICON) -> Column | None:
+def build_lexicon_map(lexicon: DataFrame, max_entries: int = MAX_MAP_LEXICON) -> Column | None:
     """The lexicon as a map literal, or None when it has more than ``max_entries`` words."""
     rows = summed_lexicon(lexicon).limit(max_entries + 1).collect()
     if len(rows) > max_entries:
@@ -63,7 +63,7 @@ def _sentence_summary(text: Column, lex: Column) -> Column:
 
 def score_sentences(posts: DataFrame, lexicon: DataFrame) -> DataFrame:
     """One row per sentence: post_id, pos, len and its lexicon class."""
-    lex = lexicon_map(lexicon)
+    lex = build_lexicon_map(lexicon)
     if lex is not None:
         rows = sentence_rows(posts)
         return rows.select("post_id", "pos", "len", sf.lexicon_class(F.col("sentence"), lex).alias("class"))
@@ -82,16 +82,19 @@ def _join_sentence_classes(rows: DataFrame, lexicon: DataFrame) -> DataFrame:
     return rows.join(totals, key, "left").withColumn("class", sf.clamp_class(F.coalesce("_total", F.lit(0))))
 
 
-def detect_sentiment(posts: DataFrame, lexicon: DataFrame, keep: list[str] | None = None) -> DataFrame:
+def detect_sentiment(
+    posts: DataFrame, lexicon: DataFrame, keep: list[str] | None = None, lexicon_map: Column | None = None
+) -> DataFrame:
     """Add score and sentiment to every post row from its own text and the lexicon.
 
     ``posts`` needs ``text``. The output holds the columns named in ``keep`` (default:
-    post_id, taken from ``id``) followed by score and sentiment.
+    post_id, taken from ``id``) followed by score and sentiment. A stream passes the
+    ``lexicon_map`` it built once at start, so micro-batches do not read the lexicon again.
     """
     base = posts.select(F.col("id").alias("post_id"), "text") if keep is None else posts.select(*keep, F.col("text").alias("_text"))
     text = "text" if keep is None else "_text"
     names = ["post_id"] if keep is None else list(keep)
-    lex = lexicon_map(lexicon)
+    lex = lexicon_map if lexicon_map is not None else build_lexicon_map(lexicon)
     if lex is not None:
         scored = base.select(*names, _sentence_summary(F.col(text), lex).alias("_s"))
         score = sf.weighted_score(F.col("_s.w"), F.col("_s.l"), F.col("_s.n"))

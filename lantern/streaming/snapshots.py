@@ -1,0 +1,71 @@
+"""Versioned snapshot tables: keyed state that a stream upserts once per micro-batch.
+
+A snapshot table is a folder of complete versions, ``v=<batch id>``, each a Parquet
+dataset. Micro-batch *n* reads the latest committed version older than *n*, merges
+its own rows into it and writes version *n*. Because version *n* depends only on an
+immutable older version and on the rows of batch *n* (which Structured Streaming
+replays unchanged after a failure), a replayed batch rewrites the same version and
+nothing is counted twice. Readers take the latest committed version.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+VERSION_PREFIX = "v="
+COMMIT_MARKER = "_SUCCESS"
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath, jvm
+
+
+def committed_versions(spark: SparkSession, path: str) -> list[int]:
+    """Ids of the versions under ``path`` whose write committed, ascending."""
+    fs, root, jvm = _fs(spark, path)
+    if not fs.exists(root):
+        return []
+    out = []
+    for status in fs.listStatus(root):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith(VERSION_PREFIX):
+            marker = jvm.org.apache.hadoop.fs.Path(status.getPath(), COMMIT_MARKER)
+            if fs.exists(marker):
+                out.append(int(name[len(VERSION_PREFIX):]))
+    return sorted(out)
+
+
+def version_path(path: str, version: int) -> str:
+    return f"{path.rstrip('/')}/{VERSION_PREFIX}{version:020d}"
+
+
+def read_snapshot(spark: SparkSession, path: str, schema: T.StructType, before: int | None = None) -> DataFrame:
+    """The latest committed version older than ``before`` (any, if None); empty if none."""
+    versions = [v for v in committed_versions(spark, path) if before is None or v < before]
+    if not versions:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(version_path(path, versions[-1]))
+
+
+def write_snapshot(df: DataFrame, path: str, version: int) -> None:
+    """Write (or rewrite, on replay) version ``version`` of a snapshot table."""
+    df.write.mode("overwrite").parquet(version_path(path, version))
+
+
+def upsert_sums(old: DataFrame, new: DataFrame, keys: list[str], values: list[str]) -> DataFrame:
+    """Merge per-key partial sums into a keyed table: a full outer join adding the values.
+
+    Keys present on one side only keep that side's values; both tables have at most
+    one row per key.
+    """
+    o = old.select(*keys, *[old[v].alias(f"_old_{v}") for v in values])
+    n = new.select(*keys, *[new[v].alias(f"_new_{v}") for v in values])
+    merged = o.join(n, keys, "full_outer")
+    return merged.select(
+        *keys,
+        *[(F.coalesce(f"_old_{v}", F.lit(0)) + F.coalesce(f"_new_{v}", F.lit(0))).alias(v) for v in values],
+    )
