@@ -47,3 +47,8 @@ def sf001() -> str:
 @pytest.fixture(scope="session")
 def sf0001() -> str:
     return tables_dir("sf0.001")
+
+
+@pytest.fixture(scope="session")
+def odd() -> str:
+    return tables_dir("odd")

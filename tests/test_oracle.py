@@ -73,3 +73,11 @@ def test_matches_sql(spark, sf001, name):
     query, sql = CASES[name]
     ok, why = same(query(spark, sf001), sql, sf001)
     assert ok, why
+
+
+@pytest.mark.parametrize("name", sorted(CASES))
+def test_matches_sql_on_odd_rows(spark, odd, name):
+    """The same over the small tables full of nulls, repeated rows and repeated keys."""
+    query, sql = CASES[name]
+    ok, why = same(query(spark, odd), sql, odd)
+    assert ok, why
