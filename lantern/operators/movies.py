@@ -132,6 +132,11 @@ def unmatched_ratings(lines: DataFrame, ratings: DataFrame) -> DataFrame:
     return counts.join(ids, "movie_id", "left_anti")
 
 
+def rating_histogram(ratings: DataFrame) -> DataFrame:
+    """Number of ratings per movie and rating value: movie_id, rating, ratings."""
+    return usable_ratings(ratings).groupBy("movie_id", "rating").agg(F.count(F.lit(1)).alias("ratings"))
+
+
 def approx_median_rating(ratings: DataFrame, accuracy: int = 10000) -> DataFrame:
     """Approximate median rating per movie (rank error about 1/accuracy of its ratings)."""
     return (

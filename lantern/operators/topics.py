@@ -116,6 +116,14 @@ def topic_state(counts: DataFrame) -> DataFrame:
     return latest.select("tag", F.col("_last.window_start").alias("last_window"), F.col("_last.count").alias("last_count"))
 
 
+def tag_first_seen(counts: DataFrame) -> DataFrame:
+    """Per tag, its earliest window with a count and that count: tag, first_window, first_count."""
+    first = counts.groupBy("tag").agg(F.min(F.struct("window_start", "count")).alias("_first"))
+    return first.select(
+        "tag", F.col("_first.window_start").alias("first_window"), F.col("_first.count").alias("first_count")
+    )
+
+
 def posts_with_tag(posts: DataFrame, tag: str) -> DataFrame:
     """Posts whose hashtags hold exactly ``tag`` (case-sensitive, no '#')."""
     return posts.where(F.array_contains("hashtags", F.lit(tag)))

@@ -105,6 +105,18 @@ def top_k(counts: DataFrame, k: int = DEFAULT_TOP_K, word_col: str = "word", cou
     )
 
 
+def top_k_per_group(counts: DataFrame, group: str, k: int = DEFAULT_TOP_K) -> DataFrame:
+    """The k most frequent words of each group: group, rank, word, count.
+
+    Ties go to the greater word, as in ``top_k``. The ranking window is partitioned by
+    the group and limited to k rows, which Spark applies per partition before the
+    shuffle, so a group holding a third of all words sends at most k rows per task.
+    """
+    w = Window.partitionBy(group).orderBy(*_word_order("count", "word"))
+    ranked = counts.withColumn("rank", F.row_number().over(w).cast("int"))
+    return ranked.where(F.col("rank") <= k).select(group, "rank", "word", "count")
+
+
 def frequency_buckets(counts: DataFrame) -> DataFrame:
     """One row per distinct count with all words that have it, sorted ascending.
 

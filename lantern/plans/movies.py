@@ -76,6 +76,11 @@ def unmatched_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return mo.unmatched_ratings(_catalog(spark, tables_dir), _ratings(spark, tables_dir))
 
 
+def rating_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ratings per movie id and half-star value: movie_id, rating, ratings."""
+    return mo.rating_histogram(_ratings(spark, tables_dir))
+
+
 def approx_median_rating(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate median rating per movie id: movie_id, median_rating."""
     return mo.approx_median_rating(_ratings(spark, tables_dir))
@@ -172,3 +177,6 @@ GROUP BY movie_id"""
 MOVIE_STATS_STREAM_SQL = """SELECT movie_id, count(*)::BIGINT AS review_count, sum(rating) AS rating_sum,
        sum(rating) / count(*) AS avg_rating
 FROM ratings WHERE rating IS NOT NULL GROUP BY movie_id"""
+
+RATING_HISTOGRAM_SQL = """SELECT movie_id, rating, count(*)::BIGINT AS ratings
+FROM ratings WHERE rating IS NOT NULL GROUP BY movie_id, rating"""

@@ -95,6 +95,11 @@ def topic_state_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
     return to.topic_state(to.hashtag_counts(_windowed(spark, tables_dir)))
 
 
+def tag_first_seen(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each tag's first window among eligible posts and its count there: tag, first_window, first_count."""
+    return to.tag_first_seen(to.hashtag_counts(_windowed(spark, tables_dir)))
+
+
 def approx_distinct_tags_per_window(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated distinct tags per window: window_start, distinct_tags."""
     return to.approx_distinct_tags(_windowed(spark, tables_dir))
@@ -283,3 +288,7 @@ WHERE list_contains(toks, 'quorvixlive') OR (list_contains(toks, 'love') AND lis
 INGEST_POSTS_SQL = f"""WITH {POSTS_CTE}
 SELECT post_id, ts, user_name, text, hashtags, language, CAST(ts AS DATE) AS dt, CAST(hour(ts) AS INTEGER) AS hour
 FROM posts WHERE language = 'en' AND len(hashtags) > 0 AND ts IS NOT NULL"""
+
+TAG_FIRST_SEEN_SQL = f"""WITH {WINDOWED_CTE}
+SELECT tag, min(window_start) AS first_window, arg_min(count, window_start) AS first_count
+FROM tag_counts GROUP BY tag"""

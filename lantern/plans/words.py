@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from lantern.functions import text as tx
 from lantern.operators import words as wo
 from lantern.session import new_work_dir
 from lantern.sources import files
@@ -100,6 +101,14 @@ def top_long_frequency_buckets(spark: SparkSession, tables_dir: str, n: int = wo
     return wo.top_frequency_buckets(counts, n).select("rank", "count", "words")
 
 
+def top_words_per_file(spark: SparkSession, tables_dir: str, k: int = wo.DEFAULT_TOP_K) -> DataFrame:
+    """The k most frequent ASCII-letter words of each corpus file: file_name, rank, word, count."""
+    lines = _lines(spark, tables_dir)
+    words = lines.select("file_name", F.explode(tx.letter_words("line")).alias("word"))
+    counts = words.groupBy("file_name", "word").agg(F.count(F.lit(1)).alias("count"))
+    return wo.top_k_per_group(counts, "file_name", k)
+
+
 def approx_distinct_words(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated number of distinct ASCII-letter words: distinct_words."""
     return wo.approx_distinct_words(_lines(spark, tables_dir))
@@ -335,3 +344,10 @@ WRITE_TOP_WORDS_RANKING_SQL = f"""WITH {LETTER_WORDS_CTE}
 SELECT CAST(row_number() OVER (ORDER BY count DESC, word DESC) AS INTEGER) AS rank,
        'Word: ' || word || ', count: ' || CAST(count AS VARCHAR) AS line
 FROM letter_counts ORDER BY count DESC, word DESC LIMIT 10"""
+
+TOP_WORDS_PER_FILE_SQL = """
+WITH w AS (SELECT file_name, unnest(regexp_extract_all(line, '[A-Za-z]+')) AS word FROM corpus_lines),
+c AS (SELECT file_name, word, count(*)::BIGINT AS count FROM w GROUP BY ALL),
+r AS (SELECT file_name, CAST(row_number() OVER (PARTITION BY file_name ORDER BY count DESC, word DESC) AS INTEGER) AS rank,
+             word, count FROM c)
+SELECT file_name, rank, word, count FROM r WHERE rank <= 10"""

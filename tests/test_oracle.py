@@ -58,6 +58,9 @@ CASES = {
     "topic_sentiment_summary": (topics.topic_sentiment_summary, topics.TOPIC_SENTIMENT_SUMMARY_SQL),
     "topic_state_snapshot": (topics.topic_state_snapshot, topics.TOPIC_STATE_SNAPSHOT_SQL),
     "write_topic_posts": (topics.write_topic_posts, topics.WRITE_TOPIC_POSTS_SQL),
+    "top_words_per_file": (words.top_words_per_file, words.TOP_WORDS_PER_FILE_SQL),
+    "rating_histogram": (movies.rating_histogram, movies.RATING_HISTOGRAM_SQL),
+    "tag_first_seen": (topics.tag_first_seen, topics.TAG_FIRST_SEEN_SQL),
     "split_sentences": (sentiment.split_sentences, sentiment.SPLIT_SENTENCES_SQL),
     "score_sentences": (sentiment.score_sentences, sentiment.SCORE_SENTENCES_SQL),
     "weighted_sentiment": (sentiment.weighted_sentiment, sentiment.WEIGHTED_SENTIMENT_SQL),
