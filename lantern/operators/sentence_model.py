@@ -25,7 +25,7 @@ NUM_FEATURES = 1 << 18
 TOKEN_GAPS = r"[^\p{L}\p{Nd}']+"
 
 
-def sentence_class_pipeline(max_iter: int = 60, reg_param: float = 0.001) -> Pipeline:
+def sentence_class_pipeline(max_iter: int = 30, reg_param: float = 0.01) -> Pipeline:
     """Tokens and word pairs, hashed, then multinomial logistic regression on ``label``."""
     tokens = RegexTokenizer(inputCol="sentence", outputCol="_tokens", pattern=TOKEN_GAPS, toLowercase=True, minTokenLength=1)
     pairs = NGram(n=2, inputCol="_tokens", outputCol="_pairs")
@@ -38,7 +38,7 @@ def sentence_class_pipeline(max_iter: int = 60, reg_param: float = 0.001) -> Pip
     return Pipeline(stages=[tokens, pairs, terms, hashed, model])
 
 
-def fit_sentence_classes(classes: DataFrame, max_iter: int = 60, reg_param: float = 0.001) -> PipelineModel:
+def fit_sentence_classes(classes: DataFrame, max_iter: int = 30, reg_param: float = 0.01) -> PipelineModel:
     """Fit the classifier to a table of sentence, class rows (repeated rows weigh again)."""
     training = classes.select("sentence", F.col("class").cast("double").alias("label"))
     return sentence_class_pipeline(max_iter, reg_param).fit(training)
