@@ -9,6 +9,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lantern.functions import catalog as cat
+
+# The header line of rating CSV files.
+RATINGS_HEADER = "userId,movieId,rating,timestamp"
+
 
 def write_lines(lines: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write a one-column DataFrame of text as plain text part files, one value per line."""
@@ -44,3 +49,51 @@ def split_document_lines(docs: DataFrame, text_col: str = "text") -> DataFrame:
     from lantern.functions.text import split_line_breaks
 
     return docs.select(F.explode(split_line_breaks(text_col)).alias("line"))
+
+
+def register_lines_table(spark: SparkSession, name: str, path: str) -> DataFrame:
+    """Expose a folder of text files as a SQL table with one ``line`` column per line.
+
+    The table is external: dropping it leaves the files in place.
+    """
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} (line STRING) USING text LOCATION '{path}'")
+    return spark.table(name)
+
+
+def read_catalog_files(spark: SparkSession, path: str) -> DataFrame:
+    """Catalog CSV files as lines: file_name, line_no (1-based) and the raw line.
+
+    Lines are split at newlines only, so a trailing carriage return stays part of its
+    line, as header comparison needs; a final newline does not add an empty line. Each
+    file is read whole, so this suits catalog-sized files, not rating dumps.
+    """
+    files = spark.read.text(path, wholetext=True).select(
+        F.col("_metadata.file_path").alias("file_name"), "value"
+    )
+    lines = files.select("file_name", F.posexplode(F.split("value", "\n", -1)).alias("pos", "line"), "value")
+    last = F.size(F.split("value", "\n", -1)) - 1
+    kept = lines.where(~((F.col("pos") == last) & (F.col("line") == "")))
+    return kept.select("file_name", (F.col("pos") + 1).cast("bigint").alias("line_no"), "line")
+
+
+def _strict_double(text, what: str):
+    parsed = text.try_cast("double")
+    message = F.concat(F.lit(f"{what} is not a number: "), F.coalesce(text, F.lit("NULL")))
+    return F.when(parsed.isNull(), F.raise_error(message)).otherwise(parsed)
+
+
+def read_ratings_csv(spark: SparkSession, path: str, header: str = RATINGS_HEADER) -> DataFrame:
+    """Rating CSV files as the ratings table: user_id, movie_id, rating, rated_at.
+
+    Every line equal to ``header`` is dropped, wherever it occurs; each other line is
+    split at commas and its fields cast, a malformed number failing the job. Lines are
+    read in parallel splits, so files of any size work.
+    """
+    lines = spark.read.text(path).where(F.col("value") != header)
+    f = F.split(F.regexp_replace("value", "\r$", ""), ",", -1)
+    return lines.select(
+        cat.strict_bigint(f.getItem(0), "user id").alias("user_id"),
+        cat.strict_bigint(f.getItem(1), "movie id").alias("movie_id"),
+        _strict_double(f.getItem(2), "rating").alias("rating"),
+        cat.strict_bigint(f.getItem(3), "timestamp").alias("rated_at"),
+    )
