@@ -91,22 +91,59 @@ def topic_posts(windowed: DataFrame, topics: DataFrame) -> DataFrame:
     )
 
 
-def current_topic(topics: DataFrame, duration: str = WINDOW) -> DataFrame:
+# Windows per block when filling empty windows: one day of one-minute windows.
+WINDOWS_PER_BLOCK = 1440
+
+
+def current_topic(topics: DataFrame, duration: str = WINDOW, block: int = WINDOWS_PER_BLOCK) -> DataFrame:
     """A topic for every window from the first to the last: window_start, has_posts, topic.
 
-    An empty window repeats the latest earlier winner. The window list is generated
-    from the time range (one row per window, a function of time span, not data volume).
+    An empty window repeats the latest earlier winner. The windows are generated and
+    filled in blocks of ``block`` consecutive windows: each block fills its own gaps
+    in a window partitioned by block, and the last winner of earlier blocks comes from
+    a running ``last`` over one row per block. No step sees more than one block's
+    windows, however long the time span.
     """
-    bounds = topics.agg(F.min("window_start").alias("lo"), F.max("window_start").alias("hi"))
-    windows = bounds.select(
-        F.explode(F.sequence("lo", "hi", F.expr(f"INTERVAL {duration}"))).alias("window_start")
+    dur = F.unix_micros(F.timestamp_seconds(F.lit(0)) + F.expr(f"INTERVAL {duration}"))
+    bounds = topics.agg(F.min("window_start").alias("lo"), F.max("window_start").alias("hi")).where(F.col("lo").isNotNull())
+    spans = bounds.select(
+        F.unix_micros("lo").alias("lo"), dur.alias("dur"),
+        ((F.unix_micros("hi") - F.unix_micros("lo")) / dur).cast("long").alias("last"),
     )
+    last_block = (F.col("last") / block).cast("long")
+    blocks = spans.select("lo", "dur", "last", F.explode(F.sequence(F.lit(0).cast("long"), last_block)).alias("block"))
+    first = F.col("block") * block
+    windows = blocks.select(
+        "block",
+        F.explode(F.sequence(first, F.least(F.col("last"), first + F.lit(block - 1)))).alias("idx"),
+        "lo",
+        "dur",
+    ).select("block", F.timestamp_micros(F.col("lo") + F.col("idx") * F.col("dur")).alias("window_start"))
     filled = windows.join(topics.select("window_start", "topic"), "window_start", "left")
-    order = Window.orderBy("window_start").rowsBetween(Window.unboundedPreceding, 0)
-    return filled.select(
-        "window_start",
-        F.col("topic").isNotNull().alias("has_posts"),
-        F.last("topic", ignorenulls=True).over(order).alias("topic"),
+    in_block = F.last("topic", ignorenulls=True).over(
+        Window.partitionBy("block").orderBy("window_start").rowsBetween(Window.unboundedPreceding, 0)
+    )
+    block_last = filled.where(F.col("topic").isNotNull()).groupBy("block").agg(
+        F.max_by("topic", "window_start").alias("block_topic")
+    )
+    earlier = (
+        blocks.select("block")
+        .join(block_last, "block", "left")
+        .select(
+            "block",
+            F.last("block_topic", ignorenulls=True)
+            .over(Window.orderBy("block").rowsBetween(Window.unboundedPreceding, -1))
+            .alias("earlier_topic"),
+        )
+    )
+    return (
+        filled.select("block", "window_start", "topic", in_block.alias("_filled"))
+        .join(earlier, "block")
+        .select(
+            "window_start",
+            F.col("topic").isNotNull().alias("has_posts"),
+            F.coalesce("_filled", "earlier_topic").alias("topic"),
+        )
     )
 
 

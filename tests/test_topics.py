@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
+
 from lantern.operators import topics as to
 from lantern.sources import posts as ps
 
@@ -78,11 +80,13 @@ def test_winner_ties_go_to_the_greater_tag_and_negative_growth_can_win(spark):
     assert topics[minute(1)] == ("a", 0)
 
 
-def test_empty_windows_repeat_the_previous_topic(spark):
-    rows = [(1, 0, ["A"], "en"), (2, 3, ["B", "B"], "en")]
-    report = to.current_topic(to.emerging_topics(deltas_of(spark, rows))).orderBy("window_start").collect()
+@pytest.mark.parametrize("block", [1, 2, 3, 1440])
+def test_empty_windows_repeat_the_previous_topic(spark, block):
+    rows = [(1, 0, ["A"], "en"), (2, 3, ["B", "B"], "en"), (3, 7, ["C"], "en")]
+    report = to.current_topic(to.emerging_topics(deltas_of(spark, rows)), block=block).orderBy("window_start").collect()
     assert [(r.window_start.minute, r.has_posts, r.topic) for r in report] == [
-        (0, True, "A"), (1, False, "A"), (2, False, "A"), (3, True, "B")
+        (0, True, "A"), (1, False, "A"), (2, False, "A"), (3, True, "B"), (4, False, "B"), (5, False, "B"),
+        (6, False, "B"), (7, True, "C"),
     ]
 
 
