@@ -40,24 +40,16 @@ TOPICS = T.StructType(
         T.StructField("delta", T.LongType()),
     ]
 )
-REPORT = T.StructType(
-    [
-        T.StructField("window_start", T.TimestampType()),
-        T.StructField("has_posts", T.BooleanType()),
-        T.StructField("topic", T.StringType()),
-    ]
-)
 LABELLED_TOPIC_POSTS = T.StructType(ps.TOPIC_POSTS.fields + [T.StructField("sentiment", T.StringType())])
 
 
 class TopicStore:
-    """Folders of one emerging-topics stream: counts, topics, report, staging and posts."""
+    """Folders of one emerging-topics stream: counts, topics, staging and posts."""
 
     def __init__(self, root: str):
         root = root.rstrip("/")
         self.counts = f"{root}/tag_counts"
         self.topics = f"{root}/topics"
-        self.report = f"{root}/current_topic"
         self.staging = f"{root}/staging"
         self.posts = f"{root}/topic_posts"
 
@@ -72,7 +64,6 @@ def _update_topics(spark: SparkSession, store: TopicStore, batch_counts: DataFra
     write_snapshot(topics, store.topics, batch_id)
     previous = read_snapshot(spark, store.topics, TOPICS, before=batch_id)
     current = spark.read.schema(TOPICS).parquet(version_path(store.topics, batch_id))
-    write_snapshot(to.current_topic(current), store.report, batch_id)
     return previous, current
 
 
@@ -92,8 +83,12 @@ def read_topics(spark: SparkSession, root: str) -> DataFrame:
 
 
 def read_current_topic(spark: SparkSession, root: str) -> DataFrame:
-    """A topic for every window, empty windows repeating the previous: window_start, has_posts, topic."""
-    return read_snapshot(spark, TopicStore(root).report, REPORT)
+    """A topic for every window, empty windows repeating the previous: window_start, has_posts, topic.
+
+    An empty window emits nothing on a stream, so the report is derived from the
+    stored winners when it is read, always consistent with the latest batch.
+    """
+    return to.current_topic(read_topics(spark, root))
 
 
 def read_tag_state(spark: SparkSession, root: str) -> DataFrame:
