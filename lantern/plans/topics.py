@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from lantern.operators import sentiment as so
 from lantern.operators import topics as to
-from lantern.session import new_work_dir
+from lantern.session import ensure_checkpoint_dir, new_work_dir
 from lantern.sources import posts as ps
 from lantern.sources.tables import read_table
 from lantern.plans.sentiment import LABEL_EXPR, LEX_CTE, SCORE_OF_TEXT
@@ -87,7 +87,11 @@ def emerging_topics_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def current_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A topic for every window, empty windows repeating the previous: window_start, has_posts, topic."""
-    return to.current_topic(to.emerging_topics(_deltas(spark, tables_dir)))
+    ensure_checkpoint_dir(spark)
+    # The winners (one row per window) are read several times by the fill; a reliable
+    # checkpoint computes them once instead of rescanning the posts for each use.
+    winners = to.emerging_topics(_deltas(spark, tables_dir)).checkpoint(eager=True)
+    return to.current_topic(winners)
 
 
 def topic_state_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
