@@ -9,7 +9,7 @@ small partition of the ``lag`` window (its number of windows).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lantern.functions import posts as pf
@@ -52,10 +52,25 @@ def hashtag_counts(windowed: DataFrame) -> DataFrame:
     return tags.groupBy("window_start", "tag").agg(F.count(F.lit(1)).alias("count"))
 
 
-def hashtag_deltas(counts: DataFrame) -> DataFrame:
-    """Add delta: count minus the tag's count in its latest earlier window having one, else 0."""
-    prev = F.lag("count", 1, 0).over(Window.partitionBy("tag").orderBy("window_start"))
-    return counts.withColumn("delta", F.col("count") - prev)
+def hashtag_deltas(counts: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
+    """Add delta: count minus the tag's count in its latest earlier window having one, else 0.
+
+    ``earlier`` (tag, earlier_count) gives each tag's last count before the first
+    window of ``counts``, when ``counts`` holds only the later windows of a longer
+    history; tags absent from it start from 0.
+    """
+    prev = F.lag("count", 1).over(Window.partitionBy("tag").orderBy("window_start"))
+    if earlier is None:
+        return counts.withColumn("delta", F.col("count") - F.coalesce(prev, F.lit(0)))
+    seeded = counts.join(earlier, "tag", "left")
+    delta = F.col("count") - F.coalesce(prev, F.col("earlier_count"), F.lit(0))
+    return seeded.withColumn("delta", delta).drop("earlier_count")
+
+
+def last_counts_before(counts: DataFrame, start: Column) -> DataFrame:
+    """Each tag's count in its latest window before ``start``: tag, earlier_count."""
+    older = counts.where(F.col("window_start") < start)
+    return older.groupBy("tag").agg(F.max_by("count", "window_start").alias("earlier_count"))
 
 
 def rank_topics(deltas: DataFrame) -> DataFrame:

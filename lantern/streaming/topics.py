@@ -55,14 +55,28 @@ class TopicStore:
 
 
 def _update_topics(spark: SparkSession, store: TopicStore, batch_counts: DataFrame, batch_id: int) -> tuple[DataFrame, DataFrame]:
-    """Upsert the batch's counts, recompute and store the winners; return (previous, new) topics."""
+    """Upsert the batch's counts, recompute and store the winners; return (previous, new) topics.
+
+    Only windows from the batch's earliest window on can change: growth there is
+    recomputed from the counts of those windows, each tag seeded with its last count
+    before them (an aggregate over the older windows, one row per tag), and the
+    older winners are carried over unchanged.
+    """
     old_counts = read_snapshot(spark, store.counts, TAG_COUNTS, before=batch_id)
     merged = upsert_sums(old_counts, batch_counts, ["window_start", "tag"], ["count"])
     write_snapshot(merged.select(*TAG_COUNTS.fieldNames()), store.counts, batch_id)
+    previous = read_snapshot(spark, store.topics, TOPICS, before=batch_id)
+    earliest = batch_counts.agg(F.min("window_start")).first()[0]
+    if earliest is None:
+        return previous, previous
     counts = spark.read.schema(TAG_COUNTS).parquet(version_path(store.counts, batch_id))
-    topics = to.emerging_topics(to.hashtag_deltas(counts)).select(*TOPICS.fieldNames())
+    start = F.lit(earliest).cast("timestamp")
+    recent = counts.where(F.col("window_start") >= start)
+    deltas = to.hashtag_deltas(recent, to.last_counts_before(counts, start))
+    topics = previous.where(F.col("window_start") < start).unionByName(
+        to.emerging_topics(deltas).select(*TOPICS.fieldNames())
+    )
     write_snapshot(topics, store.topics, batch_id)
-    previous = read_snapshot(spark, store.topics, TOPICS, before=batch_id)
     current = spark.read.schema(TOPICS).parquet(version_path(store.topics, batch_id))
     return previous, current
 
