@@ -61,9 +61,9 @@ def _sentence_summary(text: Column, lex: Column) -> Column:
     )
 
 
-def score_sentences(posts: DataFrame, lexicon: DataFrame) -> DataFrame:
+def score_sentences(posts: DataFrame, lexicon: DataFrame, max_map_entries: int = MAX_MAP_LEXICON) -> DataFrame:
     """One row per sentence: post_id, pos, len and its lexicon class."""
-    lex = build_lexicon_map(lexicon)
+    lex = build_lexicon_map(lexicon, max_map_entries)
     if lex is not None:
         rows = sentence_rows(posts)
         return rows.select("post_id", "pos", "len", sf.lexicon_class(F.col("sentence"), lex).alias("class"))
@@ -83,7 +83,11 @@ def _join_sentence_classes(rows: DataFrame, lexicon: DataFrame) -> DataFrame:
 
 
 def detect_sentiment(
-    posts: DataFrame, lexicon: DataFrame, keep: list[str] | None = None, lexicon_map: Column | None = None
+    posts: DataFrame,
+    lexicon: DataFrame,
+    keep: list[str] | None = None,
+    lexicon_map: Column | None = None,
+    max_map_entries: int = MAX_MAP_LEXICON,
 ) -> DataFrame:
     """Add score and sentiment to every post row from its own text and the lexicon.
 
@@ -94,7 +98,7 @@ def detect_sentiment(
     base = posts.select(F.col("id").alias("post_id"), "text") if keep is None else posts.select(*keep, F.col("text").alias("_text"))
     text = "text" if keep is None else "_text"
     names = ["post_id"] if keep is None else list(keep)
-    lex = lexicon_map if lexicon_map is not None else build_lexicon_map(lexicon)
+    lex = lexicon_map if lexicon_map is not None else build_lexicon_map(lexicon, max_map_entries)
     if lex is not None:
         scored = base.select(*names, _sentence_summary(F.col(text), lex).alias("_s"))
         score = sf.weighted_score(F.col("_s.w"), F.col("_s.l"), F.col("_s.n"))

@@ -80,10 +80,12 @@ def test_detect_sentiment_scores_every_row_without_a_shuffle(spark):
     assert "Exchange" not in plan
 
 
-def test_large_lexicons_take_the_join_path(spark):
-    texts = ["Good. Bad bad awful.", None, "great great!"]
-    small = so.detect_sentiment(posts(spark, texts), lexicon(spark)).collect()
-    big = so.detect_sentiment(posts(spark, texts), lexicon(spark), lexicon_map=None)
-    joined = so._scores_by_join(posts(spark, texts).select(so.F.col("id").alias("post_id"), "text"), "text", lexicon(spark))
-    assert joined.count() == 3
-    assert sorted(small) == sorted(big.collect())
+def test_large_lexicons_take_the_join_path_with_the_same_result(spark):
+    texts = ["Good. Bad bad awful.", None, "great great!", "   ", "fine fine. Great meh."]
+    inline = so.detect_sentiment(posts(spark, texts), lexicon(spark))
+    joined = so.detect_sentiment(posts(spark, texts), lexicon(spark), max_map_entries=0)
+    assert "Exchange" in joined._jdf.queryExecution().executedPlan().toString()
+    assert sorted(inline.collect()) == sorted(joined.collect())
+    by_map = so.score_sentences(posts(spark, texts), lexicon(spark))
+    by_join = so.score_sentences(posts(spark, texts), lexicon(spark), max_map_entries=0)
+    assert sorted(by_map.collect()) == sorted(by_join.collect())
