@@ -19,7 +19,7 @@ from lantern.operators import movies as mo
 from lantern.operators import topics as to
 from lantern.operators import words as wo
 from lantern.streaming.common import start_batches
-from lantern.streaming.snapshots import read_snapshot, upsert_sums, write_snapshot
+from lantern.streaming.snapshots import VersionPruner, read_snapshot, upsert_sums, write_snapshot
 
 WORD_COUNTS = T.StructType([T.StructField("word", T.StringType()), T.StructField("count", T.LongType())])
 MOVIE_SUMS = T.StructType(
@@ -38,10 +38,14 @@ TAG_COUNTS = T.StructType(
 )
 
 
-def _upsert(batch: DataFrame, batch_id: int, table: str, schema: T.StructType, keys: list[str], values: list[str]) -> None:
+def _upsert(
+    batch: DataFrame, batch_id: int, table: str, schema: T.StructType, keys: list[str], values: list[str],
+    pruner: VersionPruner,
+) -> None:
     spark = batch.sparkSession
     old = read_snapshot(spark, table, schema, before=batch_id)
     write_snapshot(upsert_sums(old, batch, keys, values).select(*schema.fieldNames()), table, batch_id)
+    pruner.written(spark, table, batch_id)
 
 
 # ---------------------------------------------------------------------------
@@ -51,9 +55,10 @@ def _upsert(batch: DataFrame, batch_id: int, table: str, schema: T.StructType, k
 
 def start_word_counts(lines: DataFrame, table: str, checkpoint: str, available_now: bool = False) -> StreamingQuery:
     """Keep ``table`` (word, count) current with the ASCII-letter words of streaming lines."""
+    pruner = VersionPruner()
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        _upsert(wo.letter_word_counts(batch), batch_id, table, WORD_COUNTS, ["word"], ["count"])
+        _upsert(wo.letter_word_counts(batch), batch_id, table, WORD_COUNTS, ["word"], ["count"], pruner)
 
     return start_batches(lines.select("line"), handle, checkpoint, "word_counts", available_now)
 
@@ -70,10 +75,11 @@ def read_word_counts(spark: SparkSession, table: str) -> DataFrame:
 
 def start_movie_stats(ratings: DataFrame, table: str, checkpoint: str, available_now: bool = False) -> StreamingQuery:
     """Keep ``table`` (movie_id, review_count, rating_sum) current with streaming ratings."""
+    pruner = VersionPruner()
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         sums = mo.rating_stats(batch).select("movie_id", "review_count", "rating_sum")
-        _upsert(sums, batch_id, table, MOVIE_SUMS, ["movie_id"], ["review_count", "rating_sum"])
+        _upsert(sums, batch_id, table, MOVIE_SUMS, ["movie_id"], ["review_count", "rating_sum"], pruner)
 
     return start_batches(ratings.select("movie_id", "rating"), handle, checkpoint, "movie_stats", available_now)
 
@@ -96,10 +102,11 @@ def batch_tag_counts(posts: DataFrame) -> DataFrame:
 
 def start_hashtag_counts(raw_posts: DataFrame, table: str, checkpoint: str, available_now: bool = False) -> StreamingQuery:
     """Keep ``table`` (window_start, tag, count) current with streaming raw posts."""
+    pruner = VersionPruner()
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         counts = batch_tag_counts(to.project_posts(batch))
-        _upsert(counts, batch_id, table, TAG_COUNTS, ["window_start", "tag"], ["count"])
+        _upsert(counts, batch_id, table, TAG_COUNTS, ["window_start", "tag"], ["count"], pruner)
 
     return start_batches(raw_posts, handle, checkpoint, "hashtag_counts", available_now)
 

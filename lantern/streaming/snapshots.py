@@ -56,6 +56,28 @@ def write_snapshot(df: DataFrame, path: str, version: int) -> None:
     df.write.mode("overwrite").parquet(version_path(path, version))
 
 
+class VersionPruner:
+    """Removes superseded versions that this stream run wrote itself.
+
+    After version *n* is written, versions this run wrote before *n - 1* are deleted;
+    *n - 1* stays because a replay of batch *n* reads it. Versions left by earlier runs
+    are never touched.
+    """
+
+    def __init__(self) -> None:
+        self._written: dict[str, list[int]] = {}
+
+    def written(self, spark: SparkSession, path: str, version: int) -> None:
+        mine = self._written.setdefault(path, [])
+        if version not in mine:
+            mine.append(version)
+        keep_from = sorted(mine)[-2] if len(mine) >= 2 else version
+        for old in [v for v in mine if v < keep_from]:
+            fs, target, _ = _fs(spark, version_path(path, old))
+            fs.delete(target, True)
+            mine.remove(old)
+
+
 def upsert_sums(old: DataFrame, new: DataFrame, keys: list[str], values: list[str]) -> DataFrame:
     """Merge per-key partial sums into a keyed table: a full outer join adding the values.
 

@@ -30,7 +30,7 @@ from lantern.sources import posts as ps
 from lantern.streaming.common import start_batches
 from lantern.streaming.counts import TAG_COUNTS, batch_tag_counts
 from lantern.streaming.posts import STAGED_POSTS, staged_posts, utc_wall_time
-from lantern.streaming.snapshots import read_snapshot, upsert_sums, version_path, write_snapshot
+from lantern.streaming.snapshots import VersionPruner, committed_versions, read_snapshot, upsert_sums, version_path, write_snapshot
 
 TOPICS = T.StructType(
     [
@@ -54,7 +54,9 @@ class TopicStore:
         self.posts = f"{root}/topic_posts"
 
 
-def _update_topics(spark: SparkSession, store: TopicStore, batch_counts: DataFrame, batch_id: int) -> tuple[DataFrame, DataFrame]:
+def _update_topics(
+    spark: SparkSession, store: TopicStore, batch_counts: DataFrame, batch_id: int, pruner: VersionPruner
+) -> tuple[DataFrame, DataFrame]:
     """Upsert the batch's counts, recompute and store the winners; return (previous, new) topics.
 
     Only windows from the batch's earliest window on can change: growth there is
@@ -65,6 +67,7 @@ def _update_topics(spark: SparkSession, store: TopicStore, batch_counts: DataFra
     old_counts = read_snapshot(spark, store.counts, TAG_COUNTS, before=batch_id)
     merged = upsert_sums(old_counts, batch_counts, ["window_start", "tag"], ["count"])
     write_snapshot(merged.select(*TAG_COUNTS.fieldNames()), store.counts, batch_id)
+    pruner.written(spark, store.counts, batch_id)
     previous = read_snapshot(spark, store.topics, TOPICS, before=batch_id)
     earliest = batch_counts.agg(F.min("window_start")).first()[0]
     if earliest is None:
@@ -81,12 +84,21 @@ def _update_topics(spark: SparkSession, store: TopicStore, batch_counts: DataFra
     return previous, current
 
 
+def _prune_topics(spark: SparkSession, store: TopicStore, batch_id: int, pruner: VersionPruner) -> None:
+    """Drop this run's superseded winner versions once the batch no longer reads them."""
+    if batch_id in committed_versions(spark, store.topics):
+        pruner.written(spark, store.topics, batch_id)
+
+
 def start_emerging_topics(raw_posts: DataFrame, root: str, checkpoint: str, available_now: bool = False) -> StreamingQuery:
     """Detect each one-minute window's emerging topic as raw posts stream in."""
     store = TopicStore(root)
+    pruner = VersionPruner()
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        _update_topics(batch.sparkSession, store, batch_tag_counts(to.project_posts(batch)), batch_id)
+        spark = batch.sparkSession
+        _update_topics(spark, store, batch_tag_counts(to.project_posts(batch)), batch_id, pruner)
+        _prune_topics(spark, store, batch_id, pruner)
 
     return start_batches(raw_posts, handle, checkpoint, "emerging_topics", available_now)
 
@@ -137,6 +149,7 @@ def start_emerging_topics_job(
     """
     store = TopicStore(root)
     lexicon_map = so.build_lexicon_map(lexicon)
+    pruner = VersionPruner()
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -148,7 +161,7 @@ def start_emerging_topics_job(
             .partitionBy("dt", "hour", "batch_id")
             .parquet(store.staging)
         )
-        previous, current = _update_topics(spark, store, to.hashtag_counts(posts), batch_id)
+        previous, current = _update_topics(spark, store, to.hashtag_counts(posts), batch_id, pruner)
         windows = _windows_to_write(posts, previous, current).join(current, "window_start")
         # dt and hour are partition columns of the staging table, so joining on them
         # lets dynamic partition pruning read only the hours of the windows rewritten.
@@ -165,6 +178,7 @@ def start_emerging_topics_job(
             .parquet(store.posts)
         )
         posts.unpersist()
+        _prune_topics(spark, store, batch_id, pruner)
 
     return start_batches(raw_posts, handle, checkpoint, "emerging_topics_job", available_now)
 
