@@ -1,7 +1,7 @@
 """Exact duplicates without hashing: every text gets one collision-free name.
 
 A text is cut into blocks of a fixed size. The blocks that occur more than once are
-sorted, and their place in that order is their integer name. Then each two adjacent names
+dealt out and sorted, and their place is their integer name. Then each two adjacent names
 are sorted and named in the same way, which halves the sequence, until one name stands
 for the whole text. Two texts are equal if and only if their names are. A block or pair
 that occurs once makes its text unique, so it needs no name.
@@ -27,9 +27,13 @@ def ascii_lower(text: Column) -> Column:
 
 
 def _named(groups: DataFrame, keys: list[str]) -> DataFrame:
-    """Integer names, in sort order, for the values of ``keys`` that occur more than once."""
+    """Integer names for the values of ``keys`` that occur more than once.
+
+    Equal values meet in one partition. There they are sorted, and the name is the number of
+    the partition followed by the place in it, so no value has to be sent to the driver.
+    """
     repeated = groups.groupBy(*keys).agg(F.sum("rows").alias("rows")).where("rows > 1").select(*keys)
-    return saved(repeated.orderBy(*keys).withColumn("name", F.monotonically_increasing_id()), "block-names")
+    return saved(repeated.sortWithinPartitions(*keys).withColumn("name", F.monotonically_increasing_id()), "block-names")
 
 
 def _text_names(texts: DataFrame) -> DataFrame:
