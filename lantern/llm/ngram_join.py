@@ -24,12 +24,20 @@ from lantern.llm.components import components
 from lantern.llm.storage import saved, small_or_plain
 from lantern.llm.words import mix, shingle_sets, text_rows
 
-#: The global order places at most so many n-grams last, the most frequent ones (8 MB).
+#: N-grams in so many texts come last in the global order, at most MAX_FREQUENT of them (8 MB).
+FREQUENT = 12
 MAX_FREQUENT = 1 << 20
-#: N-grams are counted in blocks of so many before they are summed over all blocks.
+#: N-grams with hashes in this first part of the order are counted exactly, as most early ones lie
+#: there; beyond it those are counted that occur in several texts of a block.
+COUNTED = 0.3
+#: N-grams are gathered in blocks of about so many, and sent on packed, for as many tasks.
 BLOCK_NGRAMS = 1 << 21
 FRAGMENTS = 4
 
+_SPREAD = np.uint64(0xD1342543DE82EF95)
+_GATHER = np.uint64(pow(int(_SPREAD), -1, 1 << 64))
+_PACKED = "bucket int, ngrams binary, values binary"
+
 
 def _sets(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[tuple[pa.RecordBatch, list[np.ndarray]]]:
     for text in text_rows(batches, fold_case=True):
@@ -43,47 +51,110 @@ def _node(ngrams: np.ndarray) -> int:
     return int(mix(mix(ngrams).sum(keepdims=True) + ngrams.sum(keepdims=True)).view(np.int64)[0])
 
 
-def _ngram_counts(size: int) -> Callable:
-    """Counts of the n-grams that occur in three texts of a block or more."""
+def _packed(ngrams: np.ndarray, values: np.ndarray, buckets: int) -> pa.RecordBatch:
+    """Sorted n-grams with their values, cut into buckets of equal range."""
+    cuts = [0, *np.searchsorted(ngrams, np.array([(1 << 64) // buckets * k for k in range(1, buckets)], np.uint64)).tolist(), len(ngrams)]
+    full = [k for k in range(buckets) if cuts[k] < cuts[k + 1]]
+    parts = [[x[cuts[k] : cuts[k + 1]].tobytes() for k in full] for x in (ngrams, values)]
+    return pa.RecordBatch.from_arrays([pa.array(full, pa.int32()), *(pa.array(x, pa.binary()) for x in parts)], ["bucket", "ngrams", "values"])
+
+
+def _unpacked(table: pa.Table, kind: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The n-grams of a bucket in order, their values, and where each n-gram starts."""
+    ngrams, values = (np.frombuffer(b"".join(table.column(x).to_pylist()), k) for x, k in (("ngrams", np.uint64), ("values", kind)))
+    order = np.argsort(ngrams, kind="stable")
+    ngrams = ngrams[order]
+    return ngrams, values[order], np.flatnonzero(np.append(True, ngrams[1:] != ngrams[:-1]))
+
+
+def _blocks(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[list[np.ndarray]]:
+    held, total = [], 0
+    for _, sets in _sets(batches, size):
+        held += [x for x in sets if len(x)]
+        total += sum(map(len, sets))
+        if total >= BLOCK_NGRAMS:
+            yield held
+            held, total = [], 0
+    if held:
+        yield held
+
 
-    def count(held: list[np.ndarray]) -> pa.RecordBatch:
-        ngrams, n = np.unique(np.concatenate(held), return_counts=True)
-        return pa.RecordBatch.from_arrays([pa.array(ngrams[n > 2].view(np.int64)), pa.array(n[n > 2])], ["ngram", "n"])
+def _ngram_counts(size: int, buckets: int) -> Callable:
+    """In how many texts of a block each n-gram occurs."""
+    end = np.uint64(int(COUNTED * (1 << 64)))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, total = [], 0
-        for _, sets in _sets(batches, size):
-            held += sets
-            total += sum(map(len, sets))
-            if total >= BLOCK_NGRAMS:
-                yield count(held)
-                held, total = [], 0
-        if held:
-            yield count(held)
+        for sets in _blocks(batches, size):
+            ngrams, counts = np.unique(np.concatenate(sets), return_counts=True)
+            told = (ngrams < end) | (counts > 1)
+            ngrams, counts = ngrams[told] * _SPREAD, counts[told].astype("<u4")
+            order = np.argsort(ngrams)
+            yield _packed(ngrams[order], counts[order], buckets)
 
     return run
 
 
-def _prefixes(size: int, percent: int, frequent: np.ndarray) -> Callable:
-    """For every row: set size, node, and the first n-grams of its set in the global order."""
+def _frequent(table: pa.Table) -> pa.Table:
+    """The n-grams of a bucket that occur in FREQUENT texts or more."""
+    ngrams, counts, starts = _unpacked(table, "<u4")
+    totals = np.add.reduceat(counts, starts, dtype=np.int64)
+    often = totals >= FREQUENT
+    return pa.table({"ngram": (ngrams[starts][often] * _GATHER).view(np.int64), "n": totals[often]})
 
-    def first(ngrams: np.ndarray) -> np.ndarray:
-        length = len(ngrams) - -(-percent * len(ngrams) // 100) + 1
-        if not len(ngrams) or not len(frequent):
-            return ngrams[:length]
+
+def _early(ngrams: np.ndarray, percent: int, frequent: np.ndarray) -> np.ndarray:
+    """The first n-grams of a set in the global order, of which similar sets share one."""
+    length = len(ngrams) - -(-percent * len(ngrams) // 100) + 1
+    if len(frequent):
         at = np.minimum(np.searchsorted(frequent, ngrams), len(frequent) - 1)
         late = frequent[at] == ngrams
-        return np.concatenate([ngrams[~late], ngrams[late]])[:length]
+        ngrams = np.concatenate([ngrams[~late], ngrams[late]])
+    return ngrams[:length]
+
+
+def _postings(size: int, percent: int, frequent: np.ndarray, buckets: int, inside: bool) -> Callable:
+    """The early n-grams of the nodes of each block.
+
+    Nodes of one block that share an n-gram are tied to the least of them (``inside``), and
+    only that one is sent on to meet the other blocks' nodes.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for sets in _blocks(batches, size):
+            by_node = {_node(x): x for x in sets}
+            early = [_early(x, percent, frequent) for x in by_node.values()]
+            ngrams = np.concatenate(early) * _SPREAD
+            nodes = np.repeat(np.fromiter(by_node, np.int64, len(by_node)), [len(x) for x in early])
+            order = np.lexsort((nodes, ngrams))
+            ngrams, nodes = ngrams[order], nodes[order]
+            starts = np.flatnonzero(np.append(True, ngrams[1:] != ngrams[:-1]))
+            if inside:
+                yield _tied(ngrams, nodes, nodes[starts], starts)
+            else:
+                yield _packed(ngrams[starts], nodes[starts], buckets)
+
+    return run
+
+
+def _tied(ngrams: np.ndarray, nodes: np.ndarray, hubs: np.ndarray, starts: np.ndarray) -> pa.RecordBatch:
+    """Every node of the n-grams that several nodes share, with its n-gram's hub."""
+    counts = np.diff(np.append(starts, len(ngrams)))
+    several = np.repeat(counts > 1, counts)
+    return pa.RecordBatch.from_arrays([pa.array(x[several]) for x in (ngrams.view(np.int64), nodes, np.repeat(hubs, counts))], ["ngram", "node", "hub"])
+
+
+def _met(table: pa.Table) -> pa.Table:
+    """Tie the nodes of different blocks that share an n-gram."""
+    ngrams, nodes, starts = _unpacked(table, "<i8")
+    return pa.Table.from_batches([_tied(ngrams, nodes, np.minimum.reduceat(nodes, starts), starts)])
+
+
+def _sizes(size: int) -> Callable:
+    """Set size and node of every row."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, sets in _sets(batches, size):
-            heads = [first(x) if len(x) else x for x in sets]
-            bounds = np.cumsum([0, *map(len, heads)], dtype=np.int32)
-            flat = np.concatenate(heads).view(np.int64)
-            yield pa.RecordBatch.from_arrays(
-                [rows.column("doc_id"), pa.array([len(x) for x in sets], pa.int64()), pa.array([_node(x) for x in sets], pa.int64()), pa.ListArray.from_arrays(pa.array(bounds), pa.array(flat))],
-                ["doc_id", "n", "node", "prefix"],
-            )
+            yield pa.RecordBatch.from_arrays([rows.column("doc_id"), pa.array(map(len, sets), pa.int64()), pa.array(map(_node, sets), pa.int64())], ["doc_id", "n", "node"])
 
     return run
 
@@ -119,9 +190,10 @@ def _overlaps(texts: DataFrame, owners: DataFrame, pairs: DataFrame, size: int,
     parts = saved(parts.dropDuplicates(["node", "fragment"]), "ngram-fragments")
     left = parts.select(F.col("node").alias("a"), F.col("n").alias("n_a"), "fragment", F.col("ngrams").alias("left"))
     right = parts.select(F.col("node").alias("b"), F.col("n").alias("n_b"), "fragment", F.col("ngrams").alias("right"))
+    if small_or_plain(parts, F.size("ngrams")) is not parts:
+        left, right = F.broadcast(left), F.broadcast(right)
     return (
         pairs.select("a", "b").join(left, "a").join(right, ["b", "fragment"])
-        .where("n_a * 5 >= n_b * 3 and n_b * 5 >= n_a * 3" if first else F.lit(True))
         .select("a", "b", "n_a", "n_b", F.size(F.array_intersect("left", "right")).alias("both"), F.size("left").alias("in_a"), F.size("right").alias("in_b"))
         .groupBy("a", "b", "n_a", "n_b")
         .agg(F.sum("both").alias("both"), F.sum("in_a").alias("in_a"), F.sum("in_b").alias("in_b"))
@@ -130,6 +202,9 @@ def _overlaps(texts: DataFrame, owners: DataFrame, pairs: DataFrame, size: int,
 
 def _links(texts: DataFrame, owners: DataFrame, pairs: DataFrame, size: int, percent: int) -> DataFrame:
     """The pairs whose sets are similar enough."""
+    sizes = [owners.select(F.col("node").alias(x), F.col("n").alias(f"size_{x}")) for x in "ab"]
+    near = F.expr(f"100 * least(size_a, size_b) >= {percent} * greatest(size_a, size_b)")
+    pairs = saved(pairs.join(sizes[0], "a").join(sizes[1], "b").where(near).select("a", "b"), "ngram-pairs")
     head = _overlaps(texts, owners, pairs, size, 0, 0)
     # what the other fragments can add is at most the rest of the smaller side
     most = F.col("both") + F.least(F.col("n_a") - F.col("in_a"), F.col("n_b") - F.col("in_b"))
@@ -151,27 +226,31 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     Returns ``doc_id``, ``n_shingles`` and ``component_id``, the least id of the group.
     """
     texts = docs.select("doc_id", "text")
-    total = texts.count()
-    counts = texts.mapInArrow(_ngram_counts(size), "ngram long, n long").groupBy("ngram").agg(F.sum("n").alias("n"))
-    frequent = counts.where(F.col("n") >= max(3, total // 2000)).orderBy(F.desc("n"), "ngram").limit(MAX_FREQUENT).select("ngram").toPandas()
+    sets = saved(texts.mapInArrow(_sizes(size), "doc_id long, n long, node long"), "ngram-sets")
+    owners = saved(sets.where("n > 0").groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.first("n").alias("n")), "ngram-nodes")
+    buckets = int((owners.agg(F.sum("n")).first()[0] or 0) // BLOCK_NGRAMS) + 8
+
+    counts = texts.mapInArrow(_ngram_counts(size, buckets), _PACKED).groupBy("bucket").applyInArrow(_frequent, "ngram long, n long")
+    frequent = counts.orderBy(F.desc("n"), "ngram").limit(MAX_FREQUENT).select("ngram").toPandas()
     order = np.sort(frequent["ngram"].to_numpy(np.int64).view(np.uint64))
 
-    sets = saved(texts.mapInArrow(_prefixes(size, percent, order), "doc_id long, n long, node long, prefix array<long>"), "ngram-sets")
-    owners = sets.where("n > 0").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
-    postings = sets.select("node", F.explode("prefix").alias("ngram"))
-    hubs = postings.groupBy("ngram").agg(F.min("node").alias("hub"), F.max("node").alias("other")).where("hub < other").select("ngram", "hub")
-    shared = saved(postings.join(hubs, "ngram").distinct(), "ngram-postings")
+    shape = "ngram long, node long, hub long"
+    inside = texts.mapInArrow(_postings(size, percent, order, buckets, True), shape)
+    across = texts.mapInArrow(_postings(size, percent, order, buckets, False), _PACKED).groupBy("bucket").applyInArrow(_met, shape)
+    shared = saved(inside.union(across), "ngram-postings")
 
     stars = saved(shared.where("node <> hub").select(F.col("hub").alias("a"), F.col("node").alias("b")).distinct(), "ngram-stars")
     links = saved(_links(texts, owners, stars, size, percent), "ngram-links")
 
     # nodes that share an early n-gram, but are not connected yet
-    labelled = shared.join(components(links), "node", "left").select("ngram", "hub", "node", F.coalesce("component", "node").alias("component"))
+    lists = shared.select("ngram", "node").distinct()
+    labelled = lists.join(components(links), "node", "left").select("ngram", "node", F.coalesce("component", "node").alias("component"))
     split = labelled.groupBy("ngram").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("ngram")
-    open_lists = saved(labelled.where("node <> hub").join(split, "ngram", "left_semi").join(sets.select("node", "n").distinct(), "node"), "ngram-open")
+    open_lists = saved(labelled.join(split, "ngram", "left_semi").join(owners.select("node", "n"), "node"), "ngram-open")
     one, two = open_lists.alias("one"), open_lists.alias("two")
     apart = F.expr(f"one.ngram = two.ngram and one.component < two.component and 100 * least(one.n, two.n) >= {percent} * greatest(one.n, two.n)")
-    others = saved(one.join(two, apart).select(F.col("one.node").alias("a"), F.col("two.node").alias("b")).distinct(), "ngram-others")
+    others = one.join(two, apart).select(F.least("one.node", "two.node").alias("a"), F.greatest("one.node", "two.node").alias("b")).distinct()
+    others = saved(others.join(stars, ["a", "b"], "left_anti"), "ngram-others")
     links = links.union(_links(texts, owners, others, size, percent))
 
     groups = sets.where("n > 0").select("node", "doc_id").join(components(links), "node", "left").select("node", "doc_id", F.coalesce("component", "node").alias("component"))

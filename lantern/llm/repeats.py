@@ -106,8 +106,10 @@ def repeated_passages(docs: DataFrame, length: int = 50) -> DataFrame:
     anchors = texts.mapInArrow(_anchors(length), "doc_id long, text_key long, anchor long, at long")
     anchors = saved(anchors, "repeat-anchors")
     shared = anchors.groupBy("anchor").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high").select("anchor")
+    # a stored side lets Spark split an anchor that very many texts share
+    shared = small_or_plain(saved(shared, "repeat-shared"))
     seeds = saved(anchors.join(shared, "anchor").groupBy("doc_id", "text_key").agg(F.collect_set("at").alias("seeds")), "repeat-seeds")
-    runs = texts.join(small_or_plain(seeds), ["doc_id", "text_key"]).mapInArrow(_extended(length), "doc_id long, text_key long, run long, at long")
+    runs = texts.join(small_or_plain(seeds, F.size("seeds")), ["doc_id", "text_key"]).mapInArrow(_extended(length), "doc_id long, text_key long, run long, at long")
     runs = saved(runs, "repeat-runs")
     first = runs.groupBy("run").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last").select("run", "first")
     later = runs.join(first, "run").where("doc_id > first")
@@ -139,7 +141,7 @@ def without_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
     marked = texts.join(copies, "digest", "left").withColumn("copied", F.coalesce(F.col("doc_id") > F.col("first"), F.lit(False)))
     # a whole copy of an earlier text repeats all of its runs, so only the first copy is searched
     spans = repeated_passages(marked.where("not copied"), length).groupBy("doc_id", "text_key").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
-    spans = small_or_plain(saved(spans, "repeat-spans"))
+    spans = small_or_plain(saved(spans, "repeat-spans"), 2 * F.size("spans"))
     whole = F.when(F.col("copied"), F.lit(length)).alias("whole")
     return marked.join(spans, ["doc_id", "text_key"], "left").select("doc_id", "text", "spans", whole).mapInArrow(_cut, "doc_id long, n_words long, n_removed long, kept_text string")
 

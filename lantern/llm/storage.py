@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lantern.session import new_work_dir
 
-#: A key column of so many rows, some tens of megabytes, may be sent to every executor.
-MAX_BROADCAST_ROWS = 1_000_000
+#: Tables with so many values, some tens of megabytes, may be sent to every executor.
+MAX_BROADCAST_VALUES = 2_000_000
 
 
 def saved(frame: DataFrame, name: str) -> DataFrame:
@@ -21,6 +21,10 @@ def saved(frame: DataFrame, name: str) -> DataFrame:
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
-def small_or_plain(frame: DataFrame) -> DataFrame:
-    """The frame, marked for broadcasting if a count shows that it is small."""
-    return F.broadcast(frame) if frame.count() <= MAX_BROADCAST_ROWS else frame
+def small_or_plain(frame: DataFrame, values: Column | None = None) -> DataFrame:
+    """The frame, marked for broadcasting if a count shows that it is small.
+
+    ``values`` says how many values a row holds, for rows that are not of a fixed size.
+    """
+    held = frame.agg(F.sum(F.lit(1) if values is None else 1 + values)).first()[0] or 0
+    return F.broadcast(frame) if held <= MAX_BROADCAST_VALUES else frame
