@@ -8,9 +8,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Epoch milliseconds written as a decimal integer, optionally signed.
-DECIMAL_INTEGER = "^[+-]?[0-9]+$"
+DECIMAL_INTEGER = r"^[+-]?[0-9]+\z"
 # Largest magnitude of epoch milliseconds that still fits a microsecond timestamp.
-MAX_EPOCH_MILLIS = 9_000_000_000_000_000 // 1000
+MAX_EPOCH_MILLIS = ((1 << 63) - 1) // 1000
 # A keyword-tracking token: a maximal run of letters of any script, decimal digits and underscore.
 TRACK_TOKEN = r"[\p{L}\p{Nd}_]+"
 
@@ -19,7 +19,7 @@ def epoch_millis_ts(text: Column | str) -> Column:
     """Timestamp from epoch milliseconds held as text; null unless a decimal integer."""
     c = F.col(text) if isinstance(text, str) else text
     ms = c.try_cast("bigint")
-    ok = c.rlike(DECIMAL_INTEGER) & ms.isNotNull() & (F.abs(ms) <= F.lit(MAX_EPOCH_MILLIS))
+    ok = c.rlike(DECIMAL_INTEGER) & ms.isNotNull() & ms.between(-MAX_EPOCH_MILLIS, MAX_EPOCH_MILLIS)
     return F.when(ok, F.timestamp_millis(ms))
 
 

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lantern.session import new_work_dir
+
 # monotonically_increasing_id puts the partition id above bit 33 and the row index below.
 _ROW_BITS = 33
 _ROW_MASK = (1 << _ROW_BITS) - 1
@@ -20,7 +22,11 @@ def rank_rows(df: DataFrame, order: list[Column], rank_col: str = "rank") -> Dat
     ranks in an unspecified order, as ``row_number`` gives them.
     """
     sorted_rows = df.repartitionByRange(*order).sortWithinPartitions(*order)
-    tagged = sorted_rows.withColumn("_rid", F.monotonically_increasing_id())
+    numbered = sorted_rows.withColumn("_rid", F.monotonically_increasing_id())
+    # written once: computed twice, rows could be cut into other partitions each time
+    path = new_work_dir(df.sparkSession, "ranking")
+    numbered.write.parquet(path)
+    tagged = df.sparkSession.read.schema(numbered.schema).parquet(path)
     tagged = tagged.withColumn("_part", F.shiftrightunsigned("_rid", _ROW_BITS)).withColumn(
         "_idx", F.col("_rid").bitwiseAND(F.lit(_ROW_MASK))
     )

@@ -67,19 +67,16 @@ def score_sentences(posts: DataFrame, lexicon: DataFrame, max_map_entries: int =
     if lex is not None:
         rows = sentence_rows(posts)
         return rows.select("post_id", "pos", "len", sf.lexicon_class(F.col("sentence"), lex).alias("class"))
-    keyed = posts.withColumn("_row", F.monotonically_increasing_id())
-    rows = keyed.select("_row", F.col("id").alias("post_id"), F.posexplode(sf.sentences("text")).alias("pos", "sentence"))
-    rows = rows.withColumn("len", F.length("sentence"))
+    rows = sentence_rows(posts)
     classes = _join_sentence_classes(rows, lexicon)
     return classes.select("post_id", F.col("pos").cast("int"), F.col("len").cast("int"), "class")
 
 
 def _join_sentence_classes(rows: DataFrame, lexicon: DataFrame) -> DataFrame:
-    """Lexicon classes through a join, for sentence rows keyed by (_row, pos)."""
-    key = ["_row", "pos"]
-    tokens = rows.select(*key, F.explode(sf.score_tokens(F.col("sentence"))).alias("word"))
-    totals = tokens.join(summed_lexicon(lexicon), "word").groupBy(*key).agg(F.sum("score").alias("_total"))
-    return rows.join(totals, key, "left").withColumn("class", sf.clamp_class(F.coalesce("_total", F.lit(0))))
+    """Lexicon classes through a join on the sentence, which alone decides its class."""
+    tokens = rows.select("sentence").distinct().select("sentence", F.explode(sf.score_tokens(F.col("sentence"))).alias("word"))
+    totals = tokens.join(summed_lexicon(lexicon), "word").groupBy("sentence").agg(F.sum("score").alias("_total"))
+    return rows.join(totals, "sentence", "left").withColumn("class", sf.clamp_class(F.coalesce("_total", F.lit(0))))
 
 
 def detect_sentiment(
@@ -109,17 +106,18 @@ def detect_sentiment(
 
 
 def _scores_by_join(base: DataFrame, text: str, lexicon: DataFrame) -> DataFrame:
-    rows = base.withColumn("_row", F.monotonically_increasing_id())
-    sents = rows.select("_row", F.posexplode(sf.sentences(text)).alias("pos", "sentence")).withColumn(
+    # a score depends on the text alone, so texts are scored once and joined back by themselves
+    texts = base.select(F.col(text).alias("_scored")).where("_scored is not null").distinct()
+    sents = texts.select("_scored", F.posexplode(sf.sentences("_scored")).alias("pos", "sentence")).withColumn(
         "len", F.length("sentence")
     )
     classes = _join_sentence_classes(sents, lexicon)
-    per_post = classes.groupBy("_row").agg(
+    per_post = classes.groupBy("_scored").agg(
         F.sum(F.col("class").cast("bigint") * F.col("len")).alias("_w"),
         F.sum("len").alias("_l"),
         F.count(F.lit(1)).alias("_n"),
     )
-    return rows.join(per_post, "_row", "left")
+    return base.join(per_post, base[text] == per_post["_scored"], "left")
 
 
 def sentence_scores(post_ids: DataFrame, classes: DataFrame) -> DataFrame:

@@ -142,7 +142,7 @@ def top_frequency_buckets(counts: DataFrame, n: int = TOP_100) -> DataFrame:
 
 
 # A readable partial count: optional blanks, an optional sign, ASCII digits, optional blanks.
-VALID_COUNT = r"^[ \t]*[+-]?[0-9]+[ \t]*$"
+VALID_COUNT = r"^[ \t]*[+-]?[0-9]+[ \t]*\z"
 # Leading or trailing spaces and tabs around a count.
 COUNT_PADDING = r"^[ \t]+|[ \t]+$"
 
@@ -161,9 +161,10 @@ def merge_partial_counts(partials: DataFrame) -> DataFrame:
     """
     parsed = partials.select("word", parse_count(F.col("count")).alias("value"))
     merged = parsed.groupBy("word").agg(
-        F.bool_and(F.col("value").isNotNull()).alias("readable"), F.try_sum("value").alias("total")
+        F.bool_and(F.col("value").isNotNull()).alias("readable"), F.sum(F.col("value").cast("decimal(38,0)")).alias("total")
     )
-    return merged.where("readable").select("word", "total")
+    # summed beyond 64 bits, so the order of the counts cannot matter
+    return merged.where("readable").select("word", F.col("total").try_cast("bigint").alias("total"))
 
 
 def bucket_lines(buckets: DataFrame) -> DataFrame:
