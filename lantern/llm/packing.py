@@ -81,8 +81,7 @@ def _encoded(file: TokenizerFile, end_id: int) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = file.encoder()
         for rows, data, bounds in chunks(batches):
-            raw = data.tobytes()
-            ids = [x + end for x in encoder.encode([raw[a:b] for a, b in zip(bounds[:-1], bounds[1:], strict=True)])]
+            ids = [x + end for x in encoder.encode(data, bounds)]
             yield pa.RecordBatch.from_arrays([rows.column("doc_id"), rows.column("source"), pa.array([len(x) // 4 for x in ids], pa.int64()), pa.array(ids, pa.binary())], ["doc_id", "source", "n", "ids"])
 
     return run

@@ -27,8 +27,7 @@ def _counts(file: TokenizerFile) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = file.encoder()
         for rows, data, bounds in chunks(batches):
-            raw = data.tobytes()
-            ids = encoder.encode([raw[a:b] for a, b in zip(bounds[:-1], bounds[1:], strict=True)])
+            ids = encoder.encode(data, bounds)
             yield pa.RecordBatch.from_arrays([rows.column("digest"), pa.array([len(x) // 4 for x in ids], pa.int64())], ["digest", "n_tokens"])
 
     return run

@@ -4,12 +4,23 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Callable
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
 
+from lantern.llm.words import exact_hashes, word_spans
+
 #: A worker remembers the ids of so many words.
 MAX_CACHED_WORDS = 400_000
+#: So many words are encoded in one call, with this text between them.
+WORDS_PER_CALL = 256
+BETWEEN = "\x01"
+#: Punctuation that is cut off from letters before it.
+STOPS = np.isin(np.arange(256), list(b"!%&*,.:;?"))
+LETTERS = np.isin(np.arange(256), list(b"abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ"))
+#: Second bytes of U+00C0 to U+00FF, after 0xC3, without the multiplication and division signs.
+LATIN = np.isin(np.arange(256), [x for x in range(0x80, 0xC0) if x not in (0x97, 0xB7)])
 _LOADED: dict[str, WordEncoder] = {}
 
 
@@ -17,8 +28,9 @@ class TokenizerFile:
     """A tokenizer's file, read where the job is started and sent to the tasks with it.
 
     ``.json`` files are read by the tokenizers library, ``.model`` files by sentencepiece.
-    ``by_word`` says that white space only separates words and yields no ids itself; each
-    distinct word is then encoded once and remembered.
+    ``by_word`` says that white space only separates words and yields no ids itself, and
+    that letters never share an id with a stop, comma or the like after them. Each distinct
+    word is then encoded once, apart from the punctuation that follows it, and remembered.
     """
 
     def __init__(self, path: str, by_word: bool = False) -> None:
@@ -48,6 +60,13 @@ def _library(file: TokenizerFile) -> Callable[[list[str]], list[list[int]]]:
     return lambda texts: [x.ids for x in model.encode_batch_fast(texts, add_special_tokens=False)]
 
 
+def _stops_after_letters(data: np.ndarray) -> np.ndarray:
+    """Places of punctuation marks that follow a letter."""
+    at = np.flatnonzero(STOPS[data])
+    at = at[at > 1]
+    return at[LETTERS[data[at - 1]] | (LATIN[data[at - 1]] & (data[at - 2] == 0xC3))]
+
+
 class WordEncoder:
     """Token ids of whole texts, as packed 32-bit numbers."""
 
@@ -55,17 +74,54 @@ class WordEncoder:
         self._encode = _library(file)
         self._by_word = file.by_word
         self._known: dict[bytes, bytes] = {}
+        self._again: set[bytes] = set()
 
     def _packed(self, texts: list[bytes]) -> list[bytes]:
         return [np.array(ids, "<u4").tobytes() for ids in self._encode([x.decode() for x in texts])]
 
-    def encode(self, texts: list[bytes]) -> list[bytes]:
-        """The ids of every text, without any added special tokens."""
+    def _packed_words(self, words: list[bytes]) -> list[bytes]:
+        """The ids of every word, many words to a call, as calls cost more than most words."""
+        groups = [words[k : k + WORDS_PER_CALL] for k in range(0, len(words), WORDS_PER_CALL)]
+        between = f" {BETWEEN} "
+        mark, *more = self._encode([BETWEEN])[0]
+        found = []
+        for group, ids in zip(groups, self._encode([between.join(map(bytes.decode, x)) for x in groups]), strict=True):
+            ids = np.array(ids, "<u4")
+            ends = np.flatnonzero(ids == mark).tolist()
+            if more or len(ends) != len(group) - 1:  # a word holds the mark itself
+                found += self._packed(group)
+                continue
+            raw = ids.tobytes()
+            found += [raw[4 * a : 4 * b] for a, b in zip([0, *(x + 1 for x in ends)], [*ends, len(ids)], strict=True)]
+        return found
+
+    def encode(self, data: np.ndarray, bounds: np.ndarray) -> list[bytes]:
+        """The ids of every text, without any added special tokens.
+
+        The texts are the parts of the UTF-8 bytes ``data`` between neighbouring ``bounds``.
+        """
+        raw = data.tobytes()
         if not self._by_word:
-            return self._packed(texts)
-        words = [x.split() for x in texts]
-        new = list({w for x in words for w in x if w not in self._known})
-        if len(self._known) + len(new) > MAX_CACHED_WORDS and len(self._known) > MAX_CACHED_WORDS // 2:
-            self._known = {w: self._known[w] for x in words for w in x if w in self._known}
-        self._known.update(zip(new, self._packed(new), strict=True))
-        return [b"".join(map(self._known.__getitem__, x)) for x in words]
+            return self._packed([raw[a:b] for a, b in pairwise(bounds.tolist())])
+        starts, ends = word_spans(data, bounds, _stops_after_letters(data))
+        _, one, which = np.unique(exact_hashes(data, starts, ends), return_index=True, return_inverse=True)
+        parts = self._ids([raw[a:b] for a, b in zip(starts[one].tolist(), ends[one].tolist(), strict=True)])
+
+        # put the words' ids one after the other
+        sizes = np.fromiter(map(len, parts), np.int64, len(parts)) // 4
+        counts = sizes[which]
+        before = np.cumsum(np.append(0, counts))
+        place = np.repeat((np.cumsum(sizes) - sizes)[which] - before[:-1], counts) + np.arange(before[-1])
+        ids = np.frombuffer(b"".join(parts), "<u4")[place].tobytes()
+        return [ids[4 * a : 4 * b] for a, b in pairwise(before[np.searchsorted(starts, bounds)].tolist())]
+
+    def _ids(self, words: list[bytes]) -> list[bytes]:
+        """The ids of distinct words, from memory where they are known."""
+        new = [w for w in words if w not in self._known]
+        self._again.update(set(words).difference(new))
+        if len(self._known) + len(new) > MAX_CACHED_WORDS:
+            # words that came up in one run of texts only are forgotten
+            self._known = {w: self._known[w] for w in self._again}
+            self._again = set()
+        self._known.update(zip(new, self._packed_words(new), strict=True))
+        return [self._known[w] for w in words]

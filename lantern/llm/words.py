@@ -59,7 +59,7 @@ def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
     return np.multiply.accumulate(up), np.multiply.accumulate(down)
 
 
-def _span_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+def span_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """Hash of ``values[start:end]`` for every span, from one running sum."""
     up, down = _powers(1 << max(20, int(len(values)).bit_length()))
     sums = np.zeros(len(values) + 1, np.uint64)
@@ -90,32 +90,44 @@ def chunks(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[
             at = end
 
 
+def word_spans(data: np.ndarray, bounds: np.ndarray, cuts: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """Where the words of all rows start and end; ``cuts`` are places where words are cut in two."""
+    inside = np.zeros(len(data) + 2, bool)
+    inside[1:-1] = ~_SPACE[data]
+    begins, stops = inside[1:-1] & ~inside[:-2], inside[1:-1] & ~inside[2:]
+    edges = bounds[(bounds > 0) & (bounds < len(data))]
+    if cuts is not None:
+        edges = np.concatenate([edges, cuts])
+    begins[edges] |= inside[1:-1][edges]
+    stops[edges - 1] |= inside[1:-1][edges - 1]
+    return np.flatnonzero(begins), np.flatnonzero(stops) + 1
+
+
+def exact_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A hash of each word's bytes."""
+    return span_hashes(_EXACT[data], starts, ends)
+
+
 def text_rows(batches: Iterator[pa.RecordBatch], fold_case: bool, column: str = "text") -> Iterator[TextRows]:
     """The words of every row. ``fold_case`` makes A-Z and a-z hash alike."""
     table = _FOLDED if fold_case else _EXACT
     for rows, data, bounds in chunks(batches, column):
-        inside = np.zeros(len(data) + 2, bool)
-        inside[1:-1] = ~_SPACE[data]
-        begins, stops = inside[1:-1] & ~inside[:-2], inside[1:-1] & ~inside[2:]
-        edges = bounds[(bounds > 0) & (bounds < len(data))]
-        begins[edges] |= inside[1:-1][edges]
-        stops[edges - 1] |= inside[1:-1][edges - 1]
-        starts, ends = np.flatnonzero(begins), np.flatnonzero(stops) + 1
-        yield TextRows(rows, data, starts, ends, np.searchsorted(starts, bounds), _span_hashes(table[data], starts, ends))
+        starts, ends = word_spans(data, bounds)
+        yield TextRows(rows, data, starts, ends, np.searchsorted(starts, bounds), span_hashes(table[data], starts, ends))
 
 
 def windows(text: TextRows, size: int) -> tuple[np.ndarray, np.ndarray]:
     """Every run of ``size`` words inside one row: first word and hash."""
     last = text.first[1:][text.word_rows()]
     at = np.flatnonzero(np.arange(len(last)) + size <= last)
-    return at, _span_hashes(text.hashes, at, at + size)
+    return at, span_hashes(text.hashes, at, at + size)
 
 
 def shingle_sets(text: TextRows, size: int) -> Iterator[np.ndarray]:
     """The sorted distinct shingles of every row; a shorter text is one shingle as a whole."""
     at, hashes = windows(text, size)
     cuts = np.searchsorted(at, text.first)
-    short = _span_hashes(text.hashes, text.first[:-1], text.first[1:])
+    short = span_hashes(text.hashes, text.first[:-1], text.first[1:])
     for row in range(len(cuts) - 1):
         if cuts[row] < cuts[row + 1]:
             yield np.unique(hashes[cuts[row] : cuts[row + 1]])
