@@ -7,8 +7,8 @@ is counted fragment by fragment and summed. The first fragment alone rules out p
 that have little in common, so the others are read for few pairs.
 
 Equal sets are one node, and a large group of near copies is linked to one of its
-members first. Only nodes that are still in different components are then compared with
-each other, so a group does not cost all of its pairs, and no link is missed.
+members first, then to a few more. Only nodes that are still in different components are then
+compared with each other, so a group does not cost all of its pairs, and no link is missed.
 """
 
 from __future__ import annotations
@@ -17,11 +17,11 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lantern.llm.components import components
-from lantern.llm.storage import saved, small_or_plain
+from lantern.llm.storage import saved, short_lived, small_or_plain
 from lantern.llm.words import mix, shingle_sets, text_rows
 
 #: N-grams in so many texts come last in the global order, at most MAX_FREQUENT of them (8 MB).
@@ -33,6 +33,8 @@ COUNTED = 0.3
 #: N-grams are gathered in blocks of about so many, and sent on packed, for as many tasks.
 BLOCK_NGRAMS = 1 << 21
 FRAGMENTS = 4
+#: Members that a list of nodes is compared with, one after the other, before all that are left.
+HUBS = 4
 
 _SPREAD = np.uint64(0xD1342543DE82EF95)
 _GATHER = np.uint64(pow(int(_SPREAD), -1, 1 << 64))
@@ -184,20 +186,22 @@ def _fragment_rows(size: int, first: int, last: int) -> Callable:
 
 def _overlaps(texts: DataFrame, owners: DataFrame, pairs: DataFrame, size: int, first: int, last: int) -> DataFrame:
     """Per pair of nodes: common n-grams in the given fragments, and each side's n-grams there."""
-    used = saved(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(owners, "node").select("doc_id").distinct(), "ngram-owners")
-    rows = texts.join(small_or_plain(used), "doc_id", "left_semi")
-    parts = rows.mapInArrow(_fragment_rows(size, first, last), "node long, n long, fragment int, ngrams array<long>")
-    parts = saved(parts.dropDuplicates(["node", "fragment"]), "ngram-fragments")
-    left = parts.select(F.col("node").alias("a"), F.col("n").alias("n_a"), "fragment", F.col("ngrams").alias("left"))
-    right = parts.select(F.col("node").alias("b"), F.col("n").alias("n_b"), "fragment", F.col("ngrams").alias("right"))
-    if small_or_plain(parts, F.size("ngrams")) is not parts:
-        left, right = F.broadcast(left), F.broadcast(right)
-    return (
-        pairs.select("a", "b").join(left, "a").join(right, ["b", "fragment"])
-        .select("a", "b", "n_a", "n_b", F.size(F.array_intersect("left", "right")).alias("both"), F.size("left").alias("in_a"), F.size("right").alias("in_b"))
-        .groupBy("a", "b", "n_a", "n_b")
-        .agg(F.sum("both").alias("both"), F.sum("in_a").alias("in_a"), F.sum("in_b").alias("in_b"))
-    )
+    with short_lived(texts.sparkSession, "ngram-overlap") as stored:
+        used = stored(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(owners, "node").select("doc_id").distinct(), "owners")
+        rows = texts.join(small_or_plain(used), "doc_id", "left_semi")
+        parts = rows.mapInArrow(_fragment_rows(size, first, last), "node long, n long, fragment int, ngrams array<long>")
+        parts = stored(parts.dropDuplicates(["node", "fragment"]), "fragments")
+        left = parts.select(F.col("node").alias("a"), F.col("n").alias("n_a"), "fragment", F.col("ngrams").alias("left"))
+        right = parts.select(F.col("node").alias("b"), F.col("n").alias("n_b"), "fragment", F.col("ngrams").alias("right"))
+        if small_or_plain(parts, F.size("ngrams")) is not parts:
+            left, right = F.broadcast(left), F.broadcast(right)
+        counted = (
+            pairs.select("a", "b").join(left, "a").join(right, ["b", "fragment"])
+            .select("a", "b", "n_a", "n_b", F.size(F.array_intersect("left", "right")).alias("both"), F.size("left").alias("in_a"), F.size("right").alias("in_b"))
+            .groupBy("a", "b", "n_a", "n_b")
+            .agg(F.sum("both").alias("both"), F.sum("in_a").alias("in_a"), F.sum("in_b").alias("in_b"))
+        )
+        return saved(counted, "ngram-overlaps")
 
 
 def _links(texts: DataFrame, owners: DataFrame, pairs: DataFrame, size: int, percent: int) -> DataFrame:
@@ -208,11 +212,29 @@ def _links(texts: DataFrame, owners: DataFrame, pairs: DataFrame, size: int, per
     head = _overlaps(texts, owners, pairs, size, 0, 0)
     # what the other fragments can add is at most the rest of the smaller side
     most = F.col("both") + F.least(F.col("n_a") - F.col("in_a"), F.col("n_b") - F.col("in_b"))
-    head = saved(head.where((100 + percent) * most >= percent * (F.col("n_a") + F.col("n_b"))), "ngram-heads")
+    head = head.where((100 + percent) * most >= percent * (F.col("n_a") + F.col("n_b")))
     rest = _overlaps(texts, owners, head, size, 1, FRAGMENTS - 1).select("a", "b", F.col("both").alias("more"))
     return head.join(rest, ["a", "b"]).where((100 + percent) * (F.col("both") + F.col("more")) >= percent * (F.col("n_a") + F.col("n_b"))).select("a", "b")
 
 
+def _open_lists(lists: DataFrame, links: DataFrame) -> DataFrame:
+    """The lists whose nodes are in several components, with each node's component."""
+    labelled = lists.join(components(links), "node", "left").select("ngram", "node", "n", F.coalesce("component", "node").alias("component"))
+    split = labelled.groupBy("ngram").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("ngram")
+    return saved(labelled.join(split, "ngram", "left_semi"), "ngram-open")
+
+
+def _apart(order: str, percent: int) -> Column:
+    """Joins nodes of one list that are in different components and can be similar by their sizes."""
+    return F.expr(f"one.ngram = two.ngram and one.component {order} two.component and 100 * least(one.n, two.n) >= {percent} * greatest(one.n, two.n)")
+
+
+def _untried(joined: DataFrame, tried: DataFrame) -> DataFrame:
+    """The distinct pairs of nodes that were not compared before."""
+    pairs = joined.select(F.least("one.node", "two.node").alias("a"), F.greatest("one.node", "two.node").alias("b")).distinct()
+    return saved(pairs.join(tried.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")), ["a", "b"], "left_anti"), "ngram-others")
+
+
 def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     """Group the documents that a chain of similar texts connects.
 
@@ -242,16 +264,21 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     stars = saved(shared.where("node <> hub").select(F.col("hub").alias("a"), F.col("node").alias("b")).distinct(), "ngram-stars")
     links = saved(_links(texts, owners, stars, size, percent), "ngram-links")
 
-    # nodes that share an early n-gram, but are not connected yet
-    lists = shared.select("ngram", "node").distinct()
-    labelled = lists.join(components(links), "node", "left").select("ngram", "node", F.coalesce("component", "node").alias("component"))
-    split = labelled.groupBy("ngram").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("ngram")
-    open_lists = saved(labelled.join(split, "ngram", "left_semi").join(owners.select("node", "n"), "node"), "ngram-open")
-    one, two = open_lists.alias("one"), open_lists.alias("two")
-    apart = F.expr(f"one.ngram = two.ngram and one.component < two.component and 100 * least(one.n, two.n) >= {percent} * greatest(one.n, two.n)")
-    others = one.join(two, apart).select(F.least("one.node", "two.node").alias("a"), F.greatest("one.node", "two.node").alias("b")).distinct()
-    others = saved(others.join(stars, ["a", "b"], "left_anti"), "ngram-others")
-    links = links.union(_links(texts, owners, others, size, percent))
+    # lists of nodes that share an early n-gram, but are not connected yet
+    lists = shared.select("ngram", "node").distinct().join(owners.select("node", "n"), "node")
+    tried = stars
+    for turn in range(HUBS):
+        open_lists = _open_lists(lists, links)
+        hubs = open_lists.groupBy("ngram").agg(F.min_by(F.struct("node", "component", "n"), F.xxhash64("node", F.lit(turn))).alias("hub"))
+        one, two = open_lists.alias("one"), hubs.select("ngram", "hub.*").alias("two")
+        pairs = _untried(one.join(two, _apart("<>", percent)), tried)
+        if pairs.isEmpty():
+            break
+        tried = tried.union(pairs)
+        links = saved(links.union(_links(texts, owners, pairs, size, percent)), "ngram-links")
+    open_lists = _open_lists(lists, links)
+    rest = _untried(open_lists.alias("one").join(open_lists.alias("two"), _apart("<", percent)), tried)
+    links = links.union(_links(texts, owners, rest, size, percent))
 
     groups = sets.where("n > 0").select("node", "doc_id").join(components(links), "node", "left").select("node", "doc_id", F.coalesce("component", "node").alias("component"))
     least = groups.groupBy("component").agg(F.min("doc_id").alias("component_id"))

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lantern.session import new_work_dir
@@ -16,11 +19,23 @@ def saved(frame: DataFrame, name: str) -> DataFrame:
 
     Lost executors then cost a reread, not a recomputation.
     """
-    path = new_work_dir(frame.sparkSession, name)
+    return _stored(frame, new_work_dir(frame.sparkSession, name))
+
+
+def _stored(frame: DataFrame, path: str) -> DataFrame:
     frame.write.parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
+@contextmanager
+def short_lived(spark: SparkSession, name: str) -> Iterator[Callable[[DataFrame, str], DataFrame]]:
+    """``saved`` for tables that nothing reads after the ``with`` block; they are removed then."""
+    folder = new_work_dir(spark, name)
+    yield lambda frame, table: _stored(frame, f"{folder}/{table}")
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).delete(path, True)
+
+
 def small_or_plain(frame: DataFrame, values: Column | None = None) -> DataFrame:
     """The frame, marked for broadcasting if a count shows that it is small.
 
