@@ -137,6 +137,18 @@ def rating_histogram(ratings: DataFrame) -> DataFrame:
     return usable_ratings(ratings).groupBy("movie_id", "rating").agg(F.count(F.lit(1)).alias("ratings"))
 
 
+def active_raters(ratings: DataFrame, k: int = DEFAULT_TOP_K) -> DataFrame:
+    """The k users who rated most movies, ties by user_id descending: rank, user_id, movies_rated.
+
+    A movie that a user rated again counts once. Repeated pairs are dropped before the
+    shuffle, so a user or movie with very many ratings is spread over all tasks.
+    """
+    order = [F.col("movies_rated").desc(), F.col("user_id").desc()]
+    pairs = usable_ratings(ratings).select("user_id", "movie_id").distinct()
+    top = pairs.groupBy("user_id").agg(F.count("movie_id").alias("movies_rated")).orderBy(*order).limit(k)
+    return top.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"), "user_id", "movies_rated")
+
+
 def approx_median_rating(ratings: DataFrame, accuracy: int = 10000) -> DataFrame:
     """Approximate median rating per movie (rank error about 1/accuracy of its ratings)."""
     return (

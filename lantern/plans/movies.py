@@ -81,6 +81,11 @@ def rating_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
     return mo.rating_histogram(_ratings(spark, tables_dir))
 
 
+def active_raters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten users who rated most movies, each movie counted once: rank, user_id, movies_rated."""
+    return mo.active_raters(_ratings(spark, tables_dir))
+
+
 def approx_median_rating(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate median rating per movie id: movie_id, median_rating."""
     return mo.approx_median_rating(_ratings(spark, tables_dir))
@@ -178,5 +183,9 @@ MOVIE_STATS_STREAM_SQL = """SELECT movie_id, count(*)::BIGINT AS review_count, s
        sum(rating) / count(*) AS avg_rating
 FROM ratings WHERE rating IS NOT NULL GROUP BY movie_id"""
 
+ACTIVE_RATERS_SQL = """SELECT CAST(row_number() OVER (ORDER BY movies_rated DESC, user_id DESC) AS INTEGER) AS rank, user_id, movies_rated
+FROM (SELECT user_id, count(DISTINCT movie_id)::BIGINT AS movies_rated FROM ratings WHERE rating IS NOT NULL GROUP BY user_id)
+ORDER BY movies_rated DESC, user_id DESC LIMIT 10"""
+
 RATING_HISTOGRAM_SQL = """SELECT movie_id, rating, count(*)::BIGINT AS ratings
 FROM ratings WHERE rating IS NOT NULL GROUP BY movie_id, rating"""

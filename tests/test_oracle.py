@@ -59,6 +59,7 @@ CASES = {
     "topic_state_snapshot": (topics.topic_state_snapshot, topics.TOPIC_STATE_SNAPSHOT_SQL),
     "write_topic_posts": (topics.write_topic_posts, topics.WRITE_TOPIC_POSTS_SQL),
     "top_words_per_file": (words.top_words_per_file, words.TOP_WORDS_PER_FILE_SQL),
+    "active_raters": (movies.active_raters, movies.ACTIVE_RATERS_SQL),
     "rating_histogram": (movies.rating_histogram, movies.RATING_HISTOGRAM_SQL),
     "tag_first_seen": (topics.tag_first_seen, topics.TAG_FIRST_SEEN_SQL),
     "split_sentences": (sentiment.split_sentences, sentiment.SPLIT_SENTENCES_SQL),
