@@ -6,9 +6,12 @@ candidate pairs. The order of hash values is cut into fragments; the overlap of
 is counted fragment by fragment and summed. The first fragment alone rules out pairs
 that have little in common, so the others are read for few pairs.
 
-Equal sets are one node, and a large group of near copies is linked to one of its
-members first. Only nodes that are still in different components are then compared with
-each other, so a group does not cost all of its pairs, and no link is missed.
+The place of a shared n-gram in both sets bounds what they can have in common, which
+rules out most pairs before any overlap is counted.
+
+Equal sets are one node, and a large group of near copies is linked to one of its least
+changed members first. Only nodes that are still in different components are then compared
+with each other, so a group does not cost all of its pairs, and no link is missed.
 """
 
 from __future__ import annotations
@@ -37,6 +40,9 @@ FRAGMENTS = 4
 _SPREAD = np.uint64(0xD1342543DE82EF95)
 _GATHER = np.uint64(pow(int(_SPREAD), -1, 1 << 64))
 _PACKED = "bucket int, ngrams binary, values binary"
+#: A node, and how many of its n-grams come before the one it is listed under (or more than that).
+_PLACED = np.dtype([("node", "<i8"), ("at", "<u2")])
+_TIED = "ngram long, node long, at int, hub long, hub_at int"
 
 
 def _sets(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[tuple[pa.RecordBatch, list[np.ndarray]]]:
@@ -59,7 +65,7 @@ def _packed(ngrams: np.ndarray, values: np.ndarray, buckets: int) -> pa.RecordBa
     return pa.RecordBatch.from_arrays([pa.array(full, pa.int32()), *(pa.array(x, pa.binary()) for x in parts)], ["bucket", "ngrams", "values"])
 
 
-def _unpacked(table: pa.Table, kind: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _unpacked(table: pa.Table, kind: str | np.dtype) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The n-grams of a bucket in order, their values, and where each n-gram starts."""
     ngrams, values = (np.frombuffer(b"".join(table.column(x).to_pylist()), k) for x, k in (("ngrams", np.uint64), ("values", kind)))
     order = np.argsort(ngrams, kind="stable")
@@ -115,38 +121,47 @@ def _early(ngrams: np.ndarray, percent: int, frequent: np.ndarray) -> np.ndarray
 def _postings(size: int, percent: int, frequent: np.ndarray, buckets: int, inside: bool) -> Callable:
     """The early n-grams of the nodes of each block.
 
-    Nodes of one block that share an n-gram are tied to the least of them (``inside``), and
-    only that one is sent on to meet the other blocks' nodes.
+    Nodes of one block that share an n-gram are tied to the one that has it earliest
+    (``inside``), and only that one is sent on to meet the other blocks' nodes. Changed
+    copies have rare n-grams before the common ones, so this is one of the least changed.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for sets in _blocks(batches, size):
             by_node = {_node(x): x for x in sets}
             early = [_early(x, percent, frequent) for x in by_node.values()]
+            sizes = np.fromiter(map(len, early), np.int64, len(early))
             ngrams = np.concatenate(early) * _SPREAD
-            nodes = np.repeat(np.fromiter(by_node, np.int64, len(by_node)), [len(x) for x in early])
-            order = np.lexsort((nodes, ngrams))
-            ngrams, nodes = ngrams[order], nodes[order]
-            starts = np.flatnonzero(np.append(True, ngrams[1:] != ngrams[:-1]))
-            if inside:
-                yield _tied(ngrams, nodes, nodes[starts], starts)
-            else:
-                yield _packed(ngrams[starts], nodes[starts], buckets)
+            nodes = np.empty(len(ngrams), _PLACED)
+            nodes["node"] = np.repeat(np.fromiter(by_node, np.int64, len(by_node)), sizes)
+            nodes["at"] = np.minimum(np.arange(len(ngrams)) - np.repeat(np.cumsum(sizes) - sizes, sizes), 65535)
+            ngrams, nodes, starts = _earliest_first(ngrams, nodes)
+            yield _tied(ngrams, nodes, starts) if inside else _packed(ngrams[starts], nodes[starts], buckets)
 
     return run
 
 
-def _tied(ngrams: np.ndarray, nodes: np.ndarray, hubs: np.ndarray, starts: np.ndarray) -> pa.RecordBatch:
-    """Every node of the n-grams that several nodes share, with its n-gram's hub."""
+def _earliest_first(ngrams: np.ndarray, nodes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Sort by n-gram and place in the node; also where each n-gram starts."""
+    order = np.lexsort((nodes["node"], nodes["at"], ngrams))
+    ngrams = ngrams[order]
+    return ngrams, nodes[order], np.flatnonzero(np.append(True, ngrams[1:] != ngrams[:-1]))
+
+
+def _tied(ngrams: np.ndarray, nodes: np.ndarray, starts: np.ndarray) -> pa.RecordBatch:
+    """Every node of the n-grams that several nodes share, with the first node of its n-gram."""
     counts = np.diff(np.append(starts, len(ngrams)))
     several = np.repeat(counts > 1, counts)
-    return pa.RecordBatch.from_arrays([pa.array(x[several]) for x in (ngrams.view(np.int64), nodes, np.repeat(hubs, counts))], ["ngram", "node", "hub"])
+    hubs = np.repeat(nodes[starts], counts)[several]
+    nodes = nodes[several]
+    columns = [ngrams[several].view(np.int64), nodes["node"], nodes["at"].astype(np.int32), hubs["node"], hubs["at"].astype(np.int32)]
+    return pa.RecordBatch.from_arrays([pa.array(np.ascontiguousarray(x)) for x in columns], [x.split()[0] for x in _TIED.split(", ")])
 
 
 def _met(table: pa.Table) -> pa.Table:
     """Tie the nodes of different blocks that share an n-gram."""
-    ngrams, nodes, starts = _unpacked(table, "<i8")
-    return pa.Table.from_batches([_tied(ngrams, nodes, np.minimum.reduceat(nodes, starts), starts)])
+    ngrams, nodes, _ = _unpacked(table, _PLACED)
+    return pa.Table.from_batches([_tied(*_earliest_first(ngrams, nodes))])
 
 
 def _sizes(size: int) -> Callable:
@@ -187,24 +202,30 @@ def _overlaps(texts: DataFrame, owners: DataFrame, pairs: DataFrame, size: int,
     used = saved(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(owners, "node").select("doc_id").distinct(), "ngram-owners")
     rows = texts.join(small_or_plain(used), "doc_id", "left_semi")
     parts = rows.mapInArrow(_fragment_rows(size, first, last), "node long, n long, fragment int, ngrams array<long>")
-    parts = saved(parts.dropDuplicates(["node", "fragment"]), "ngram-fragments")
+    parts = saved(parts, "ngram-fragments")
     left = parts.select(F.col("node").alias("a"), F.col("n").alias("n_a"), "fragment", F.col("ngrams").alias("left"))
     right = parts.select(F.col("node").alias("b"), F.col("n").alias("n_b"), "fragment", F.col("ngrams").alias("right"))
     if small_or_plain(parts, F.size("ngrams")) is not parts:
         left, right = F.broadcast(left), F.broadcast(right)
     return (
         pairs.select("a", "b").join(left, "a").join(right, ["b", "fragment"])
-        .select("a", "b", "n_a", "n_b", F.size(F.array_intersect("left", "right")).alias("both"), F.size("left").alias("in_a"), F.size("right").alias("in_b"))
-        .groupBy("a", "b", "n_a", "n_b")
+        .select("a", "b", "n_a", "n_b", "fragment", F.size(F.array_intersect("left", "right")).alias("both"), F.size("left").alias("in_a"), F.size("right").alias("in_b"))
+        # repeated rows of one document give equal counts
+        .distinct().groupBy("a", "b", "n_a", "n_b")
         .agg(F.sum("both").alias("both"), F.sum("in_a").alias("in_a"), F.sum("in_b").alias("in_b"))
     )
 
 
+def _may_match(percent: int) -> str:
+    """Whether two sets can be similar, by their sizes and the places of their first common n-gram."""
+    return (
+        f"100 * least(n_a, n_b) >= {percent} * greatest(n_a, n_b) "
+        f"and {100 + percent} * least(n_a - at_a, n_b - at_b) >= {percent} * (n_a + n_b)"
+    )
+
+
 def _links(texts: DataFrame, owners: DataFrame, pairs: DataFrame, size: int, percent: int) -> DataFrame:
     """The pairs whose sets are similar enough."""
-    sizes = [owners.select(F.col("node").alias(x), F.col("n").alias(f"size_{x}")) for x in "ab"]
-    near = F.expr(f"100 * least(size_a, size_b) >= {percent} * greatest(size_a, size_b)")
-    pairs = saved(pairs.join(sizes[0], "a").join(sizes[1], "b").where(near).select("a", "b"), "ngram-pairs")
     head = _overlaps(texts, owners, pairs, size, 0, 0)
     # what the other fragments can add is at most the rest of the smaller side
     most = F.col("both") + F.least(F.col("n_a") - F.col("in_a"), F.col("n_b") - F.col("in_b"))
@@ -234,22 +255,29 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     frequent = counts.orderBy(F.desc("n"), "ngram").limit(MAX_FREQUENT).select("ngram").toPandas()
     order = np.sort(frequent["ngram"].to_numpy(np.int64).view(np.uint64))
 
-    shape = "ngram long, node long, hub long"
-    inside = texts.mapInArrow(_postings(size, percent, order, buckets, True), shape)
-    across = texts.mapInArrow(_postings(size, percent, order, buckets, False), _PACKED).groupBy("bucket").applyInArrow(_met, shape)
+    inside = texts.mapInArrow(_postings(size, percent, order, buckets, True), _TIED)
+    across = texts.mapInArrow(_postings(size, percent, order, buckets, False), _PACKED).groupBy("bucket").applyInArrow(_met, _TIED)
     shared = saved(inside.union(across), "ngram-postings")
 
-    stars = saved(shared.where("node <> hub").select(F.col("hub").alias("a"), F.col("node").alias("b")).distinct(), "ngram-stars")
+    stars = shared.where("node <> hub").groupBy(F.col("hub").alias("a"), F.col("node").alias("b")).agg(F.min("hub_at").alias("at_a"), F.min("at").alias("at_b"))
+    for x in "ab":
+        stars = stars.join(owners.select(F.col("node").alias(x), F.col("n").alias(f"n_{x}")), x)
+    stars = saved(stars.where(_may_match(percent)).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "ngram-stars")
     links = saved(_links(texts, owners, stars, size, percent), "ngram-links")
 
     # nodes that share an early n-gram, but are not connected yet
-    lists = shared.select("ngram", "node").distinct()
-    labelled = lists.join(components(links), "node", "left").select("ngram", "node", F.coalesce("component", "node").alias("component"))
-    split = labelled.groupBy("ngram").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("ngram")
-    open_lists = saved(labelled.join(split, "ngram", "left_semi").join(owners.select("node", "n"), "node"), "ngram-open")
-    one, two = open_lists.alias("one"), open_lists.alias("two")
-    apart = F.expr(f"one.ngram = two.ngram and one.component < two.component and 100 * least(one.n, two.n) >= {percent} * greatest(one.n, two.n)")
-    others = one.join(two, apart).select(F.least("one.node", "two.node").alias("a"), F.greatest("one.node", "two.node").alias("b")).distinct()
+    lists = shared.select("ngram", "node", "at").distinct()
+    labelled = lists.join(components(links), "node", "left").join(owners.select("node", "n"), "node").withColumn("component", F.coalesce("component", "node"))
+    split = labelled.groupBy("ngram").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.min("n").alias("least")).where("low < high")
+    # without those that have the n-gram too late to match even the smallest set of the list
+    smallest = F.expr(f"greatest(least, {percent} * n / 100)")
+    matchable = (100 + percent) * (F.col("n") - F.col("at")) >= percent * (F.col("n") + smallest)
+    open_lists = saved(labelled.join(split, "ngram").where(matchable).select("ngram", "node", "at", "n", "component"), "ngram-open")
+    still = open_lists.groupBy("ngram").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+    open_lists = open_lists.join(still, "ngram", "left_semi")
+    one, two = (open_lists.select("ngram", *(F.col(k).alias(f"{k}_{x}") for k in ("node", "at", "n", "component"))) for x in "ab")
+    others = one.join(two, "ngram").where("component_a < component_b").where(_may_match(percent))
+    others = others.select(F.least("node_a", "node_b").alias("a"), F.greatest("node_a", "node_b").alias("b")).distinct()
     others = saved(others.join(stars, ["a", "b"], "left_anti"), "ngram-others")
     links = links.union(_links(texts, owners, others, size, percent))
 
