@@ -266,20 +266,21 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     links = saved(_links(texts, owners, stars, size, percent), "ngram-links")
 
     # nodes that share an early n-gram, but are not connected yet
-    lists = shared.select("ngram", "node", "at").distinct()
-    labelled = lists.join(components(links), "node", "left").join(owners.select("node", "n"), "node").withColumn("component", F.coalesce("component", "node"))
+    joined = components(links)
+    nodes = owners.join(joined, "node", "left").select("node", "n", F.coalesce("component", "node").alias("component"))
+    labelled = shared.select("ngram", "node", "at").join(nodes, "node")
     split = labelled.groupBy("ngram").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.min("n").alias("least")).where("low < high")
     # without those that have the n-gram too late to match even the smallest set of the list
     smallest = F.expr(f"greatest(least, {percent} * n / 100)")
     matchable = (100 + percent) * (F.col("n") - F.col("at")) >= percent * (F.col("n") + smallest)
-    open_lists = saved(labelled.join(split, "ngram").where(matchable).select("ngram", "node", "at", "n", "component"), "ngram-open")
+    open_lists = saved(labelled.join(split, "ngram").where(matchable).select("ngram", "node", "at", "n", "component").distinct(), "ngram-open")
     still = open_lists.groupBy("ngram").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
     open_lists = open_lists.join(still, "ngram", "left_semi")
     one, two = (open_lists.select("ngram", *(F.col(k).alias(f"{k}_{x}") for k in ("node", "at", "n", "component"))) for x in "ab")
     others = one.join(two, "ngram").where("component_a < component_b").where(_may_match(percent))
     others = others.select(F.least("node_a", "node_b").alias("a"), F.greatest("node_a", "node_b").alias("b")).distinct()
     others = saved(others.join(stars, ["a", "b"], "left_anti"), "ngram-others")
-    links = links.union(_links(texts, owners, others, size, percent))
+    links = joined.select(F.col("node").alias("a"), F.col("component").alias("b")).union(_links(texts, owners, others, size, percent))
 
     groups = sets.where("n > 0").select("node", "doc_id").join(components(links), "node", "left").select("node", "doc_id", F.coalesce("component", "node").alias("component"))
     least = groups.groupBy("component").agg(F.min("doc_id").alias("component_id"))
