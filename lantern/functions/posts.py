@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_, or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -55,6 +57,6 @@ def matches_keywords(text: Column | str, phrases: Sequence[str]) -> Column:
     if not terms:
         return F.lit(True)
     tokens = track_tokens(text)
-    wanted = F.array(*[F.array(*[F.lit(t) for t in ts]) for ts in terms])
-    hit = F.exists(wanted, lambda ts: F.forall(ts, lambda t: F.array_contains(tokens, t)))
+    # plain conditions outside any lambda, so the text is tokenized once for all terms
+    hit = reduce(or_, (reduce(and_, (F.array_contains(tokens, t) for t in ts)) for ts in terms))
     return F.coalesce(hit, F.lit(False))

@@ -158,10 +158,10 @@ def approx_median_rating(ratings: DataFrame, accuracy: int = 10000) -> DataFrame
     )
 
 
-def approx_distinct_raters(ratings: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of the distinct users who rated each movie."""
+def approx_distinct_raters(ratings: DataFrame, index_bits: int = 14) -> DataFrame:
+    """Estimate the distinct users who rated each movie, with sketches that stay small for few users."""
     return (
         usable_ratings(ratings)
         .groupBy("movie_id")
-        .agg(F.approx_count_distinct("user_id", rsd).cast("double").alias("distinct_raters"))
+        .agg(F.hll_sketch_estimate(F.hll_sketch_agg("user_id", index_bits)).cast("double").alias("distinct_raters"))
     )

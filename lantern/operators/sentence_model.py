@@ -5,7 +5,7 @@ model are available for some posts (one row per sentence, with its class), this
 learns them from the sentence text alone and predicts a class for any sentence, so
 posts that the model never saw can be scored the same way.
 
-The pipeline is Spark ML throughout: lower-cased word tokens and word pairs are
+The pipeline is Spark ML throughout: lower-cased word tokens are
 hashed into a fixed-width sparse vector (no vocabulary pass, so the feature size does
 not grow with the data) and a multinomial logistic regression is fitted with
 distributed gradient aggregation. Training and prediction run on the executors.
@@ -15,27 +15,28 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF, NGram, RegexTokenizer, SQLTransformer
+from pyspark.ml.feature import HashingTF, RegexTokenizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Hashed feature width; collisions are rare at this size and the vector stays sparse.
-NUM_FEATURES = 1 << 18
+# Hashed feature width; the vector stays sparse, and frequent words rarely collide.
+NUM_FEATURES = 1 << 15
 # Word tokens of the classifier: runs of letters, digits and apostrophes, lower-cased.
 TOKEN_GAPS = r"[^\p{L}\p{Nd}']+"
 
 
 def sentence_class_pipeline(max_iter: int = 30, reg_param: float = 0.01) -> Pipeline:
-    """Tokens and word pairs, hashed, then multinomial logistic regression on ``label``."""
+    """Hashed tokens, then multinomial logistic regression on ``label``.
+
+    The penalty is on absolute weights, so words that say nothing about the class get none.
+    """
     tokens = RegexTokenizer(inputCol="sentence", outputCol="_tokens", pattern=TOKEN_GAPS, toLowercase=True, minTokenLength=1)
-    pairs = NGram(n=2, inputCol="_tokens", outputCol="_pairs")
-    terms = SQLTransformer(statement="SELECT *, concat(_tokens, _pairs) AS _terms FROM __THIS__")
-    hashed = HashingTF(inputCol="_terms", outputCol="features", numFeatures=NUM_FEATURES)
+    hashed = HashingTF(inputCol="_tokens", outputCol="features", numFeatures=NUM_FEATURES)
     model = LogisticRegression(
         featuresCol="features", labelCol="label", predictionCol="_prediction", family="multinomial",
-        maxIter=max_iter, regParam=reg_param, elasticNetParam=0.0,
+        maxIter=max_iter, regParam=reg_param, elasticNetParam=1.0,
     )
-    return Pipeline(stages=[tokens, pairs, terms, hashed, model])
+    return Pipeline(stages=[tokens, hashed, model])
 
 
 def fit_sentence_classes(classes: DataFrame, max_iter: int = 30, reg_param: float = 0.01) -> PipelineModel:

@@ -186,7 +186,7 @@ def track_keywords(posts: DataFrame, phrases: list[str]) -> DataFrame:
     return posts.where(pf.matches_keywords("text", phrases))
 
 
-def approx_distinct_tags(windowed: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of the distinct (case-sensitive) tags per window."""
+def approx_distinct_tags(windowed: DataFrame, index_bits: int = 14) -> DataFrame:
+    """Estimate the distinct (case-sensitive) tags per window, with sketches that stay small for few tags."""
     tags = windowed.select("window_start", F.explode("hashtags").alias("tag"))
-    return tags.groupBy("window_start").agg(F.approx_count_distinct("tag", rsd).cast("double").alias("distinct_tags"))
+    return tags.groupBy("window_start").agg(F.hll_sketch_estimate(F.hll_sketch_agg("tag", index_bits)).cast("double").alias("distinct_tags"))

@@ -96,16 +96,17 @@ def learned_post_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     model = sm.fit_sentence_classes(_classes(spark, tables_dir))
     raw = _raw(spark, tables_dir)
-    sentences = so.sentence_rows(raw.where(F.col("text").isNotNull()).select("id", "text").distinct())
-    predicted = sm.predict_sentence_classes(model, sentences).select(
-        "post_id", "pos", "len", F.col("predicted").alias("class")
+    # an id can carry several texts, so texts are scored and joined back by themselves
+    texts = raw.select("text").where("text is not null").distinct()
+    sentences = texts.select("text", F.posexplode(sf.sentences("text")).alias("pos", "sentence")).withColumn("len", F.length("sentence"))
+    scores = (
+        sm.predict_sentence_classes(model, sentences)
+        .groupBy("text")
+        .agg((F.sum(F.col("predicted").cast("bigint") * F.col("len")) / F.sum("len")).alias("score"))
     )
-    per_text = so.sentence_scores(
-        so.distinct_post_ids(raw), predicted.select("post_id", "pos", "len", "class")
-    ).select("post_id", F.col("weighted").alias("score"))
     return (
-        raw.select(F.col("id").alias("post_id"))
-        .join(per_text, "post_id", "left")
+        raw.select(F.col("id").alias("post_id"), "text")
+        .join(scores, "text", "left")
         .select("post_id", F.coalesce("score", F.lit(-1.0)).alias("score"))
         .withColumn("sentiment", sf.sentiment_label("score"))
     )

@@ -94,9 +94,12 @@ def current_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
     return to.current_topic(winners)
 
 
-def topic_state_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each tag's latest window and count: tag, last_window, last_count."""
-    return to.topic_state(to.hashtag_counts(_windowed(spark, tables_dir)))
+def topic_state_snapshot(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Store each tag's latest window and count as a table, and read it: tag, last_window, last_count."""
+    out = out_dir or new_work_dir(spark, "topic-state")
+    state = to.topic_state(to.hashtag_counts(_windowed(spark, tables_dir)))
+    state.write.parquet(out)
+    return spark.read.schema(state.schema).parquet(out)
 
 
 def tag_first_seen(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -29,6 +29,8 @@ TOPIC_POSTS = T.StructType(
     ]
 )
 TOPIC_POST_COLUMNS = [f.name for f in TOPIC_POSTS.fields]
+# The partition column of the post store that names a topic's folder.
+TOPIC_FOLDER = "topic_folder"
 
 
 def _field(parsed: Column, path: str) -> Column:
@@ -40,7 +42,12 @@ def _field_type(parsed: Column, path: str) -> Column:
 
 
 def parsed_messages(messages: DataFrame, value_col: str = "value") -> DataFrame:
-    """Add ``_json``, the message parsed as a variant (null when it is not valid JSON)."""
+    """Add ``_json``, the message parsed as a variant (null when it is not valid JSON).
+
+    JSON allows an object to repeat a key, and the last value counts. Spark refuses such
+    objects unless the session allows them, which this sets.
+    """
+    messages.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     return messages.withColumn("_json", F.try_parse_json(F.col(value_col)))
 
 
@@ -94,19 +101,23 @@ def message_posts(messages: DataFrame) -> tuple[DataFrame, DataFrame]:
 def write_topic_posts(posts: DataFrame, path: str) -> None:
     """Store topic posts as Parquet partitioned by topic and window_start.
 
+    The topic is also kept as a data column, since an empty folder name reads back as null.
+    Rows of a partition are gathered first, so it has few files; Spark splits large ones.
+
     Only the (topic, window) partitions present in ``posts`` are replaced, so a tag
     that wins again later never overwrites its earlier windows, and writing the same
     result twice leaves the same rows.
     """
     (
-        posts.select(*TOPIC_POST_COLUMNS)
+        posts.select(*TOPIC_POST_COLUMNS, F.col("topic").alias(TOPIC_FOLDER))
+        .hint("rebalance", TOPIC_FOLDER, "window_start")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("topic", "window_start")
+        .partitionBy(TOPIC_FOLDER, "window_start")
         .parquet(path)
     )
 
 
 def read_topic_posts(spark: SparkSession, path: str) -> DataFrame:
     """Read the topic post store with its explicit schema (numeric-looking tags stay text)."""
-    return spark.read.schema(TOPIC_POSTS).parquet(path).select(*TOPIC_POST_COLUMNS)
+    return spark.read.schema(f"{TOPIC_POSTS.toDDL()}, {TOPIC_FOLDER} string").parquet(path).select(*TOPIC_POST_COLUMNS)
