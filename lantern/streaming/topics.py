@@ -171,10 +171,11 @@ def start_emerging_topics_job(
         selected = to.topic_posts(to.with_windows(staged).join(wanted, ["window_start", "dt", "hour"], "left_semi"), windows)
         labelled = so.detect_sentiment(selected, lexicon, keep=ps.TOPIC_POST_COLUMNS, lexicon_map=lexicon_map)
         (
-            labelled.drop("score")
+            labelled.drop("score").withColumn(ps.TOPIC_FOLDER, F.col("topic"))
+            .hint("rebalance", ps.TOPIC_FOLDER, "window_start")
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("topic", "window_start")
+            .partitionBy(ps.TOPIC_FOLDER, "window_start")
             .parquet(store.posts)
         )
         posts.unpersist()
@@ -190,6 +191,6 @@ def read_topic_posts(spark: SparkSession, root: str) -> DataFrame:
     the semi-join with the latest winners leaves it out.
     """
     store = TopicStore(root)
-    saved = spark.read.schema(LABELLED_TOPIC_POSTS).parquet(store.posts)
+    saved = spark.read.schema(f"{LABELLED_TOPIC_POSTS.toDDL()}, {ps.TOPIC_FOLDER} string").parquet(store.posts)
     winners = read_topics(spark, root).select("window_start", "topic")
     return saved.join(winners, ["window_start", "topic"], "left_semi").select(*LABELLED_TOPIC_POSTS.fieldNames())
