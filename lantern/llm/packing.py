@@ -1,18 +1,17 @@
 """Pack documents into training sequences in which every source has its share.
 
-The documents of a source form a queue. Queues are served in turns of up to QUANTUM
-tokens; a queue with a share of p gets its turns at evenly spaced times, so at any time it
-is less than one turn away from p of all tokens. What a queue is owed at the end of a
-sequence is thus carried to the next one. The times follow from the queues' totals alone:
-each task computes where its own documents go, and no task walks the whole schedule.
+The documents of a source form a queue, and every sequence takes from each queue its share
+of the tokens, rounded down or up to a whole token. The roundings follow a fixed pattern
+with a closed form: each task computes where its own documents go, and no task walks the
+whole schedule.
 """
 
 from __future__ import annotations
 
+import math
 import os
 import zlib
-from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator, Mapping
 
 import numpy as np
 import pyarrow as pa
@@ -23,55 +22,118 @@ from lantern.llm.storage import saved, small_or_plain
 from lantern.llm.tokenizer import TokenizerFile
 from lantern.llm.words import chunks
 
-QUANTUM = 512
-#: The largest sources have queues of their own, all others share the last one.
-MAX_QUEUES = 256
 #: Each queue is numbered in so many runs, which are then put one after the other.
 RUNS = 1024
+#: Places are computed for so many documents at a time.
+ROWS = 2048
 PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
 
 
-@dataclass
+def _split(size: int, left: list[int], weights: list[int]) -> list[int]:
+    """Divide ``size`` tokens among queues by weight; a queue that runs out gives all it has."""
+    taken = [0] * len(left)
+    rest = [q for q, n in enumerate(left) if n]
+    while size and rest:
+        by = weights if any(weights[q] for q in rest) else left
+        total = sum(by[q] for q in rest)
+        short = [q for q in rest if left[q] * total < by[q] * size]
+        if not short:
+            before = 0
+            for q in rest:
+                taken[q] = (before + by[q]) * size // total - before * size // total
+                before += by[q]
+            break
+        for q in short:
+            taken[q] = left[q]
+        size -= sum(left[q] for q in short)
+        rest = [q for q in rest if not taken[q]]
+    return taken
+
+
+def _floor_sum(n: np.ndarray, m: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """The sum of ``(a * i + b) // m`` over all i from 0 to n - 1, by Euclid's algorithm."""
+    total = np.zeros_like(n)
+    while n.any():
+        total += n * (n - 1) // 2 * (a // m) + n * (b // m)
+        a, b = a % m, b % m
+        reach = a * n + b
+        n, b, m, a = reach // m, reach % m, np.maximum(a, 1), m
+    return total
+
+
 class Schedule:
-    """Where the tokens of each queue go."""
-
-    totals: np.ndarray
-    window: int
-
-    def __post_init__(self) -> None:
-        self.turns = -(-self.totals // QUANTUM)
-        if 4 * int(self.turns.max(initial=1)) ** 2 >= 1 << 63:
-            self.turns = self.turns.astype(object)
-        size = int(self.totals.sum())
-        self.full = size // self.window
-        # the rest becomes sequences with a power of two of tokens, which need no padding
-        rest = [1 << k for k in reversed(range(63)) if size % self.window >> k & 1]
-        self.tail = self.full * self.window + np.cumsum([0, *rest])
-
-    def place(self, queue: np.ndarray, at: np.ndarray) -> np.ndarray:
-        """The place among all tokens of token ``at`` of each ``queue``."""
-        turn = at // QUANTUM
-        own = self.turns[queue]
-        place = at - turn * QUANTUM
-        for other, turns in enumerate(self.turns):
-            if not turns:
-                continue
-            # turns of the other queue whose time (i + 1/2) / turns is earlier; ties go by queue
-            due = (2 * turn + 1) * turns
-            earlier = ((due - (other >= queue)) // own + 1) // 2
-            place = place + np.minimum(earlier * QUANTUM, self.totals[other])
-        return place.astype(np.int64)
-
-    def sequence(self, place: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Number, first place and end of the sequence that holds each place."""
-        number = place // self.window
-        late = np.clip(np.searchsorted(self.tail, place, "right") - 1, 0, max(0, len(self.tail) - 2))
-        tail = place >= self.full * self.window
-        return (
-            np.where(tail, self.full + late, number),
-            np.where(tail, self.tail[late], number * self.window),
-            np.where(tail, self.tail[np.minimum(late + 1, len(self.tail) - 1)], (number + 1) * self.window),
-        )
+    """Where the tokens of each queue go.
+
+    The sequences form stretches in which the shares stay the same. In a stretch of ``count``
+    sequences, whose queues up to q hold ``ends[q]`` tokens, sequence i gives these queues its
+    first ``(ends[q] + i * step % count) // count`` places. As ``step`` and ``count`` have no common
+    divisor, the stretch uses up exactly these tokens.
+    """
+
+    def __init__(self, totals: list[int], window: int, weights: list[int] | None = None) -> None:
+        left, weights = list(totals), weights or list(totals)
+        stretches, first = [], 0
+        while size := sum(left):
+            # the rest becomes sequences with a power of two of tokens, which need no padding
+            length, count = (window, size // window) if size >= window else (1 << size.bit_length() - 1, 1)
+            rest = [q for q, n in enumerate(left) if n]
+            by = weights if any(weights[q] for q in rest) else left
+            total = sum(by[q] for q in rest)
+            # a stretch ends before a queue runs out
+            count = max(1, min(count, *(left[q] * total // (by[q] * length) for q in rest if by[q])))
+            taken = _split(count * length, left, weights)
+            step = next(x for x in range(max(1, round(count * 0.618)), 2 * count + 1) if math.gcd(x, count) == 1)
+            stretches.append((first, count, step, taken))
+            left = [n - x for n, x in zip(left, taken, strict=True)]
+            first += count
+        self.sequences = first
+        self._first, self._count, self._step = (np.array([x[k] for x in stretches], np.int64) for k in range(3))
+        taken = np.array([x[3] for x in stretches], np.int64).reshape(len(stretches), len(totals))
+        self._ends = np.pad(np.cumsum(taken, axis=1), ((0, 0), (1, 0)))
+        self._before = np.cumsum(taken, axis=0) - taken
+        self._totals = np.array(totals, np.int64)
+
+    def given(self, queue: np.ndarray, sequence: np.ndarray) -> np.ndarray:
+        """How many tokens of each ``queue`` lie before each ``sequence``."""
+        k = np.searchsorted(self._first, sequence, "right") - 1
+        n, m, a = sequence - self._first[k], self._count[k], self._step[k]
+        return self._before[k, queue] + _floor_sum(n, m, a, self._ends[k, queue + 1]) - _floor_sum(n, m, a, self._ends[k, queue])
+
+    def offset(self, queue: np.ndarray, sequence: np.ndarray) -> np.ndarray:
+        """Where the part of each ``queue`` starts in each ``sequence``."""
+        k = np.searchsorted(self._first, sequence, "right") - 1
+        return (self._ends[k, queue] + (sequence - self._first[k]) * self._step[k] % self._count[k]) // self._count[k]
+
+    def find(self, queue: np.ndarray, at: np.ndarray) -> np.ndarray:
+        """The sequence that holds token ``at`` of each ``queue``."""
+        low, high = np.zeros_like(at), np.full_like(at, self.sequences)
+        while (high - low > 1).any():
+            middle = (low + high) // 2
+            reached = self.given(queue, middle) <= at
+            low, high = np.where(reached, middle, low), np.where(reached, high, middle)
+        return low
+
+    def pieces(self, queue: np.ndarray, before: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Cut documents at the ends of sequences: row, start, length, sequence and offset."""
+        first = self.find(queue, before)
+        number = self.find(queue, before + n - 1) - first + 1
+        # a queue with less than a token for each sequence skips many: there, go by token
+        single = number > n
+        number = np.where(single, n, number)
+        row = np.repeat(np.arange(len(n)), number)
+        step = np.arange(len(row)) - np.repeat(np.cumsum(number) - number, number)
+        sequence = first[row] + step
+        one = np.flatnonzero(single[row])
+        sequence[one] = self.find(queue[row[one]], before[row[one]] + step[one])
+        kept = np.ones(len(row), bool)
+        kept[1:] = (row[1:] != row[:-1]) | (sequence[1:] != sequence[:-1])
+        row, sequence = row[kept], sequence[kept]
+        start = self.given(queue[row], sequence)
+        last = sequence + 1 == self.sequences
+        end = np.where(last, self._totals[queue[row]], self.given(queue[row], np.where(last, sequence, sequence + 1)))
+        at, to = np.maximum(start, before[row]), np.minimum(end, (before + n)[row])
+        found = np.stack([row, at - before[row], to - at, sequence, self.offset(queue[row], sequence) + at - start])
+        return tuple(found[:, to > at])
 
 
 def _encoded(file: TokenizerFile, end_id: int) -> Callable:
@@ -88,67 +150,66 @@ def _encoded(file: TokenizerFile, end_id: int) -> Callable:
 
 
 def _pieces(schedule: Schedule) -> Callable:
-    """Cut every document at the ends of its queue's turns and of the sequences."""
+    """Cut every document at the ends of the sequences."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if not batch.num_rows:
-                continue
-            n, before, queue = (batch.column(k).to_numpy() for k in ("n", "before", "queue"))
-            turns = (before + n - 1) // QUANTUM - before // QUANTUM + 1
-            row = np.repeat(np.arange(len(n)), turns)
-            turn = before[row] // QUANTUM + np.arange(len(row)) - np.repeat(np.cumsum(turns) - turns, turns)
-            at = np.maximum(turn * QUANTUM, before[row])
-            left = np.minimum((turn + 1) * QUANTUM, (before + n)[row]) - at
-            place = schedule.place(queue[row], at)
-            start = at - before[row]
-            parts = []
-            while len(row):
-                number, first, end = schedule.sequence(place)
-                length = np.minimum(left, end - place)
-                parts.append(np.stack([row, start, length, number, place - first]))
-                row, start, left, place = (x[left > length] for x in (row, start + length, left - length, place + length))
-            row, start, length, number, offset = np.concatenate(parts, axis=1)
-            ids = batch.column("ids").to_pylist()
-            checks = [zlib.crc32(ids[r][4 * a : 4 * (a + k)]) for r, a, k in zip(row.tolist(), start.tolist(), length.tolist(), strict=True)]
-            columns = [batch.column("doc_id").take(pa.array(row)), *map(pa.array, (start, length)), pa.array(checks, pa.int64()), *map(pa.array, (n[row], number, offset))]
-            yield pa.RecordBatch.from_arrays(columns, [x.split()[0] for x in PIECES.split(", ")])
+        for whole in batches:
+            for at in range(0, whole.num_rows, ROWS):
+                batch = whole.slice(at, ROWS)
+                n, before, queue = (batch.column(k).to_numpy() for k in ("n", "before", "queue"))
+                row, start, length, number, offset = schedule.pieces(queue, before, n)
+                ids = batch.column("ids").to_pylist()
+                checks = [zlib.crc32(ids[r][4 * a : 4 * (a + k)]) for r, a, k in zip(row.tolist(), start.tolist(), length.tolist(), strict=True)]
+                columns = [batch.column("doc_id").take(pa.array(row)), *map(pa.array, (start, length)), pa.array(checks, pa.int64()), *map(pa.array, (n[row], number, offset))]
+                yield pa.RecordBatch.from_arrays(columns, [x.split()[0] for x in PIECES.split(", ")])
 
     return run
 
 
-def packed(docs: DataFrame, file: TokenizerFile, window: int = 4096, end_id: int = 2) -> DataFrame:
+def packed(docs: DataFrame, file: TokenizerFile, window: int = 4096, end_id: int = 2, shares: Mapping[str, float] | None = None) -> DataFrame:
     """Pack all documents into sequences of at most ``window`` tokens.
 
     Every sequence but the last few is full, and those have a power of two of tokens, so
-    none needs padding. Each source has in every sequence its share of all tokens, up to
-    one turn. ``docs`` needs ``doc_id``, ``text`` and ``source``; other columns are ignored. A
-    null or empty text is its end token alone; rows without a source share a queue;
-    repeated rows are packed as often as they occur.
+    none needs padding. Each source has in every sequence its share, rounded down or up to
+    a whole token. Sources due less than one token a sequence have one share together.
+
+    Shares are those of all tokens, unless ``shares`` sets them by source. Sources that it does
+    not name divide what it leaves by their size, and come last if it leaves nothing. No
+    token is dropped or repeated: when a source runs out, the others go on in proportion.
+
+    ``docs`` needs ``doc_id``, ``text`` and ``source``; other columns are ignored. A null or empty
+    text is its end token alone; rows without a source count as the source ""; repeated
+    rows are packed as often as they occur.
 
     Returns a row for each piece of a document: ``doc_id``, ``start`` and ``length`` in the
     document's tokens, ``ids_crc32`` of the piece's ids, ``doc_tokens``, and its
     ``sequence_id`` and ``offset`` there.
     """
+    shares = shares or {}
     texts = docs.select("doc_id", "text", F.coalesce("source", F.lit("")).alias("source"))
     encoded = texts.mapInArrow(_encoded(file, end_id), "doc_id long, source string, n long, ids binary")
     encoded = saved(encoded.withColumn("row", F.monotonically_increasing_id()), "packing-ids")
 
-    # source names are bounded here: the largest ones only
-    large = [x["source"] for x in encoded.groupBy("source").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "source").limit(MAX_QUEUES - 1).collect()]
-    queues = docs.sparkSession.createDataFrame([(x, k) for k, x in enumerate(large)], "source string, queue int")
+    sources = saved(encoded.groupBy("source").agg(F.sum("n").alias("n")), "packing-sources")
+    named = F.col("source").isin(list(shares))
+    unnamed = sources.where(~named).agg(F.sum("n")).first()[0] or 0
+    # besides the named sources these are at most as many as a sequence has tokens
+    own = [(x["source"], x["n"]) for x in sources.where(named | (F.col("n") * window >= unnamed)).orderBy("source").collect()]
+    shared = unnamed - sum(n for source, n in own if source not in shares)
+    totals = [*(n for _, n in own), shared]
+    given = {source: round(share * (1 << 40)) for source, share in shares.items()}
+    left = max(0, (1 << 40) - sum(given.values()))
+    weights = [given[source] * max(1, unnamed) if source in given else left * n for source, n in [*own, (None, shared)]]
+
+    queues = docs.sparkSession.createDataFrame([(x, k) for k, (x, _) in enumerate(own)], "source string, queue int")
     numbered = encoded.select("row", "source", "n", F.pmod(F.xxhash64("row"), F.lit(RUNS)).alias("run")).join(F.broadcast(queues), "source", "left")
-    numbered = numbered.withColumn("queue", F.coalesce("queue", F.lit(MAX_QUEUES - 1)))
+    numbered = numbered.withColumn("queue", F.coalesce("queue", F.lit(len(own))))
     runs = numbered.groupBy("queue", "run").agg(F.sum("n").alias("tokens"))
     ahead = F.sum("tokens").over(Window.partitionBy("queue").orderBy("run")) - F.col("tokens")
     runs = saved(runs.withColumn("ahead", ahead), "packing-runs")
     inside = F.sum("n").over(Window.partitionBy("queue", "run").orderBy("row")) - F.col("n")
     places = saved(numbered.withColumn("inside", inside).join(F.broadcast(runs), ["queue", "run"]).select("row", "queue", (F.col("ahead") + F.col("inside")).alias("before")), "packing-places")
-
-    totals = np.zeros(MAX_QUEUES, np.int64)
-    for x in runs.groupBy("queue").agg(F.sum("tokens").alias("tokens")).collect():
-        totals[x["queue"]] = x["tokens"]
-    return encoded.join(small_or_plain(places), "row").select("doc_id", "n", "before", "queue", "ids").mapInArrow(_pieces(Schedule(totals, window)), PIECES)
+    return encoded.join(small_or_plain(places), "row").select("doc_id", "n", "before", "queue", "ids").mapInArrow(_pieces(Schedule(totals, window, weights)), PIECES)
 
 
 def packed_documents(spark: SparkSession, sf_dir: str) -> DataFrame:

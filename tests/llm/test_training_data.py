@@ -6,6 +6,7 @@ import hashlib
 import os
 import random
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -118,6 +119,27 @@ def test_packing_is_gapless_and_whole(docs, texts, tokenizer):
     assert all(n <= 4096 and n & (n - 1) == 0 for n in sequences.values())
 
 
+def shares_by_sequence(rows: list[tuple], pieces: list) -> dict[int, Counter]:
+    source = {k: name for k, _, name in rows}
+    held: dict[int, Counter] = {}
+    for x in pieces:
+        held.setdefault(x.sequence_id, Counter())[source[x.doc_id]] += x.length
+    return held
+
+
+def test_every_packed_sequence_holds_every_source(spark, tokenizer):
+    rows = [(k, "some words of text " * (5 + k % 7), f"s{k % 20}") for k in range(400)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    held = shares_by_sequence(rows, packed(docs, tokenizer, window=256).collect())
+    total = sum(held.values(), Counter())
+    full = [x for x in held.values() if x.total() == 256]
+    assert len(full) == total.total() // 256
+    assert all(abs(x[name] - 256 * n / total.total()) <= 1 for x in full for name, n in total.items())
+    held = shares_by_sequence(rows, packed(docs, tokenizer, window=256, shares={"s0": 0.25, "s1": 0.5}).collect())
+    assert (held[0]["s0"], held[0]["s1"], len(held[0])) == (64, 128, 20)
+    assert sum(held.values(), Counter()) == total
+
+
 def test_benchmark_items_are_found_with_edits(spark):
     item = "the quick brown fox jumps over the lazy dog while seven wizards brew strong coffee in the tower"
     rows = [(1, f"so: {item.upper()}!"), (2, f"é {item.replace('wizards', 'wizard')} end"), (3, item[:40]), (4, None), (5, "")]
