@@ -149,6 +149,20 @@ def _encoded(file: TokenizerFile, end_id: int) -> Callable:
     return run
 
 
+def _spread(rows: DataFrame, queue: int) -> DataFrame:
+    """Order the documents of small sources so that each source is spread evenly.
+
+    A document's time is its place among its source's tokens, from 0 to 1. It lies at the
+    same part of all documents of a source, which differs by source, so that sources of one
+    document do not all meet in the middle.
+    """
+    source = Window.partitionBy("source")
+    part = F.pmod(F.xxhash64("source"), F.lit(1 << 20)) / (1 << 20)
+    before = F.sum("n").over(source.orderBy("row")) - F.col("n")
+    timed = rows.withColumn("time", (before + part * F.col("n")) / F.sum("n").over(source))
+    return timed.select("row", "n", F.lit(queue).alias("queue"), F.floor(F.col("time") * RUNS).alias("run"), "time")
+
+
 def _pieces(schedule: Schedule) -> Callable:
     """Cut every document at the ends of the sequences."""
 
@@ -171,7 +185,8 @@ def packed(docs: DataFrame, file: TokenizerFile, window: int = 4096, end_id: int
 
     Every sequence but the last few is full, and those have a power of two of tokens, so
     none needs padding. Each source has in every sequence its share, rounded down or up to
-    a whole token. Sources due less than one token a sequence have one share together.
+    a whole token. Sources due less than one token a sequence have one share together;
+    there, each is at any time less than one document away from its part.
 
     Shares are those of all tokens, unless ``shares`` sets them by source. Sources that it does
     not name divide what it leaves by their size, and come last if it leaves nothing. No
@@ -202,12 +217,16 @@ def packed(docs: DataFrame, file: TokenizerFile, window: int = 4096, end_id: int
     weights = [given[source] * max(1, unnamed) if source in given else left * n for source, n in [*own, (None, shared)]]
 
     queues = docs.sparkSession.createDataFrame([(x, k) for k, (x, _) in enumerate(own)], "source string, queue int")
-    numbered = encoded.select("row", "source", "n", F.pmod(F.xxhash64("row"), F.lit(RUNS)).alias("run")).join(F.broadcast(queues), "source", "left")
-    numbered = numbered.withColumn("queue", F.coalesce("queue", F.lit(len(own))))
+    numbered = encoded.select("row", "source", "n").join(F.broadcast(queues), "source", "left")
+    run = F.pmod(F.xxhash64("row"), F.lit(RUNS))
+    if shared:
+        numbered = numbered.where("queue is not null").select("row", "n", "queue", run.alias("run"), F.lit(0.0).alias("time")).union(_spread(numbered.where("queue is null"), len(own)))
+    else:
+        numbered = numbered.select("row", "n", "queue", run.alias("run"), F.lit(0.0).alias("time"))
     runs = numbered.groupBy("queue", "run").agg(F.sum("n").alias("tokens"))
     ahead = F.sum("tokens").over(Window.partitionBy("queue").orderBy("run")) - F.col("tokens")
     runs = saved(runs.withColumn("ahead", ahead), "packing-runs")
-    inside = F.sum("n").over(Window.partitionBy("queue", "run").orderBy("row")) - F.col("n")
+    inside = F.sum("n").over(Window.partitionBy("queue", "run").orderBy("time", "row")) - F.col("n")
     places = saved(numbered.withColumn("inside", inside).join(F.broadcast(runs), ["queue", "run"]).select("row", "queue", (F.col("ahead") + F.col("inside")).alias("before")), "packing-places")
     return encoded.join(small_or_plain(places), "row").select("doc_id", "n", "before", "queue", "ids").mapInArrow(_pieces(Schedule(totals, window, weights)), PIECES)
 

@@ -140,6 +140,14 @@ def test_every_packed_sequence_holds_every_source(spark, tokenizer):
     assert sum(held.values(), Counter()) == total
 
 
+def test_small_sources_are_spread_over_the_sequences(spark, tokenizer):
+    rows = [(k, "some words of text", f"s{k // 8}") for k in range(4000)]
+    pieces = packed(spark.createDataFrame(rows, "doc_id long, text string, source string"), tokenizer, window=256).collect()
+    half = sum(x.length for x in pieces) // 512
+    early = Counter(x.doc_id // 8 for x in pieces if x.start == 0 and x.sequence_id < half)
+    assert {early[k] for k in range(500)} <= {3, 4, 5}
+
+
 def test_benchmark_items_are_found_with_edits(spark):
     item = "the quick brown fox jumps over the lazy dog while seven wizards brew strong coffee in the tower"
     rows = [(1, f"so: {item.upper()}!"), (2, f"é {item.replace('wizards', 'wizard')} end"), (3, item[:40]), (4, None), (5, "")]
