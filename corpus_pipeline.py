@@ -20,7 +20,7 @@ from lantern.llm.storage import saved, small_or_plain
 def quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the quality classifier rejects."""
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet").where(~in_held_out_fold())
-    return good_documents(docs, fit_quality(docs, labels))
+    return good_documents(docs, fit_quality(docs.where(~in_held_out_fold()), labels))
 
 
 def exact_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 
 from lantern.llm.words import TextRows, text_rows
 
-#: At most so many labelled texts are used for training, chosen by the hash of their id.
+#: At most so many trusted texts and so many of all texts are used for training, chosen by
+#: hashes of their ids.
 MAX_TRAINING_ROWS = 20_000
 STEPS = 1500
 RATE = 0.05
@@ -57,7 +58,7 @@ def _features(text: TextRows) -> np.ndarray:
 
 def _measured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for text in text_rows(batches, fold_case=True):
-        yield pa.RecordBatch.from_arrays([text.rows.column("quality"), pa.array(list(_features(text)), pa.list_(pa.float64()))], ["quality", "features"])
+        yield pa.RecordBatch.from_arrays([text.rows.column("mark"), pa.array(list(_features(text)), pa.list_(pa.float64()))], ["mark", "features"])
 
 
 class PositiveUnlabelled:
@@ -90,22 +91,41 @@ class PositiveUnlabelled:
         return self._chance(self._inputs(features))
 
 
+def good_share(good: np.ndarray, unlabelled: np.ndarray) -> float:
+    """Estimate which share of the unlabelled texts is good, from these two sets alone.
+
+    Above any score lies at least that share of what lies there of the good texts. The bound
+    is tight where hardly any bad text lies, so the least quotient is taken, with an allowance
+    for chance. One half of the texts teaches the scores and the other half is counted.
+    """
+    model = PositiveUnlabelled(good[::2], unlabelled[::2], 0.5)
+    good, unlabelled = (np.sort(model.score(x[1::2] if len(x) > 1 else x)) for x in (good, unlabelled))
+    good_above = 1 - np.searchsorted(good, good) / len(good)
+    all_above = 1 - np.searchsorted(unlabelled, good) / len(unlabelled)
+    chance = np.sqrt(np.log(40) / 2) * (len(good) ** -0.5 + len(unlabelled) ** -0.5)
+    best = np.argmin((all_above + chance) / good_above)
+    return float(min(1, all_above[best] / good_above[best]))
+
+
 def fit_quality(docs: DataFrame, labels: DataFrame) -> PositiveUnlabelled | None:
-    """Learn from ``labels`` (``doc_id``, ``quality``), at most MAX_TRAINING_ROWS of them.
+    """Learn from the trusted texts among ``docs`` and from a sample of all of them.
 
-    Rows with quality 1 are the trusted texts. All texts together, with their labels left
-    aside, are the unlabelled mixture, and the share of trusted ones is its prior. Returns
-    None if there is no trusted text.
+    Rows of ``labels`` (``doc_id``, ``quality``) with quality 1 name the trusted texts; all others
+    are ignored. The unlabelled mixture is a sample of all ``docs``, labelled or not. Each
+    set has at most MAX_TRAINING_ROWS texts. Returns None if there is no trusted text.
     """
-    chosen = labels.where("doc_id is not null and quality is not null").groupBy("doc_id").agg(F.min("quality").alias("quality"))
-    chosen = chosen.orderBy(F.xxhash64("doc_id"), "doc_id").limit(MAX_TRAINING_ROWS)
-    rows = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("quality", "text")
-    table = rows.mapInArrow(_measured, "quality int, features array<double>").toPandas()
-    good = table["quality"].to_numpy() == 1
+    trusted = labels.where("doc_id is not null and quality is not null").groupBy("doc_id").agg(F.min("quality").alias("quality")).where("quality = 1")
+    trusted = trusted.orderBy(F.xxhash64("doc_id"), "doc_id").limit(MAX_TRAINING_ROWS).select("doc_id", F.lit(1).alias("mark"))
+    # another hash, so that trusted texts are no likelier to be drawn than others
+    drawn = docs.where("doc_id is not null").select("doc_id").distinct().orderBy(F.xxhash64("doc_id", F.lit("drawn")), "doc_id").limit(MAX_TRAINING_ROWS)
+    marks = trusted.union(drawn.select("doc_id", F.lit(2).alias("mark"))).groupBy("doc_id").agg(F.sum("mark").cast("int").alias("mark"))
+    rows = docs.select("doc_id", "text").join(F.broadcast(marks), "doc_id").select("mark", "text")
+    table = rows.mapInArrow(_measured, "mark int, features array<double>").toPandas()
+    good, unlabelled = table["mark"].to_numpy() % 2 == 1, table["mark"].to_numpy() >= 2
     if not good.any():
         return None
     features = np.stack(table["features"])
-    return PositiveUnlabelled(features[good], features, good.mean())
+    return PositiveUnlabelled(features[good], features[unlabelled], good_share(features[good], features[unlabelled]))
 
 
 def _scores(model: PositiveUnlabelled | None) -> Callable:
@@ -146,8 +166,8 @@ def in_held_out_fold(doc_id: str = "doc_id") -> Column:
 
 
 def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Quality of the ``documents`` table, learned from ``labels`` outside the held-out fold."""
+    """Quality of the ``documents`` table, learned outside the held-out fold."""
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet").where(~in_held_out_fold())
-    scores = quality_scores(docs, fit_quality(docs, labels))
+    scores = quality_scores(docs, fit_quality(docs.where(~in_held_out_fold()), labels))
     return scores.select("doc_id", in_held_out_fold().alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))

@@ -19,7 +19,7 @@ from lantern.llm.licenses import license_statements
 from lantern.llm.ngram_join import near_duplicates
 from lantern.llm.packing import packed
 from lantern.llm.page_text import main_text, page_texts
-from lantern.llm.quality import PositiveUnlabelled, document_quality, quality_scores
+from lantern.llm.quality import PositiveUnlabelled, document_quality, fit_quality, in_held_out_fold, quality_scores
 from lantern.llm.repeats import without_repeats
 from lantern.llm.secrets import secret_report
 from lantern.llm.token_counts import token_counts
@@ -192,6 +192,14 @@ def test_quality_on_held_out_documents(spark):
     assert scored.where("predicted = quality").count() >= 0.95 * scored.count()
 
 
+def test_quality_is_learned_from_trusted_texts_alone(spark):
+    tables = f"{os.environ['TEST_DATA_DIR']}/sf0.1"
+    docs, labels = (spark.read.parquet(f"{tables}/{name}.parquet") for name in ("documents", "labels"))
+    model = fit_quality(docs.where(~in_held_out_fold()), labels.where("quality = 1").where(~in_held_out_fold()))
+    scored = quality_scores(docs, model).join(labels, "doc_id").where(in_held_out_fold())
+    assert scored.where("(score >= 0.5) = (quality = 1)").count() >= 0.95 * scored.count()
+
+
 def test_empty_tables(spark, docs, tokenizer):
     none = docs.limit(0)
     for run in (exact_copies, near_duplicates, without_repeats, license_statements, secret_report, lambda x: packed(x, tokenizer), lambda x: quality_scores(x, None)):
