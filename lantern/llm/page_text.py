@@ -2,13 +2,15 @@
 
 The standard parser streams a page's events. Every block element starts a line; a line's
 density is its text length per tag. Densities are smoothed with a Gaussian and split at
-their standard deviation; the lines above it mark where the article is. From the root the
-search descends into the element that holds most of them. All blocks of that element
-belong to the text, short ones too, except those in parts that are never content.
+their standard deviation; the lines above it mark where the article is. It is the article
+element that holds most of them, or else the smallest section that holds them all. All
+blocks of that element belong to the text, short ones too, except those in parts that are
+never content.
 """
 
 from __future__ import annotations
 
+import os
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
@@ -27,7 +29,7 @@ SKIPPED_NAMES = {
     "header", "menu", "modal", "nav", "navbar", "navigation", "newsletter", "notice", "popup", "promo", "related", "share", "sharing", "sidebar", "social", "sponsored", "subscribe",
 }
 SMOOTHING = np.exp(-0.5 * np.arange(-2, 3) ** 2)
-#: The search descends while one element has this share of the dense text.
+#: An article element is the article if it has this share of the dense text.
 MOST = 0.6
 
 
@@ -100,18 +102,17 @@ def main_text(html: str) -> str:
     padded = np.pad(density, 2, mode="edge")
     smooth = np.convolve(padded, SMOOTHING / SMOOTHING.sum(), "valid")
     dense = smooth >= min(density.std(), smooth.max())
+    # short lines beside dense ones are smoothed up, but do not tell where the article is
+    marks = dense & (density >= density.std())
+    chosen = [(len(text), path) for (text, _, path), mark in zip(page.lines, (marks if marks.any() else dense).tolist(), strict=True) if mark]
     held = [0] * len(page.names)
-    for (text, _, path), chosen in zip(page.lines, dense.tolist(), strict=True):
-        for section in path if chosen else ():
-            held[section] += len(text)
-    depth, region, total = 0, (), sum(len(line[0]) for line, chosen in zip(page.lines, dense.tolist(), strict=True) if chosen)
-    while not region or page.names[region[-1]] not in ARTICLES:
-        below = {path[depth] for _, _, path in page.lines if len(path) > depth and path[:depth] == region}
-        best = max(below, key=lambda x: (held[x], -x), default=None)
-        if best is None or held[best] <= MOST * total:
-            break
-        region, depth = (*region, best), depth + 1
-    return "\n\n".join(text for text, _, path in page.lines if path[:depth] == region)
+    for size, path in chosen:
+        for section in path:
+            held[section] += size
+    most = MOST * sum(size for size, _ in chosen)
+    articles = (path[:k] for _, path in chosen for k, x in enumerate(path, 1) if page.names[x] in ARTICLES and held[x] > most)
+    region = next(articles, None) or os.path.commonprefix([path for _, path in chosen])
+    return "\n\n".join(text for text, _, path in page.lines if path[: len(region)] == region)
 
 
 def _extracted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
