@@ -22,11 +22,17 @@ VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "met
 INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "cite", "code", "del", "dfn", "em", "font", "i", "img", "ins", "kbd", "mark", "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr"}
 SECTIONS = {"html", "body", "main", "article", "section", "div", "td"}
 ARTICLES = {"article", "main"}
-#: Elements, and words in class, id or role, of parts that are not the article.
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
+#: Elements, and whole names in class, id or role, of parts that are not the article.
 SKIPPED = {"head", "title", "script", "style", "noscript", "template", "nav", "header", "footer", "aside", "form", "button", "select", "textarea", "iframe", "object", "svg", "canvas", "menu", "dialog"}
 SKIPPED_NAMES = {
     "ad", "ads", "advert", "advertisement", "banner", "breadcrumb", "breadcrumbs", "comment", "comments", "consent", "cookie", "cookies", "footer",
-    "header", "menu", "modal", "nav", "navbar", "navigation", "newsletter", "notice", "popup", "promo", "related", "share", "sharing", "sidebar", "social", "sponsored", "subscribe",
+    "header", "menu", "modal", "nav", "navbar", "navigation", "newsletter", "popup", "promo", "related", "share", "sharing", "sidebar", "social", "sponsored", "subscribe",
+    "ad-banner", "ad-container", "ad-slot", "ad-unit", "ad-wrapper", "comment-form", "comment-list", "comment-section", "comments-area", "comments-list", "comments-section",
+    "cookie-banner", "cookie-bar", "cookie-consent", "cookie-notice", "main-menu", "main-nav", "main-navigation", "nav-bar", "nav-menu", "newsletter-form", "newsletter-signup",
+    "page-footer", "page-header", "post-comments", "post-navigation", "primary-navigation", "related-articles", "related-content", "related-links", "related-posts", "related-stories",
+    "share-bar", "share-buttons", "share-links", "side-bar", "site-footer", "site-header", "site-nav", "site-navigation", "social-buttons", "social-icons", "social-links", "social-media", "social-share",
+    "sidebar-left", "sidebar-right", "left-sidebar", "right-sidebar", "top-menu", "top-nav", "widget-area",
 }
 SMOOTHING = np.exp(-0.5 * np.arange(-2, 3) ** 2)
 #: An article element is the article if it has this share of the dense text.
@@ -60,8 +66,11 @@ class _Lines(HTMLParser):
         if tag in INLINE or tag in VOID:
             return
         self._end_line()
-        names = " ".join(value or "" for key, value in attrs if key in ("class", "id", "role")).lower().replace("-", " ").replace("_", " ").split()
-        own_header = tag == "header" and any(name in ARTICLES for name, _ in self._open)
+        inside = any(name in ARTICLES for name, _ in self._open)
+        # ids of headings and of parts of an article are often made from their titles
+        telling = ("class", "role") if inside or tag in HEADINGS else ("class", "id", "role")
+        names = " ".join(value or "" for key, value in attrs if key in telling).lower().replace("_", "-").split()
+        own_header = tag == "header" and inside
         skipped = tag in SKIPPED and not own_header or tag not in ("html", "body", *ARTICLES) and not SKIPPED_NAMES.isdisjoint(names)
         if skipped or tag in SECTIONS:
             self._open.append((tag, skipped))
