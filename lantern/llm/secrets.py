@@ -1,8 +1,9 @@
 """Credentials in texts: fixed patterns, and formats learned from what they find.
 
 The patterns yield labelled credentials. Their formats are learned as probabilistic
-automata, one for each kind, and one more for the long tokens of ordinary text. A token
-outside all pattern matches is reported if a credential automaton explains it far better
+automata, one for each kind, and one more for the long tokens of ordinary text. Those are
+learned from tokens that several documents hold, the most common first: a credential stands
+in few, so even many unknown ones do not pass for ordinary text. A token outside all pattern matches is reported if a credential automaton explains it far better
 than the one for ordinary text, and about as well as the credentials themselves.
 """
 
@@ -10,6 +11,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Callable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -26,8 +28,9 @@ HEX = re.compile(r"[0-9a-f]{16,}")
 #: Order of kinds among matches that start at one place; "learned" ones come from the automata.
 KINDS = ["assign", "access", "hex", "learned"]
 NAMES = [b"password", b"passwd", b"secret", b"token", b"apikey", b"api_key"]
-CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
-#: An automaton is learned from at most so many distinct examples, chosen by their hash.
+#: As short as the shortest labelled credential.
+CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{12,}")
+#: An automaton is learned from at most so many distinct examples.
 EXAMPLES = 1500
 #: Mean log-likelihood a character by which a credential must beat ordinary text.
 MARGIN = 0.5
@@ -47,11 +50,11 @@ def pattern_matches(text: str) -> list[tuple[str, int, int, str]]:
 
 
 def _has_long_run(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """Whether each row has a run of 16 or more token characters."""
+    """Whether each row has a run of 12 or more token characters."""
     edges = np.diff(np.concatenate([[False], _LONG[data], [False]]).astype(np.int8))
     starts, ends = np.flatnonzero(edges == 1), np.flatnonzero(edges == -1)
-    rows = np.searchsorted(bounds, starts[ends - starts >= 16], "right") - 1
-    last = np.searchsorted(bounds, ends[ends - starts >= 16] - 1, "right") - 1
+    rows = np.searchsorted(bounds, starts[ends - starts >= 12], "right") - 1
+    last = np.searchsorted(bounds, ends[ends - starts >= 12] - 1, "right") - 1
     found = np.zeros(len(bounds), bool)
     found[rows] = found[last] = True
     return found[:-1]
@@ -74,10 +77,17 @@ def _matched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([rows.column("doc_id"), pa.array(base, _SPANS), pa.array(rest, _SPANS)], ["doc_id", "base", "rest"])
 
 
-def _examples(rows: DataFrame, column: str) -> list[tuple[str, str]]:
-    """A bounded choice of distinct values of each kind."""
-    values = rows.select(F.explode(column).alias("x")).select("x.kind", F.substring("x.value", 1, 128).alias("value")).distinct()
-    kinds = [values.where(F.col("kind") == kind).orderBy(F.xxhash64("value"), "value").limit(EXAMPLES) for kind in KINDS]
+def _ordinary(rows: DataFrame) -> list[str]:
+    """The tokens outside pattern matches that most documents hold, two at least."""
+    held = rows.select(F.explode(F.array_distinct(F.transform("rest", lambda x: F.substring(x["value"], 1, 128)))).alias("value"))
+    common = held.groupBy("value").agg(F.count("*").alias("documents")).where("documents > 1")
+    return [x["value"] for x in common.orderBy(F.desc("documents"), F.xxhash64("value"), "value").limit(EXAMPLES).collect()]
+
+
+def _credentials(rows: DataFrame) -> list[tuple[str, str]]:
+    """A choice of distinct pattern matches of each kind, by their hash."""
+    values = rows.select(F.explode("base").alias("x")).select("x.kind", F.substring("x.value", 1, 128).alias("value")).distinct()
+    kinds = [values.where(F.col("kind") == kind).orderBy(F.xxhash64("value"), "value").limit(EXAMPLES) for kind in KINDS[:-1]]
     return [tuple(x) for part in kinds for x in part.collect()]
 
 
@@ -97,8 +107,9 @@ def _judged(credentials: list[tuple[str, str]], ordinary: list[str]) -> Callable
         return any((score := model.score(value)) >= least and score >= plain + MARGIN for model, least in models)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = lru_cache(100_000)(secret)
         for batch in batches:
-            rest = [[x for x in spans if secret(x["value"])] for spans in batch.column("rest").to_pylist()]
+            rest = [[x for x in spans if known(x["value"])] for spans in batch.column("rest").to_pylist()]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("base"), pa.array(rest, _SPANS)], ["doc_id", "base", "rest"])
 
     return run
@@ -114,8 +125,7 @@ def secret_spans(docs: DataFrame) -> DataFrame:
     Returns for every row ``doc_id``, ``base`` (pattern matches) and ``rest`` (learned formats).
     """
     found = saved(docs.select("doc_id", "text").mapInArrow(_matched, f"doc_id long, base {_SPAN}, rest {_SPAN}"), "secret-matches")
-    ordinary = [value for _, value in _examples(found, "rest")]
-    return found.mapInArrow(_judged(_examples(found, "base"), ordinary), f"doc_id long, base {_SPAN}, rest {_SPAN}")
+    return found.mapInArrow(_judged(_credentials(found), _ordinary(found)), f"doc_id long, base {_SPAN}, rest {_SPAN}")
 
 
 def secret_report(docs: DataFrame) -> DataFrame:

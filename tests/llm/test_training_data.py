@@ -168,6 +168,16 @@ def test_secrets(spark):
     assert found == {1: (1, 0, 1, "assign:2:31,hex:11:31"), 2: (0, 0, 0, ""), 3: (0, 0, 0, ""), 4: (0, 1, 0, "access:0:20"), 5: (0, 0, 0, "")}
 
 
+def test_many_unlabelled_secrets_are_found(spark):
+    rng = random.Random(4)
+    # invented keys of 14 characters: a few behind a label, many without one
+    key = lambda: "".join(rng.choice("ABCDEFGHJKLMNPQRSTUVWXYZ") + rng.choice("0123456789") for _ in range(7))
+    rows = [(k, f"token={key()} considerably misunderstanding") for k in range(60)] + [(k, f"see {key()} notwithstanding considerably") for k in range(60, 1060)]
+    found = {x.doc_id: x.spans for x in secret_report(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert sum(found[k] == "learned:4:18" for k in range(60, 1060)) >= 950
+    assert all(found[k] == "assign:0:20" for k in range(60))
+
+
 def test_automaton_prefers_its_own_format():
     rng = random.Random(3)
     # invented keys: two letters, then digits
