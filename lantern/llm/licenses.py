@@ -1,9 +1,9 @@
 """License statements in texts, by ordered signature rules.
 
 A rule is a regular expression over the words of a text. Rules are tried only on texts
-that hold their keyword. When detections overlap, the one of the rule with the higher
-priority stands, and whatever lies inside it is dropped, so "gnu general public license
-version 3" is not also reported as a version-less license.
+that hold their keyword. What lies wholly inside a detection of a rule with higher priority
+is dropped, so "gnu general public license version 3" is not also reported as a version-less
+license. Detections that only share a word both stand, as in "BSD License, Apache 2.0".
 """
 
 from __future__ import annotations
@@ -21,16 +21,16 @@ PHRASES = {"under the mit license": "mit", "apache license version 2": "apache-2
 
 #: Label, and the license's names as normalised words, more specific licenses first.
 NAMES = {
-    "agpl-3": r"(?:gnu )?affero general public license(?: v(?:ersion)? ?3(?: 0)?)?|agpl ?v?3(?: 0)?",
-    "lgpl-2.1": r"(?:gnu )?lesser general public license v(?:ersion)? ?2 1|lgpl ?v?2 1",
-    "lgpl-3": r"(?:gnu )?lesser general public license v(?:ersion)? ?3(?: 0)?|lgpl ?v?3(?: 0)?",
-    "lgpl": r"(?:gnu )?(?:lesser|library) general public license|lgpl",
-    "gpl-2": r"(?:gnu )?general public license v(?:ersion)? ?2(?: 0)?|gpl ?v?2(?: 0)?",
-    "gpl-3": r"(?:gnu )?general public license v(?:ersion)? ?3(?: 0)?|gpl ?v?3(?: 0)?",
+    "agpl-3": r"(?:gnu )?affero general public license(?: (?:v(?:ersion)? ?3(?: 0)?|3 0))?|agpl ?v?3(?: 0)?",
+    "lgpl-2.1": r"(?:gnu )?lesser general public license (?:v(?:ersion)? ?)?2 1|lgpl ?v?2 1",
+    "lgpl-3": r"(?:gnu )?lesser general public license (?:v(?:ersion)? ?3(?: 0)?|3 0)|lgpl ?v?3(?: 0)?",
+    "lgpl": r"(?:gnu )?(?:lesser|library) general public license(?: v(?:ersion)? ?[0-9](?: [0-9])?| [0-9] [0-9])?|lgpl",
+    "gpl-2": r"(?:gnu )?general public license (?:v(?:ersion)? ?2(?: 0)?|2 0)|(?:gnu )?gpl ?v?2(?: 0)?",
+    "gpl-3": r"(?:gnu )?general public license (?:v(?:ersion)? ?3(?: 0)?|3 0)|(?:gnu )?gpl ?v?3(?: 0)?",
     "gpl": r"gnu general public license|gnu gpl",
     "gfdl": r"gnu free documentation license|gfdl",
-    "apache-1.1": r"apache (?:software )?license v(?:ersion)? ?1 1|apache 1 1",
-    "apache-2": r"apache (?:software )?license v(?:ersion)? ?2(?: 0)?|apache 2(?: 0)?",
+    "apache-1.1": r"apache (?:software )?license (?:v(?:ersion)? ?)?1 1|apache 1 1",
+    "apache-2": r"apache (?:software )?license (?:v(?:ersion)? ?)?2(?: 0)?|apache 2(?: 0)?",
     "cc-by-nc-nd": r"(?:cc|creative commons) (?:by|attribution) (?:nc|noncommercial|non commercial) (?:nd|noderivatives|no derivatives)(?: [1-4] [05])?",
     "cc-by-nc-sa": r"(?:cc|creative commons) (?:by|attribution) (?:nc|noncommercial|non commercial) (?:sa|sharealike|share alike)(?: [1-4] [05])?",
     "cc-by-nc": r"(?:cc|creative commons) (?:by|attribution) (?:nc|noncommercial|non commercial)(?: [1-4] [05])?",
@@ -45,10 +45,10 @@ NAMES = {
     "0bsd": r"0bsd|zero clause bsd",
     "bsd": r"bsd (?:style )?license",
     "isc": r"isc license",
-    "mpl-1.1": r"mozilla public license v(?:ersion)? ?1 1|mpl ?v?1 1",
-    "mpl-2": r"mozilla public license v(?:ersion)? ?2(?: 0)?|mpl ?v?2(?: 0)?",
-    "epl-1": r"eclipse public license v(?:ersion)? ?1(?: 0)?|epl ?v?1(?: 0)?",
-    "epl-2": r"eclipse public license v(?:ersion)? ?2(?: 0)?|epl ?v?2(?: 0)?",
+    "mpl-1.1": r"mozilla public license (?:v(?:ersion)? ?)?1 1|mpl ?v?1 1",
+    "mpl-2": r"mozilla public license (?:v(?:ersion)? ?2(?: 0)?|2 0)|mpl ?v?2(?: 0)?",
+    "epl-1": r"eclipse public license (?:v(?:ersion)? ?1(?: 0)?|1 0)|epl ?v?1(?: 0)?",
+    "epl-2": r"eclipse public license (?:v(?:ersion)? ?2(?: 0)?|2 0)|epl ?v?2(?: 0)?",
     "cddl": r"common development and distribution license|cddl",
     "eupl": r"european union public licen[cs]e|eupl",
     "artistic-2": r"artistic license 2(?: 0)?",
@@ -102,7 +102,7 @@ def detections(text: bytes) -> list[tuple[str, float, int, int]]:
     for label, sure, rule in RULES:
         for match in rule.finditer(text):
             start, end = match.span()
-            if not any(a < end and start < b for _, _, a, b in kept):
+            if not any(a <= start and end <= b for _, _, a, b in kept):
                 kept.append((label, sure, start, end))
     return kept
 

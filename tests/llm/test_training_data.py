@@ -161,6 +161,12 @@ def test_licenses(spark):
     assert found == {1: (8, 2, 1, 5, "cc-by-nc,mit", "cc-by-nc,mit"), 2: (0, 0, None, None, "", ""), 3: (6, 0, None, None, "", "gpl-3"), 4: (3, 0, None, None, "", "")}
 
 
+def test_lists_of_licenses(spark):
+    rows = [(1, "BSD License, Apache 2.0"), (2, "MIT License, Apache 2.0"), (3, "Apache License 2.0"), (4, "GNU GPL v2"), (5, "GNU Library General Public License version 2"), (6, "Mozilla Public License 2.0")]
+    found = {x.doc_id: x.labels for x in license_statements(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found == {1: "apache-2,bsd", 2: "apache-2,mit", 3: "apache-2", 4: "gpl-2", 5: "lgpl", 6: "mpl-2"}
+
+
 def test_secrets(spark):
     # invented credentials
     rows = [(1, 'é token = "0123456789abcdef0123"'), (2, "password: short"), (3, None), (4, "AKIA" + "A1" * 8), (5, "token:secret:longenoughvalue")]
