@@ -160,7 +160,7 @@ def _found(index: ItemIndex) -> Callable:
 def _blocks(benchmark: DataFrame) -> Iterator[ItemIndex]:
     """The distinct items, read one by one and handed out in blocks of bounded size."""
     ids, texts, held = [], [], 0
-    rows = benchmark.where("item_id is not null").select("item_id", F.coalesce("text", F.lit("")).alias("text")).distinct()
+    rows = benchmark.select("item_id", F.coalesce("text", F.lit("")).alias("text")).distinct()
     for item_id, text in rows.toLocalIterator():
         folded = _folded(np.frombuffer(text.encode().strip(), np.uint8))[0]
         folded = folded[:-1] if len(folded) and folded[-1] == 32 else folded
@@ -182,7 +182,8 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     Case, punctuation and white space do not count; of the other characters up to
     EDIT_SHARE may differ. ``docs`` needs ``doc_id`` and ``text``, ``benchmark`` ``item_id`` and ``text``;
     other columns are ignored. Null and empty texts match nothing, and neither do items
-    with fewer than Q characters, which say too little. Repeated rows give repeated matches.
+    with fewer than Q characters, which say too little. Items without an id are searched too,
+    and their matches have none. Repeated rows give repeated matches.
 
     Returns a row for each document and item: ``doc_id``, ``item_id``, ``start`` and ``end`` in code
     points of the text, and ``edits``.

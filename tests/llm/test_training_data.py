@@ -153,6 +153,8 @@ def test_benchmark_items_are_found_with_edits(spark):
     rows = [(1, f"so: {item.upper()}!"), (2, f"é {item.replace('wizards', 'wizard')} end"), (3, item[:40]), (4, None), (5, "")]
     found = benchmark_matches(spark.createDataFrame(rows, "doc_id long, text string"), spark.createDataFrame([(7, item), (8, None), (9, "short")], "item_id long, text string"))
     assert sorted((x.doc_id, x.item_id, x.edits) for x in found.collect()) == [(1, 7, 0), (2, 7, 1)]
+    found = benchmark_matches(spark.createDataFrame(rows, "doc_id long, text string"), spark.createDataFrame([(None, item)], "item_id long, text string"))
+    assert sorted((x.doc_id, x.item_id, x.edits) for x in found.collect()) == [(1, None, 0), (2, None, 1)]
 
 
 def test_licenses(spark):
@@ -211,20 +213,6 @@ def test_ids_made_from_titles_are_no_page_parts():
         assert main_text(f"<{tag}>{inner}<div class='related-posts'><p>{line}</p></div></{tag}>").split("\n\n") == wanted
 
 
-def test_main_text_of_nested_divs():
-    line = "An ordinary sentence of the text, long enough to count. " * 3
-    page = f"<body><div><a>Home</a> <a>News</a></div><div id='content'><p>First. {line}</p><div>{f'<p>{line}</p>' * 12}</div><div><p>{line}</p><p>Last.</p></div></div><div>(c) <a>us</a></div>"
-    assert main_text(page).split("\n\n") == [f"First. {line}".strip(), *[line.strip()] * 13, "Last."]
-
-
-def test_ids_made_from_titles_are_no_page_parts():
-    line = "An ordinary sentence of the text, long enough to count. " * 3
-    inner = f"<h2 id='social-impact'>Impact</h2><p>{line}</p><section id='related-work'><p>{line}</p></section><h2 id='comments'>Comments</h2>"
-    wanted = ["Impact", line.strip(), line.strip(), "Comments"]
-    for tag in ("article", "div"):
-        assert main_text(f"<{tag}>{inner}<div class='related-posts'><p>{line}</p></div></{tag}>").split("\n\n") == wanted
-
-
 def test_odd_pages(spark):
     rows = spark.createDataFrame([(1, "u", None), (2, None, ""), (3, "u", "<p")], "page_id long, url string, html string")
     assert [x.n_chars for x in page_texts(rows).orderBy("page_id").collect()][:2] == [0, 0]
