@@ -230,6 +230,10 @@ def test_quality_is_learned_from_trusted_texts_alone(spark):
     model = fit_quality(docs.where(~in_held_out_fold()), labels.where("quality = 1").where(~in_held_out_fold()))
     scored = quality_scores(docs, model).join(labels, "doc_id").where(in_held_out_fold())
     assert scored.where("(score >= 0.5) = (quality = 1)").count() >= 0.95 * scored.count()
+    # labels of bad texts play no part
+    other = fit_quality(docs.where(~in_held_out_fold()), labels.where(~in_held_out_fold()))
+    first, second = ([x.score for x in quality_scores(docs.where("doc_id < 100"), x).orderBy("doc_id").collect()] for x in (model, other))
+    assert np.allclose(first, second, atol=1e-3)
 
 
 def test_empty_tables(spark, docs, tokenizer):
