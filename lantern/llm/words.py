@@ -77,15 +77,15 @@ def text_buffers(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return flat[bounds[0] : bounds[-1]], bounds - bounds[0]
 
 
-def chunks(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
-    """Runs of rows whose texts hold about CHUNK_BYTES, with their bytes and bounds."""
+def chunks(batches: Iterator[pa.RecordBatch], column: str = "text", size: int = CHUNK_BYTES) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
+    """Runs of rows whose texts hold about ``size`` bytes, with their bytes and bounds."""
     for batch in batches:
         if not batch.num_rows:
             continue
         data, bounds = text_buffers(batch.column(column))
         at = 0
         while at < batch.num_rows:
-            end = max(at + 1, int(np.searchsorted(bounds, bounds[at] + CHUNK_BYTES, "right")) - 1)
+            end = max(at + 1, int(np.searchsorted(bounds, bounds[at] + size, "right")) - 1)
             yield batch.slice(at, end - at), data[bounds[at] : bounds[end]], bounds[at : end + 1] - bounds[at]
             at = end
 
