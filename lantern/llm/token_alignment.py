@@ -105,12 +105,15 @@ def lockstep(ends_a: np.ndarray, first_a: np.ndarray, ends_b: np.ndarray, first_
         going = state[0] < stop
         if not going.all():
             state, stop = state[:, going], stop[going]
-    # both places grow from link to link and from document to document, and so does their sum
     return tuple(_in_order(np.concatenate(x, axis=1)) for x in (links, cuts))
 
 
 def _in_order(places: np.ndarray) -> np.ndarray:
-    return places[:, np.argsort(places.sum(0), kind="stable")]
+    """Sort places: both grow from one to the next, over all documents, and so does their sum."""
+    at = places.sum(0)
+    slots = np.full(at.max(initial=-1) + 1, -1)
+    slots[at] = np.arange(len(at))
+    return places[:, slots[slots >= 0]]
 
 
 def _notation(ids_a: np.ndarray, ids_b: np.ndarray, cuts: np.ndarray, names: list[str], size_a: int, size_b: int) -> Callable[[int, int], str]:
