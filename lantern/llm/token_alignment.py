@@ -12,7 +12,7 @@ from __future__ import annotations
 import json
 import os
 from collections.abc import Callable, Iterator
-from itertools import chain, pairwise
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -25,15 +25,18 @@ from lantern.llm.tokenizer import TokenizerFile
 from lantern.llm.words import chunks
 
 #: Documents with about so many bytes are merged together and share a list of linked ids.
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 2 << 20
+#: Long documents enter the merge in parts of about so many tokens, so that no step works for one alone.
+PART = 512
 #: How byte-level vocabularies cut a text before merging, by kinds of characters.
 BYTE_LEVEL_PARTS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _DOCUMENT = ["doc_id", "n_a", "n_b", "n_groups", "groups", "links"]
 _ROWS = "block long, doc_id long, n_a long, n_b long, n_groups long, groups string, links array<int>, pairs array<long>, held array<long>"
+_NONE = np.zeros(0, np.int32)
 _VOCABULARIES: dict[str, Vocabulary] = {}
 
 
-def _byte_level(content: bytes) -> tuple[list[bytes], Callable[[list[str]], list]]:
+def _byte_level(content: bytes) -> tuple[list[bytes], Callable[[str], list[int]]]:
     """Token bytes and encoder of a byte-level BPE in a tokenizers file.
 
     Its ids must follow the order of its merges; tiktoken then gives the same ids at a
@@ -56,17 +59,17 @@ def _byte_level(content: bytes) -> tuple[list[bytes], Callable[[list[str]], list
     for token, ident in ranks.items():
         table[ident] = token
     encoding = tiktoken.Encoding("byte-level", pat_str=BYTE_LEVEL_PARTS, mergeable_ranks=ranks, special_tokens={})
-    return table, lambda texts: [encoding.encode_ordinary(f" {x}") for x in texts]
+    return table, lambda text: encoding.encode_ordinary(f" {text}")
 
 
-def _pieces(content: bytes) -> tuple[list[bytes], Callable[[list[str]], list]]:
+def _pieces(content: bytes) -> tuple[list[bytes], Callable[[str], list[int]]]:
     """Token bytes and encoder of a sentencepiece model, which puts a space before each text."""
     import sentencepiece
 
     model = sentencepiece.SentencePieceProcessor(model_proto=content)
     names = [model.id_to_piece(k) for k in range(model.get_piece_size())]
     table = [bytes([int(x[3:5], 16)]) if model.is_byte(k) else x.replace("▁", " ").encode() for k, x in enumerate(names)]
-    return table, lambda texts: model.encode(texts, num_threads=1)
+    return table, model.encode
 
 
 class Vocabulary:
@@ -83,8 +86,10 @@ class Vocabulary:
             _VOCABULARIES[file.version] = Vocabulary(file)
         return _VOCABULARIES[file.version]
 
-    def joined(self, ids: list[int]) -> bytes:
-        return b"".join(map(self.table.__getitem__, ids))
+    def tokens(self, text: bytes) -> np.ndarray | None:
+        """The ids of a text, or None if they do not spell it."""
+        ids = self.encode(text.decode())
+        return np.array(ids, np.int32) if b"".join(map(self.table.__getitem__, ids)) == b" " + text else None
 
 
 def lockstep(ends_a: np.ndarray, first_a: np.ndarray, ends_b: np.ndarray, first_b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -95,7 +100,12 @@ def lockstep(ends_a: np.ndarray, first_a: np.ndarray, ends_b: np.ndarray, first_
     tokens, and both sequences spell the same bytes. Returns the links and the cuts in order,
     each as two rows of places in A and B; a cut names the last token before it.
     """
-    state, stop = np.array([first_a[:-1], first_b[:-1]]), first_a[1:]
+    # a part may start wherever a token of A ends together with one of B
+    at = np.arange(PART, len(ends_a), PART)
+    partner = np.searchsorted(ends_b, ends_a[at - 1])
+    shared = ends_b[partner] == ends_a[at - 1]
+    starts = np.union1d(first_a, at[shared])
+    state, stop = np.array([starts[:-1], np.union1d(first_b, partner[shared] + 1)[:-1]]), starts[1:]
     links, cuts = [state[:, :0]], [state[:, :0]]
     while state.shape[1]:
         a, b = ends_a[state[0]], ends_b[state[1]]
@@ -129,10 +139,10 @@ def _notation(ids_a: np.ndarray, ids_b: np.ndarray, cuts: np.ndarray, names: lis
     return lambda start, end: "".join(map(names.__getitem__, stream[start:end].tolist()))[:-1]
 
 
-def _flat(ids: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
-    """Token ids one after the other, and where each document's begin."""
-    first = np.cumsum([0, *map(len, ids)])
-    return np.fromiter(chain.from_iterable(ids), np.int64, first[-1]), first
+def _both(text: bytes, a: Vocabulary, b: Vocabulary) -> tuple[np.ndarray, np.ndarray]:
+    """A text's tokens of A and of B, or none of either."""
+    found = (a.tokens(text), b.tokens(text)) if text else (None, None)
+    return (_NONE, _NONE) if any(x is None for x in found) else found
 
 
 def _aligned(file_a: TokenizerFile, file_b: TokenizerFile) -> Callable:
@@ -144,23 +154,21 @@ def _aligned(file_a: TokenizerFile, file_b: TokenizerFile) -> Callable:
         task = TaskContext.get().partitionId() << 33
         for number, (rows, data, bounds) in enumerate(chunks(batches, size=BLOCK_BYTES)):
             raw = data.tobytes()
-            texts = [raw[x:y].decode() for x, y in pairwise(bounds.tolist())]
-            ids = zip(texts, a.encode(texts), b.encode(texts), strict=True)
-            ids = [(x, y) if text and a.joined(x) == b.joined(y) == f" {text}".encode() else ([], []) for text, x, y in ids]
-            (ids_a, first_a), (ids_b, first_b) = (_flat([x[k] for x in ids]) for k in range(2))
+            tokens = [_both(raw[x:y], a, b) for x, y in pairwise(bounds.tolist())]
+            (ids_a, first_a), (ids_b, first_b) = ((np.concatenate(x, dtype=np.int64), np.cumsum([0, *map(len, x)])) for x in zip(*tokens, strict=True))
 
             full = np.append(np.diff(first_a) > 0, True)
             (at_a, at_b), cuts = lockstep(np.cumsum(a.sizes[ids_a]), first_a[full], np.cumsum(b.sizes[ids_b]), first_b[full])
             link_bounds, cut_bounds = np.searchsorted(at_a, first_a), np.searchsorted(cuts[0], first_a)
             pairs, which = np.unique(ids_a[at_a] << 32 | ids_b[at_b], return_inverse=True)
-            row = np.repeat(np.arange(len(texts)), np.diff(link_bounds))
+            row = np.repeat(np.arange(len(tokens)), np.diff(link_bounds))
             held = np.bincount(np.unique(row * len(pairs) + which) % max(1, len(pairs)), minlength=len(pairs))
 
             written = _notation(ids_a, ids_b, cuts, names, len(a.table), len(b.table))
             links = pa.ListArray.from_arrays(pa.array(link_bounds, pa.int32()), pa.array(which, pa.int32()))
             columns = [rows.column("doc_id"), *(pa.array(np.diff(x), pa.int64()) for x in (first_a, first_b, cut_bounds)), pa.array([written(x, y) for x, y in pairwise((first_a + first_b).tolist())]), links]
             schema = pa.schema([("block", pa.int64()), *zip(_DOCUMENT, [x.type for x in columns], strict=True), ("pairs", pa.list_(pa.int64())), ("held", pa.list_(pa.int64()))])
-            block, count = task + number, len(texts)
+            block, count = task + number, len(tokens)
             yield pa.RecordBatch.from_arrays([pa.array([block] * count, pa.int64()), *columns, *(pa.nulls(count, x.type) for x in list(schema)[-2:])], schema=schema)
             yield pa.RecordBatch.from_arrays([pa.array([block], pa.int64()), *(pa.nulls(1, x.type) for x in columns), pa.array([pairs], pa.list_(pa.int64())), pa.array([held], pa.list_(pa.int64()))], schema=schema)
 
