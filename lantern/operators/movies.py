@@ -119,17 +119,37 @@ def highly_rated(stats: DataFrame, min_mean: float = MIN_MEAN_RATING, min_count:
     return ranked.select("rank", "movie_id", "title", "rating", "review_count")
 
 
+def catalog_ids(lines: DataFrame) -> DataFrame:
+    """movie_id of every non-header catalog line: the text before its first comma, read as an integer."""
+    body = with_file_header(lines).where(_is_body(lines))
+    return body.select(
+        cat.strict_bigint(F.substring_index("line", ",", 1), "movie id", check=_is_body(lines)).alias("movie_id")
+    )
+
+
 def unmatched_ratings(lines: DataFrame, ratings: DataFrame) -> DataFrame:
-    """Rated movie ids with no catalog line, with their number of ratings.
+    """Rated movie ids with no catalog line, with their number of ratings."""
+    counts = usable_ratings(ratings).groupBy("movie_id").agg(F.count(F.lit(1)).alias("review_count"))
+    return counts.join(catalog_ids(lines), "movie_id", "left_anti")
+
+
+def genre_ratings(lines: DataFrame, ratings: DataFrame) -> DataFrame:
+    """Per genre its rated movies, their ratings and the mean of those: genre, movies, review_count, avg_rating.
 
-    The catalog id is the text before a line's first comma, read as an integer.
+    The last field of a catalog line lists the genres, separated by '|'. A movie counts once for
+    each of its genres, however often it is listed. Ratings are summed by movie before they
+    meet the genres.
     """
     body = with_file_header(lines).where(_is_body(lines))
-    ids = body.select(
-        cat.strict_bigint(F.substring_index("line", ",", 1), "movie id", check=_is_body(lines)).alias("movie_id")
+    fields = cat.csv_fields(F.regexp_replace("line", "\r$", ""))
+    listed = F.when(F.size(fields) > 1, F.split(F.element_at(fields, -1), "[|]", -1))
+    movie = cat.strict_bigint(fields.getItem(0), "movie id", check=_is_body(lines))
+    genres = body.select(movie.alias("movie_id"), F.explode(listed).alias("genre")).where("genre <> ''").distinct()
+    return genres.join(rating_stats(ratings), "movie_id").groupBy("genre").agg(
+        F.count(F.lit(1)).alias("movies"),
+        F.sum("review_count").alias("review_count"),
+        (F.sum("rating_sum") / F.sum("review_count")).alias("avg_rating"),
     )
-    counts = usable_ratings(ratings).groupBy("movie_id").agg(F.count(F.lit(1)).alias("review_count"))
-    return counts.join(ids, "movie_id", "left_anti")
 
 
 def rating_histogram(ratings: DataFrame) -> DataFrame:

@@ -190,3 +190,21 @@ def approx_distinct_tags(windowed: DataFrame, index_bits: int = 14) -> DataFrame
     """Estimate the distinct (case-sensitive) tags per window, with sketches that stay small for few tags."""
     tags = windowed.select("window_start", F.explode("hashtags").alias("tag"))
     return tags.groupBy("window_start").agg(F.hll_sketch_estimate(F.hll_sketch_agg("tag", index_bits)).cast("double").alias("distinct_tags"))
+
+
+def related_hashtags(posts: DataFrame) -> DataFrame:
+    """Tags that posts carry together: tag_a, tag_b (the greater), posts_together, similarity.
+
+    A tag counts once per post. ``similarity`` is the share of posts with both tags among those
+    with either. Pairs are counted before the shuffle, so a tag on a third of all posts
+    costs one row per task and partner.
+    """
+    tags = posts.select(F.array_sort(F.array_distinct(F.filter("hashtags", lambda t: t.isNotNull()))).alias("tags"))
+    counts = tags.select(F.explode("tags").alias("tag")).groupBy("tag").agg(F.count(F.lit(1)).alias("posts"))
+    first = tags.where(F.size("tags") > 1).select("tags", F.posexplode("tags").alias("pos", "tag_a"))
+    pairs = first.select("tag_a", F.explode(F.expr("slice(tags, pos + 2, size(tags))")).alias("tag_b"))
+    together = pairs.groupBy("tag_a", "tag_b").agg(F.count(F.lit(1)).alias("posts_together"))
+    for side in ("tag_a", "tag_b"):
+        together = together.join(counts.select(F.col("tag").alias(side), F.col("posts").alias(f"_{side}")), side)
+    either = F.col("_tag_a") + F.col("_tag_b") - F.col("posts_together")
+    return together.select("tag_a", "tag_b", "posts_together", (F.col("posts_together") / either).alias("similarity"))

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lantern.functions import text as tx
+from lantern.session import stored
 
 # Words "longer than six" characters are kept by the long-word variants.
 LONG_WORD_MIN_LENGTH = 7
@@ -117,6 +118,23 @@ def top_k_per_group(counts: DataFrame, group: str, k: int = DEFAULT_TOP_K) -> Da
     return ranked.where(F.col("rank") <= k).select(group, "rank", "word", "count")
 
 
+def distinctive_words(lines: DataFrame, k: int = DEFAULT_TOP_K) -> DataFrame:
+    """The k words that set each file apart from the others: file_name, rank, word, count, score.
+
+    The score is the word's count in the file times ln(files / files with the word), so a
+    word found in every file scores 0. It is rounded to six decimals; ties go to the
+    greater word. Only k rows per file and task are shuffled for the ranking.
+    """
+    counts = lines.select("file_name", F.explode(tx.letter_words("line")).alias("word")).groupBy("file_name", "word").agg(F.count(F.lit(1)).alias("count"))
+    counts = stored(counts, "file-words")
+    files = counts.agg(F.count_distinct("file_name")).scalar()
+    holding = counts.groupBy("word").agg(F.count(F.lit(1)).alias("_files"))
+    score = F.round(F.col("count") * F.log(files / F.col("_files")), 6)
+    w = Window.partitionBy("file_name").orderBy(*_word_order("score", "word"))
+    ranked = counts.join(holding, "word").withColumn("score", score).withColumn("rank", F.row_number().over(w).cast("int"))
+    return ranked.where(F.col("rank") <= k).select("file_name", "rank", "word", "count", "score")
+
+
 def frequency_buckets(counts: DataFrame) -> DataFrame:
     """One row per distinct count with all words that have it, sorted ascending.
 

@@ -6,12 +6,18 @@ the tables; the tests compare the two.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lantern.operators import movies as mo
+from lantern.operators import recommendations as rec
+from lantern.session import new_work_dir
 from lantern.sources.tables import read_table
 
+log = logging.getLogger(__name__)
+
 
 def _catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "movie_lines")
@@ -76,6 +82,29 @@ def unmatched_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return mo.unmatched_ratings(_catalog(spark, tables_dir), _ratings(spark, tables_dir))
 
 
+def genre_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rated movies, ratings and mean rating of every genre: genre, movies, review_count, avg_rating."""
+    return mo.genre_ratings(_catalog(spark, tables_dir), _ratings(spark, tables_dir))
+
+
+def movie_recommendations_job(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """The ``k`` unseen movies each user should like best: user_id, rank, movie_id, predicted.
+
+    Also checks the predictions on withheld ratings. The error and that of always predicting
+    the mean are logged and stored beside the recommendations, as table ``errors``.
+    """
+    ratings = _ratings(spark, tables_dir)
+    folder = new_work_dir(spark, "movie-recommendations")
+    rec.prediction_errors(ratings).write.parquet(f"{folder}/errors")
+    errors = spark.read.parquet(f"{folder}/errors").first()
+    log.info("Error on %s withheld ratings: %s; of the mean: %s. Stored in %s", *errors, folder)
+    tastes = rec.learn_tastes(ratings)
+    if tastes is None:
+        return spark.createDataFrame([], "user_id long, rank int, movie_id long, predicted double")
+    rec.recommend(tastes, ratings, mo.catalog_ids(_catalog(spark, tables_dir)), k).write.parquet(f"{folder}/recommendations")
+    return spark.read.parquet(f"{folder}/recommendations")
+
+
 def rating_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ratings per movie id and half-star value: movie_id, rating, ratings."""
     return mo.rating_histogram(_ratings(spark, tables_dir))
@@ -189,3 +218,9 @@ ORDER BY movies_rated DESC, user_id DESC LIMIT 10"""
 
 RATING_HISTOGRAM_SQL = """SELECT movie_id, rating, count(*)::BIGINT AS ratings
 FROM ratings WHERE rating IS NOT NULL GROUP BY movie_id, rating"""
+
+GENRE_RATINGS_SQL = f"""WITH {CATALOG_CTE}, {STATS_CTE},
+listed AS (SELECT string_split(regexp_replace(line, '\\r$', ''), ',') AS f FROM body),
+genres AS (SELECT DISTINCT CAST(f[1] AS BIGINT) AS movie_id, unnest(string_split(f[-1], '|')) AS genre FROM listed WHERE len(f) > 1)
+SELECT genre, count(*)::BIGINT AS movies, sum(review_count)::BIGINT AS review_count, sum(avg_rating * review_count) / sum(review_count) AS avg_rating
+FROM genres JOIN stats USING (movie_id) WHERE genre <> '' GROUP BY genre"""

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from lantern.operators import sentiment as so
 from lantern.operators import topics as to
+from lantern.operators.influence import user_influence
 from lantern.session import ensure_checkpoint_dir, new_work_dir
 from lantern.sources import posts as ps
 from lantern.sources.tables import read_table
@@ -176,6 +177,16 @@ def post_text_relay_job(spark: SparkSession, tables_dir: str, out_dir: str | Non
     return spark.read.schema("msg_id bigint, text string").json(out)
 
 
+def related_hashtags(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tags of eligible posts that appear together: tag_a, tag_b, posts_together, similarity."""
+    return to.related_hashtags(to.eligible_posts(_posts(spark, tables_dir)))
+
+
+def influential_users(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Who is mentioned by users who are themselves influential: user_name, mentioned_by, influence."""
+    return user_influence(_posts(spark, tables_dir))
+
+
 # ---------------------------------------------------------------------------
 # The same results in DuckDB SQL, over views named after the tables.
 # ---------------------------------------------------------------------------
@@ -299,3 +310,12 @@ FROM posts WHERE language = 'en' AND len(hashtags) > 0 AND ts IS NOT NULL"""
 TAG_FIRST_SEEN_SQL = f"""WITH {WINDOWED_CTE}
 SELECT tag, min(window_start) AS first_window, arg_min(count, window_start) AS first_count
 FROM tag_counts GROUP BY tag"""
+
+RELATED_HASHTAGS_SQL = f"""WITH {POSTS_CTE},
+tagged AS (SELECT row_number() OVER () AS post, hashtags FROM posts WHERE language = 'en' AND len(hashtags) > 0),
+tags AS (SELECT DISTINCT post, unnest(hashtags) AS tag FROM tagged),
+counts AS (SELECT tag, count(*) AS posts FROM tags WHERE tag IS NOT NULL GROUP BY tag),
+pairs AS (SELECT a.tag AS tag_a, b.tag AS tag_b, count(*)::BIGINT AS posts_together
+          FROM tags a JOIN tags b ON a.post = b.post AND a.tag < b.tag GROUP BY ALL)
+SELECT tag_a, tag_b, posts_together, posts_together / (a.posts + b.posts - posts_together) AS similarity
+FROM pairs JOIN counts a ON a.tag = tag_a JOIN counts b ON b.tag = tag_b"""

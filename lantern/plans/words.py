@@ -109,6 +109,11 @@ def top_words_per_file(spark: SparkSession, tables_dir: str, k: int = wo.DEFAULT
     return wo.top_k_per_group(counts, "file_name", k)
 
 
+def distinctive_words_per_file(spark: SparkSession, tables_dir: str, k: int = wo.DEFAULT_TOP_K) -> DataFrame:
+    """The k words that tell what each corpus file is about: file_name, rank, word, count, score."""
+    return wo.distinctive_words(_lines(spark, tables_dir), k)
+
+
 def approx_distinct_words(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated number of distinct ASCII-letter words: distinct_words."""
     return wo.approx_distinct_words(_lines(spark, tables_dir))
@@ -351,3 +356,10 @@ c AS (SELECT file_name, word, count(*)::BIGINT AS count FROM w GROUP BY ALL),
 r AS (SELECT file_name, CAST(row_number() OVER (PARTITION BY file_name ORDER BY count DESC, word DESC) AS INTEGER) AS rank,
              word, count FROM c)
 SELECT file_name, rank, word, count FROM r WHERE rank <= 10"""
+
+DISTINCTIVE_WORDS_PER_FILE_SQL = """
+WITH w AS (SELECT file_name, unnest(regexp_extract_all(line, '[A-Za-z]+')) AS word FROM corpus_lines),
+c AS (SELECT file_name, word, count(*)::BIGINT AS count FROM w GROUP BY ALL),
+s AS (SELECT *, round(count * ln((SELECT count(DISTINCT file_name) FROM c) / count(*) OVER (PARTITION BY word)), 6) AS score FROM c),
+r AS (SELECT *, CAST(row_number() OVER (PARTITION BY file_name ORDER BY score DESC, word DESC) AS INTEGER) AS rank FROM s)
+SELECT file_name, rank, word, count, score FROM r WHERE rank <= 10"""

@@ -62,6 +62,9 @@ CASES = {
     "active_raters": (movies.active_raters, movies.ACTIVE_RATERS_SQL),
     "rating_histogram": (movies.rating_histogram, movies.RATING_HISTOGRAM_SQL),
     "tag_first_seen": (topics.tag_first_seen, topics.TAG_FIRST_SEEN_SQL),
+    "related_hashtags": (topics.related_hashtags, topics.RELATED_HASHTAGS_SQL),
+    "distinctive_words_per_file": (words.distinctive_words_per_file, words.DISTINCTIVE_WORDS_PER_FILE_SQL),
+    "genre_ratings": (movies.genre_ratings, movies.GENRE_RATINGS_SQL),
     "split_sentences": (sentiment.split_sentences, sentiment.SPLIT_SENTENCES_SQL),
     "score_sentences": (sentiment.score_sentences, sentiment.SCORE_SENTENCES_SQL),
     "weighted_sentiment": (sentiment.weighted_sentiment, sentiment.WEIGHTED_SENTIMENT_SQL),
