@@ -18,6 +18,7 @@ def start_batches(
     name: str,
     available_now: bool = False,
     interval: str = DEFAULT_INTERVAL,
+    output_mode: str = "append",
 ) -> StreamingQuery:
     """Run ``handle(batch, batch_id)`` for each micro-batch of ``stream``.
 
@@ -25,6 +26,7 @@ def start_batches(
     last committed batch and replays an uncommitted one with the same input. With
     ``available_now`` the stream processes what has arrived and stops.
     """
-    writer = stream.writeStream.queryName(name).option("checkpointLocation", checkpoint).foreachBatch(handle)
+    writer = stream.writeStream.queryName(name).option("checkpointLocation", checkpoint)
+    writer = writer.outputMode(output_mode).foreachBatch(handle)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
     return writer.start()

@@ -1,116 +1,56 @@
 """Running counts kept current as rows arrive: words, movie ratings and hashtags.
 
-Each stream aggregates its micro-batch (a partially aggregated ``groupBy``, so only
-one row per key and task is shuffled) and upserts the per-key sums into a versioned
-snapshot table (``lantern.streaming.snapshots``). The stored table is the stream's
-state: a restarted stream resumes from its checkpoint and the latest snapshot, and a
-replayed batch rewrites its own version, so nothing is counted twice. Late rows add
-to their own key (a hashtag's window comes from its event time, not its arrival).
+Each is the batch aggregate of the same name, run as a stream (``lantern.streaming.totals``).
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from lantern.operators import movies as mo
 from lantern.operators import topics as to
 from lantern.operators import words as wo
-from lantern.streaming.common import start_batches
-from lantern.streaming.snapshots import VersionPruner, read_snapshot, upsert_sums, write_snapshot
-
-WORD_COUNTS = T.StructType([T.StructField("word", T.StringType()), T.StructField("count", T.LongType())])
-MOVIE_SUMS = T.StructType(
-    [
-        T.StructField("movie_id", T.LongType()),
-        T.StructField("review_count", T.LongType()),
-        T.StructField("rating_sum", T.DoubleType()),
-    ]
-)
-TAG_COUNTS = T.StructType(
-    [
-        T.StructField("window_start", T.TimestampType()),
-        T.StructField("tag", T.StringType()),
-        T.StructField("count", T.LongType()),
-    ]
-)
-
-
-def _upsert(
-    batch: DataFrame, batch_id: int, table: str, schema: T.StructType, keys: list[str], values: list[str],
-    pruner: VersionPruner,
-) -> None:
-    spark = batch.sparkSession
-    old = read_snapshot(spark, table, schema, before=batch_id)
-    write_snapshot(upsert_sums(old, batch, keys, values).select(*schema.fieldNames()), table, batch_id)
-    pruner.written(spark, table, batch_id)
-
-
-# ---------------------------------------------------------------------------
-# Word counts
-# ---------------------------------------------------------------------------
+from lantern.streaming.totals import read_latest, start_totals
 
+WORD_COUNTS = "word string, count long"
+MOVIE_SUMS = "movie_id long, review_count long, rating_sum double"
+TAG_COUNTS = "window_start timestamp, tag string, count long"
 
-def start_word_counts(lines: DataFrame, table: str, checkpoint: str, available_now: bool = False) -> StreamingQuery:
-    """Keep ``table`` (word, count) current with the ASCII-letter words of streaming lines."""
-    pruner = VersionPruner()
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        _upsert(wo.letter_word_counts(batch), batch_id, table, WORD_COUNTS, ["word"], ["count"], pruner)
 
-    return start_batches(lines.select("line"), handle, checkpoint, "word_counts", available_now)
+def start_word_counts(lines: DataFrame, table: str, checkpoint: str, available_now: bool = False) -> StreamingQuery:
+    """Keep ``table`` current with the counts of the ASCII-letter words of streaming lines."""
+    return start_totals(wo.letter_word_counts(lines), table, checkpoint, "word_counts", available_now)
 
 
 def read_word_counts(spark: SparkSession, table: str) -> DataFrame:
     """The current word counts: word, count."""
-    return read_snapshot(spark, table, WORD_COUNTS)
-
-
-# ---------------------------------------------------------------------------
-# Movie rating statistics
-# ---------------------------------------------------------------------------
+    return read_latest(spark, table, WORD_COUNTS, ["word"])
 
 
 def start_movie_stats(ratings: DataFrame, table: str, checkpoint: str, available_now: bool = False) -> StreamingQuery:
-    """Keep ``table`` (movie_id, review_count, rating_sum) current with streaming ratings."""
-    pruner = VersionPruner()
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        sums = mo.rating_stats(batch).select("movie_id", "review_count", "rating_sum")
-        _upsert(sums, batch_id, table, MOVIE_SUMS, ["movie_id"], ["review_count", "rating_sum"], pruner)
-
-    return start_batches(ratings.select("movie_id", "rating"), handle, checkpoint, "movie_stats", available_now)
+    """Keep ``table`` current with the number and sum of each movie's streaming ratings."""
+    sums = mo.rating_stats(ratings).select("movie_id", "review_count", "rating_sum")
+    return start_totals(sums, table, checkpoint, "movie_stats", available_now)
 
 
 def read_movie_stats(spark: SparkSession, table: str) -> DataFrame:
     """The current statistics: movie_id, review_count, rating_sum, avg_rating."""
-    sums = read_snapshot(spark, table, MOVIE_SUMS)
+    sums = read_latest(spark, table, MOVIE_SUMS, ["movie_id"])
     return sums.withColumn("avg_rating", F.col("rating_sum") / F.col("review_count"))
 
 
-# ---------------------------------------------------------------------------
-# Hashtag counts per window
-# ---------------------------------------------------------------------------
-
-
-def batch_tag_counts(posts: DataFrame) -> DataFrame:
-    """(window_start, tag, count) of a batch of projected posts, eligible ones only."""
+def tag_counts(posts: DataFrame) -> DataFrame:
+    """(window_start, tag, count) of projected posts, eligible ones only."""
     return to.hashtag_counts(to.with_windows(to.timed_eligible_posts(posts)))
 
 
 def start_hashtag_counts(raw_posts: DataFrame, table: str, checkpoint: str, available_now: bool = False) -> StreamingQuery:
-    """Keep ``table`` (window_start, tag, count) current with streaming raw posts."""
-    pruner = VersionPruner()
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        counts = batch_tag_counts(to.project_posts(batch))
-        _upsert(counts, batch_id, table, TAG_COUNTS, ["window_start", "tag"], ["count"], pruner)
-
-    return start_batches(raw_posts, handle, checkpoint, "hashtag_counts", available_now)
+    """Keep ``table`` current with the hashtag counts per minute of streaming raw posts."""
+    return start_totals(tag_counts(to.project_posts(raw_posts)), table, checkpoint, "hashtag_counts", available_now)
 
 
 def read_hashtag_counts(spark: SparkSession, table: str) -> DataFrame:
     """The current counts: window_start, tag, count."""
-    return read_snapshot(spark, table, TAG_COUNTS)
+    return read_latest(spark, table, TAG_COUNTS, ["window_start", "tag"])

@@ -66,6 +66,11 @@ def start_ingest(raw_posts: DataFrame, staging: str, checkpoint: str, phrases: S
     return _append(staged_posts(raw_posts, phrases), staging, checkpoint, "ingest_posts", ["dt", "hour"], available_now)
 
 
+def staged_stream(spark: SparkSession, staging: str, max_files_per_trigger: int = 1000) -> DataFrame:
+    """The staged posts as a stream of its own."""
+    return spark.readStream.schema(STAGED_POSTS).option("maxFilesPerTrigger", str(max_files_per_trigger)).parquet(staging)
+
+
 def read_staged(spark: SparkSession, staging: str) -> DataFrame:
     """The staged posts, read with their fixed schema."""
     return spark.read.schema(STAGED_POSTS).parquet(staging)

@@ -1,24 +1,18 @@
-"""Emerging topics on a stream: per-tag state across micro-batches, winners, labelled posts.
-
-The state is the table of (window, tag) counts, kept as a versioned snapshot that
-each micro-batch upserts (``lantern.streaming.snapshots``). After the upsert the batch
-recomputes growth (each tag against its own last appearance, absent windows skipped)
-and the winner of every window, and stores them as the next version of the topics
-table. Late posts simply add to their own window's counts; every winner they can
-change (their window, and the next window where the same tag appears) is
-recomputed, so the final result equals the batch result however late a post arrives.
-
-The whole job also stages every eligible post (partitioned by UTC date and hour) and,
-for the windows a batch touches or whose winner changes, rewrites that window's
-selected posts with their sentiment under ``topic=<tag>/window_start=<start>``. Only
-those partitions are replaced, so a repeat winner never loses earlier windows; when a
-window's winner changes, readers keep only the partition of its current winner.
+"""Emerging topics on a stream: winners, a report of every window, and labelled posts.
+
+The stream's state are the counts of tags per one-minute window (``lantern.streaming.totals``).
+After each micro-batch, growth and winners are computed anew from the earliest window
+that it changed, each tag starting from its last count before that. Changed winners are appended to
+the topics table, and the report, in which a window without posts repeats the topic before
+it, is corrected from there on. So late posts change whatever they would have changed in
+time, and the result equals the batch result.
+
+Saved posts lie under ``topic=<tag>/window_start=<start>``. A repeat winner never loses earlier
+windows; when a window's winner changes, readers keep only the posts of the current one.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -27,161 +21,111 @@ from pyspark.sql.streaming import StreamingQuery
 from lantern.operators import sentiment as so
 from lantern.operators import topics as to
 from lantern.sources import posts as ps
-from lantern.streaming.common import start_batches
-from lantern.streaming.counts import TAG_COUNTS, batch_tag_counts
-from lantern.streaming.posts import STAGED_POSTS, staged_posts, utc_wall_time
-from lantern.streaming.snapshots import VersionPruner, committed_versions, read_snapshot, upsert_sums, version_path, write_snapshot
-
-TOPICS = T.StructType(
-    [
-        T.StructField("window_start", T.TimestampType()),
-        T.StructField("topic", T.StringType()),
-        T.StructField("count", T.LongType()),
-        T.StructField("delta", T.LongType()),
-    ]
-)
+from lantern.streaming.counts import TAG_COUNTS, read_hashtag_counts, tag_counts
+from lantern.streaming.posts import read_staged, utc_wall_time
+from lantern.streaming.totals import BATCH, append_changes, read_changes, read_latest, start_totals
+
+TOPICS = "window_start timestamp, topic string, count long, delta long"
+REPORT = "window_start timestamp, has_posts boolean, topic string"
 LABELLED_TOPIC_POSTS = T.StructType(ps.TOPIC_POSTS.fields + [T.StructField("sentiment", T.StringType())])
 
 
 class TopicStore:
-    """Folders of one emerging-topics stream: counts, topics, staging and posts."""
+    """Folders of one emerging-topics stream: counts, topics, the report and posts."""
 
     def __init__(self, root: str):
         root = root.rstrip("/")
         self.counts = f"{root}/tag_counts"
         self.topics = f"{root}/topics"
-        self.staging = f"{root}/staging"
+        self.report = f"{root}/report"
         self.posts = f"{root}/topic_posts"
 
 
-def _update_topics(
-    spark: SparkSession, store: TopicStore, batch_counts: DataFrame, batch_id: int, pruner: VersionPruner
-) -> tuple[DataFrame, DataFrame]:
-    """Upsert the batch's counts, recompute and store the winners; return (previous, new) topics.
+def _earliest(changes: DataFrame, batch_id: int):
+    """The first window that a batch changed, as a literal, or None. It travels in microseconds, free of time zones."""
+    micros = changes.where(F.col(BATCH) == batch_id).agg(F.unix_micros(F.min("window_start"))).first()[0]
+    return None if micros is None else F.timestamp_micros(F.lit(micros))
 
-    Only windows from the batch's earliest window on can change: growth there is
-    recomputed from the counts of those windows, each tag seeded with its last count
-    before them (an aggregate over the older windows, one row per tag), and the
-    older winners are carried over unchanged.
-    """
-    old_counts = read_snapshot(spark, store.counts, TAG_COUNTS, before=batch_id)
-    merged = upsert_sums(old_counts, batch_counts, ["window_start", "tag"], ["count"])
-    write_snapshot(merged.select(*TAG_COUNTS.fieldNames()), store.counts, batch_id)
-    pruner.written(spark, store.counts, batch_id)
-    previous = read_snapshot(spark, store.topics, TOPICS, before=batch_id)
-    earliest = batch_counts.agg(F.min("window_start")).first()[0]
-    if earliest is None:
-        return previous, previous
-    counts = spark.read.schema(TAG_COUNTS).parquet(version_path(store.counts, batch_id))
-    start = F.lit(earliest).cast("timestamp")
-    recent = counts.where(F.col("window_start") >= start)
-    deltas = to.hashtag_deltas(recent, to.last_counts_before(counts, start))
-    topics = previous.where(F.col("window_start") < start).unionByName(
-        to.emerging_topics(deltas).select(*TOPICS.fieldNames())
-    )
-    write_snapshot(topics, store.topics, batch_id)
-    current = spark.read.schema(TOPICS).parquet(version_path(store.topics, batch_id))
-    return previous, current
 
+def _update_topics(spark: SparkSession, store: TopicStore, batch_id: int) -> None:
+    """Correct winners and report after a batch's counts are stored."""
+    start = _earliest(read_changes(spark, store.counts, TAG_COUNTS), batch_id)
+    if start is None:
+        return
+    counts = read_hashtag_counts(spark, store.counts)
+    deltas = to.hashtag_deltas(counts.where(F.col("window_start") >= start), to.last_counts_before(counts, start))
+    winners = to.emerging_topics(deltas).select("window_start", "topic", "count", "delta")
+    known = read_latest(spark, store.topics, TOPICS, ["window_start"], before=batch_id)
+    append_changes(winners.exceptAll(known), store.topics, batch_id)
 
-def _prune_topics(spark: SparkSession, store: TopicStore, batch_id: int, pruner: VersionPruner) -> None:
-    """Drop this run's superseded winner versions once the batch no longer reads them."""
-    if batch_id in committed_versions(spark, store.topics):
-        pruner.written(spark, store.topics, batch_id)
+    start = _earliest(read_changes(spark, store.topics, TOPICS), batch_id)
+    if start is None:
+        return
+    topics = read_topics(spark, store)
+    # the window with posts before it fills the gap up to it
+    before = topics.where(F.col("window_start") < start).agg(F.unix_micros(F.max("window_start"))).first()[0]
+    start = start if before is None else F.timestamp_micros(F.lit(before))
+    append_changes(to.current_topic(topics.where(F.col("window_start") >= start)), store.report, batch_id)
 
 
 def start_emerging_topics(raw_posts: DataFrame, root: str, checkpoint: str, available_now: bool = False) -> StreamingQuery:
-    """Detect each one-minute window's emerging topic as raw posts stream in."""
+    """Keep each one-minute window's emerging topic and the topic report current as raw posts stream in."""
     store = TopicStore(root)
-    pruner = VersionPruner()
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        _update_topics(spark, store, batch_tag_counts(to.project_posts(batch)), batch_id, pruner)
-        _prune_topics(spark, store, batch_id, pruner)
+    counts = tag_counts(to.project_posts(raw_posts))
+    update = lambda spark, batch_id: _update_topics(spark, store, batch_id)
+    return start_totals(counts, store.counts, checkpoint, "emerging_topics", available_now, then=update)
 
-    return start_batches(raw_posts, handle, checkpoint, "emerging_topics", available_now)
 
-
-def read_topics(spark: SparkSession, root: str) -> DataFrame:
+def read_topics(spark: SparkSession, store: TopicStore | str) -> DataFrame:
     """Each window's winner after the latest batch: window_start, topic, count, delta."""
-    return read_snapshot(spark, TopicStore(root).topics, TOPICS)
-
+    store = store if isinstance(store, TopicStore) else TopicStore(store)
+    return read_latest(spark, store.topics, TOPICS, ["window_start"])
 
-def read_current_topic(spark: SparkSession, root: str) -> DataFrame:
-    """A topic for every window, empty windows repeating the previous: window_start, has_posts, topic.
 
-    An empty window emits nothing on a stream, so the report is derived from the
-    stored winners when it is read, always consistent with the latest batch.
-    """
-    return to.current_topic(read_topics(spark, root))
+def read_topic_report(spark: SparkSession, root: str) -> DataFrame:
+    """The stored report, with every window from the first to the last: window_start, has_posts, topic."""
+    return read_latest(spark, TopicStore(root).report, REPORT, ["window_start"])
 
 
 def read_tag_state(spark: SparkSession, root: str) -> DataFrame:
     """Each tag's latest window and count in the stream's state: tag, last_window, last_count."""
-    return to.topic_state(read_snapshot(spark, TopicStore(root).counts, TAG_COUNTS))
-
-
-def _windows_to_write(batch_posts: DataFrame, previous: DataFrame, current: DataFrame) -> DataFrame:
-    """Windows whose selected posts may differ: touched by the batch, or with a new winner."""
-    touched = batch_posts.select("window_start").distinct()
-    changed = (
-        current.alias("c")
-        .join(previous.alias("p"), "window_start", "left")
-        .where(F.col("p.topic").isNull() | (F.col("p.topic") != F.col("c.topic")))
-        .select("window_start")
+    return to.topic_state(read_hashtag_counts(spark, TopicStore(root).counts))
+
+
+def _save_topic_posts(spark: SparkSession, store: TopicStore, staging: str, lexicon: DataFrame, batch_id: int) -> None:
+    """Write the posts of the windows that a batch touched, or whose winner it changed, anew."""
+    changed = [read_changes(spark, table, schema).where(F.col(BATCH) == batch_id).select("window_start") for table, schema in ((store.counts, TAG_COUNTS), (store.topics, TOPICS))]
+    windows = changed[0].union(changed[1]).distinct().join(read_topics(spark, store), "window_start")
+    # dt and hour are partition columns of the staged posts, so only the hours of these windows are read
+    wall = utc_wall_time(F.col("window_start"))
+    wanted = windows.select("window_start", F.to_date(wall).alias("dt"), F.hour(wall).cast("int").alias("hour"))
+    staged = read_staged(spark, staging).join(wanted.select("dt", "hour").distinct(), ["dt", "hour"], "left_semi")
+    labelled = so.detect_sentiment(to.topic_posts(to.with_windows(staged), windows), lexicon, keep=ps.TOPIC_POST_COLUMNS)
+    (
+        labelled.drop("score").withColumn(ps.TOPIC_FOLDER, F.col("topic"))
+        .hint("rebalance", ps.TOPIC_FOLDER, "window_start")
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(ps.TOPIC_FOLDER, "window_start")
+        .parquet(store.posts)
     )
-    return touched.unionByName(changed).distinct()
 
 
 def start_emerging_topics_job(
-    raw_posts: DataFrame,
-    lexicon: DataFrame,
-    root: str,
-    checkpoint: str,
-    phrases: Sequence[str] = (),
-    available_now: bool = False,
+    staged_posts: DataFrame, staging: str, lexicon: DataFrame, root: str, checkpoint: str, available_now: bool = False
 ) -> StreamingQuery:
-    """The whole streaming job: stage posts, keep tag state, pick winners, save labelled posts.
+    """The whole job after the ingest: winners, the topic report, and the winners' posts with their sentiment.
 
-    ``lexicon`` is read once when the job starts; its size is checked before it is
-    inlined into the scoring expression.
+    ``staged_posts`` is a stream over ``staging``, the table that ``start_ingest`` fills. The ingest and
+    this job run side by side, each with a checkpoint of its own.
     """
     store = TopicStore(root)
-    lexicon_map = so.build_lexicon_map(lexicon)
-    pruner = VersionPruner()
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        posts = to.with_windows(staged_posts(batch, phrases)).persist()
-        (
-            posts.select(*STAGED_POSTS.fieldNames(), F.lit(batch_id).alias("batch_id"))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("dt", "hour", "batch_id")
-            .parquet(store.staging)
-        )
-        previous, current = _update_topics(spark, store, to.hashtag_counts(posts), batch_id, pruner)
-        windows = _windows_to_write(posts, previous, current).join(current, "window_start")
-        # dt and hour are partition columns of the staging table, so joining on them
-        # lets dynamic partition pruning read only the hours of the windows rewritten.
-        wall = utc_wall_time(F.col("window_start"))
-        wanted = windows.select("window_start", F.to_date(wall).alias("dt"), F.hour(wall).cast("int").alias("hour"))
-        staged = spark.read.schema(STAGED_POSTS).parquet(store.staging).join(wanted, ["dt", "hour"], "left_semi")
-        selected = to.topic_posts(to.with_windows(staged).join(wanted, ["window_start", "dt", "hour"], "left_semi"), windows)
-        labelled = so.detect_sentiment(selected, lexicon, keep=ps.TOPIC_POST_COLUMNS, lexicon_map=lexicon_map)
-        (
-            labelled.drop("score").withColumn(ps.TOPIC_FOLDER, F.col("topic"))
-            .hint("rebalance", ps.TOPIC_FOLDER, "window_start")
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(ps.TOPIC_FOLDER, "window_start")
-            .parquet(store.posts)
-        )
-        posts.unpersist()
-        _prune_topics(spark, store, batch_id, pruner)
-
-    return start_batches(raw_posts, handle, checkpoint, "emerging_topics_job", available_now)
+
+    def update(spark: SparkSession, batch_id: int) -> None:
+        _update_topics(spark, store, batch_id)
+        _save_topic_posts(spark, store, staging, lexicon, batch_id)
+
+    return start_totals(tag_counts(staged_posts), store.counts, checkpoint, "emerging_topics_job", available_now, then=update)
 
 
 def read_topic_posts(spark: SparkSession, root: str) -> DataFrame:
@@ -192,5 +136,5 @@ def read_topic_posts(spark: SparkSession, root: str) -> DataFrame:
     """
     store = TopicStore(root)
     saved = spark.read.schema(f"{LABELLED_TOPIC_POSTS.toDDL()}, {ps.TOPIC_FOLDER} string").parquet(store.posts)
-    winners = read_topics(spark, root).select("window_start", "topic")
+    winners = read_topics(spark, store).select("window_start", "topic")
     return saved.join(winners, ["window_start", "topic"], "left_semi").select(*LABELLED_TOPIC_POSTS.fieldNames())
