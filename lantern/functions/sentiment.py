@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -45,14 +47,16 @@ def clamp_class(total: Column) -> Column:
     return F.greatest(F.lit(MIN_CLASS), F.least(F.lit(MAX_CLASS), F.lit(NEUTRAL_CLASS) + total)).cast("int")
 
 
-def lexicon_class(sentence: Column, lexicon_map: Column) -> Column:
-    """Class of one sentence from a map of word to summed lexicon score."""
-    total = F.aggregate(
-        score_tokens(sentence),
-        F.lit(0).cast("bigint"),
-        lambda acc, t: acc + F.coalesce(F.try_element_at(lexicon_map, t), F.lit(0)).cast("bigint"),
-    )
-    return clamp_class(total)
+def lexicon_class_sql(tokens: str, words_by_score: Mapping[int, Sequence[str]]) -> str:
+    """SQL for the class of one sentence, from the name of its array of tokens.
+
+    ``words_by_score`` lists the words, of a to z alone, that have each score. Spark turns the
+    lists into hash sets, so a lookup takes as long with any number of words.
+    """
+    cases = "".join(f" WHEN word IN ({', '.join(f"'{x}'" for x in words)}) THEN {score}L" for score, words in words_by_score.items())
+    score = f"CASE{cases} ELSE 0L END" if cases else "0L"
+    total = f"aggregate({tokens}, 0L, (total, word) -> total + {score})"
+    return f"cast(greatest({MIN_CLASS}, least({MAX_CLASS}, {NEUTRAL_CLASS} + {total})) as int)"
 
 
 def weighted_score(weighted_sum: Column, length_sum: Column, n: Column) -> Column:

@@ -6,7 +6,7 @@ sentence length (-1 without sentences), and the floor of the score picks one of
 labels. Classes can come from the word lexicon (``detect_sentiment``) or from any
 table of sentence classes, such as a trained model's output (``sentence_scores``).
 
-With a lexicon of bounded size (checked, at most ``MAX_MAP_LEXICON`` words), scoring
+With a lexicon of bounded size (checked, at most ``MAX_INLINE_LEXICON`` words), scoring
 runs row by row inside each task with built-in higher-order functions: no shuffle of
 posts at all. A larger lexicon takes the join path (explode tokens, join, regroup).
 """
@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 
 from lantern.functions import sentiment as sf
 
-# Largest lexicon that is inlined as a map expression instead of joined.
-MAX_MAP_LEXICON = 20000
+# Largest lexicon that is inlined into the scoring expression instead of joined.
+MAX_INLINE_LEXICON = 20000
 
 
 def summed_lexicon(lexicon: DataFrame) -> DataFrame:
@@ -27,16 +27,18 @@ def summed_lexicon(lexicon: DataFrame) -> DataFrame:
     return lexicon.groupBy("word").agg(F.sum("score").cast("bigint").alias("score"))
 
 
-def build_lexicon_map(lexicon: DataFrame, max_entries: int = MAX_MAP_LEXICON) -> Column | None:
-    """The lexicon as a map literal, or None when it has more than ``max_entries`` words."""
-    rows = summed_lexicon(lexicon).limit(max_entries + 1).collect()
+def words_by_score(lexicon: DataFrame, max_entries: int = MAX_INLINE_LEXICON) -> dict[int, list[str]] | None:
+    """The lexicon's words by score, or None when it has more than ``max_entries`` of them.
+
+    Words that no token can equal, such as capitalised ones, are left out.
+    """
+    rows = summed_lexicon(lexicon).where((F.col("score") != 0) & F.col("word").rlike(f"^{sf.SCORE_TOKEN}\\z")).limit(max_entries + 1).collect()
     if len(rows) > max_entries:
         return None
-    if not rows:
-        return F.create_map().cast("map<string,bigint>")
-    return F.map_from_arrays(
-        F.array(*[F.lit(r["word"]) for r in rows]), F.array(*[F.lit(int(r["score"])).cast("bigint") for r in rows])
-    )
+    found: dict[int, list[str]] = {}
+    for row in rows:
+        found.setdefault(row["score"], []).append(row["word"])
+    return found
 
 
 def sentence_rows(posts: DataFrame) -> DataFrame:
@@ -45,10 +47,8 @@ def sentence_rows(posts: DataFrame) -> DataFrame:
     return exploded.select("post_id", F.col("pos").cast("int").alias("pos"), "sentence", F.length("sentence").cast("int").alias("len"))
 
 
-def _sentence_summary(text: Column, lex: Column) -> Column:
-    scored = F.transform(
-        sf.sentences(text), lambda s: F.struct(sf.lexicon_class(s, lex).alias("c"), F.length(s).alias("l"))
-    )
+def _sentence_summary(scored: Column) -> Column:
+    """Sums over a post's sentences, given as structs of class c and length l."""
     zero = F.struct(F.lit(0).cast("bigint").alias("w"), F.lit(0).cast("bigint").alias("l"), F.lit(0).cast("bigint").alias("n"))
     return F.aggregate(
         scored,
@@ -61,12 +61,13 @@ def _sentence_summary(text: Column, lex: Column) -> Column:
     )
 
 
-def score_sentences(posts: DataFrame, lexicon: DataFrame, max_map_entries: int = MAX_MAP_LEXICON) -> DataFrame:
+def score_sentences(posts: DataFrame, lexicon: DataFrame, max_inline_words: int = MAX_INLINE_LEXICON) -> DataFrame:
     """One row per sentence: post_id, pos, len and its lexicon class."""
-    lex = build_lexicon_map(lexicon, max_map_entries)
+    lex = words_by_score(lexicon, max_inline_words)
     if lex is not None:
         rows = sentence_rows(posts)
-        return rows.select("post_id", "pos", "len", sf.lexicon_class(F.col("sentence"), lex).alias("class"))
+        tokens = rows.select("post_id", "pos", "len", sf.score_tokens(F.col("sentence")).alias("_tokens"))
+        return tokens.select("post_id", "pos", "len", F.expr(sf.lexicon_class_sql("_tokens", lex)).alias("class"))
     rows = sentence_rows(posts)
     classes = _join_sentence_classes(rows, lexicon)
     return classes.select("post_id", F.col("pos").cast("int"), F.col("len").cast("int"), "class")
@@ -83,21 +84,23 @@ def detect_sentiment(
     posts: DataFrame,
     lexicon: DataFrame,
     keep: list[str] | None = None,
-    lexicon_map: Column | None = None,
-    max_map_entries: int = MAX_MAP_LEXICON,
+    inline: dict[int, list[str]] | None = None,
+    max_inline_words: int = MAX_INLINE_LEXICON,
 ) -> DataFrame:
     """Add score and sentiment to every post row from its own text and the lexicon.
 
     ``posts`` needs ``text``. The output holds the columns named in ``keep`` (default:
     post_id, taken from ``id``) followed by score and sentiment. A stream passes the
-    ``lexicon_map`` it built once at start, so micro-batches do not read the lexicon again.
+    ``inline`` lexicon (``words_by_score``) it read once at start, so micro-batches do not read the lexicon again.
     """
     base = posts.select(F.col("id").alias("post_id"), "text") if keep is None else posts.select(*keep, F.col("text").alias("_text"))
     text = "text" if keep is None else "_text"
     names = ["post_id"] if keep is None else list(keep)
-    lex = lexicon_map if lexicon_map is not None else build_lexicon_map(lexicon, max_map_entries)
+    lex = inline if inline is not None else words_by_score(lexicon, max_inline_words)
     if lex is not None:
-        scored = base.select(*names, _sentence_summary(F.col(text), lex).alias("_s"))
+        tokens = F.transform(sf.sentences(F.col(text)), lambda s: F.struct(sf.score_tokens(s).alias("tokens"), F.length(s).alias("l")))
+        classes = F.expr(f"transform(_sentences, s -> struct({sf.lexicon_class_sql('s.tokens', lex)} as c, s.l as l))")
+        scored = base.select(*names, tokens.alias("_sentences")).select(*names, _sentence_summary(classes).alias("_s"))
         score = sf.weighted_score(F.col("_s.w"), F.col("_s.l"), F.col("_s.n"))
     else:
         scored = _scores_by_join(base, text, lexicon)

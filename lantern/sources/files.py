@@ -6,10 +6,11 @@ Pass ``mode="overwrite"`` to replace earlier output in a folder you own.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lantern.functions import catalog as cat
+from lantern.session import stored
 
 # The header line of rating CSV files.
 RATINGS_HEADER = "userId,movieId,rating,timestamp"
@@ -64,16 +65,22 @@ def read_catalog_files(spark: SparkSession, path: str) -> DataFrame:
     """Catalog CSV files as lines: file_name, line_no (1-based) and the raw line.
 
     Lines are split at newlines only, so a trailing carriage return stays part of its
-    line, as header comparison needs; a final newline does not add an empty line. Each
-    file is read whole, so this suits catalog-sized files, not rating dumps.
+    line, as header comparison needs; a final newline does not add an empty line. Large
+    files are read in parallel splits: a line's number is its place in its split plus the
+    lines of the file's earlier splits.
     """
-    files = spark.read.text(path, wholetext=True).select(
-        F.col("_metadata.file_path").alias("file_name"), "value"
+    lines = spark.read.option("lineSep", "\n").text(path).select(
+        F.col("_metadata.file_path").alias("file_name"),
+        F.col("_metadata.file_block_start").alias("_split"),
+        F.monotonically_increasing_id().alias("_row"),
+        F.col("value").alias("line"),
     )
-    lines = files.select("file_name", F.posexplode(F.split("value", "\n", -1)).alias("pos", "line"), "value")
-    last = F.size(F.split("value", "\n", -1)) - 1
-    kept = lines.where(~((F.col("pos") == last) & (F.col("line") == "")))
-    return kept.select("file_name", (F.col("pos") + 1).cast("bigint").alias("line_no"), "line")
+    # written once, so that rows keep their numbers
+    lines = stored(lines, "catalog-lines")
+    splits = lines.groupBy("file_name", "_split").agg(F.min("_row").alias("_first"), F.count(F.lit(1)).alias("_lines"))
+    before = F.sum("_lines").over(Window.partitionBy("file_name").orderBy("_split")) - F.col("_lines")
+    splits = splits.select("file_name", "_split", (before + 1 - F.col("_first")).alias("_shift"))
+    return lines.join(splits, ["file_name", "_split"]).select("file_name", (F.col("_row") + F.col("_shift")).alias("line_no"), "line")
 
 
 def _strict_double(text, what: str):

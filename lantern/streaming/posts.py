@@ -1,7 +1,7 @@
 """Append-only post streams: the staging ingest and sentiment labelling.
 
-Both write with Spark's file sink, whose log in the checkpoint makes each micro-batch
-land exactly once, also when a batch is retried after a failure.
+A micro-batch lands exactly once, also when it is retried after a failure: the ingest writes
+with Spark's file sink, and each batch of labels replaces its own folder.
 """
 
 from __future__ import annotations
@@ -15,7 +15,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from lantern.operators import sentiment as so
 from lantern.operators import topics as to
-from lantern.streaming.common import DEFAULT_INTERVAL
+from lantern.streaming.common import DEFAULT_INTERVAL, start_batches
+from lantern.streaming.totals import BATCH, append_changes, read_changes
 
 STAGED_POSTS = T.StructType(
     [
@@ -29,13 +30,7 @@ STAGED_POSTS = T.StructType(
         T.StructField("hour", T.IntegerType()),
     ]
 )
-LABELLED_POSTS = T.StructType(
-    [
-        T.StructField("post_id", T.LongType()),
-        T.StructField("score", T.DoubleType()),
-        T.StructField("sentiment", T.StringType()),
-    ]
-)
+LABELLED_POSTS = "post_id long, score double, sentiment string"
 
 
 def utc_wall_time(ts: Column) -> Column:
@@ -79,13 +74,17 @@ def read_staged(spark: SparkSession, staging: str) -> DataFrame:
 def start_sentiment(raw_posts: DataFrame, lexicon: DataFrame, table: str, checkpoint: str, available_now: bool = False) -> StreamingQuery:
     """Append post_id, score and sentiment of every arriving post row to ``table``.
 
-    The lexicon is read once when the stream starts (its size is checked before it is
-    inlined into the scoring expression).
+    A lexicon that fits into the scoring expression is read once, when the stream starts; each
+    micro-batch joins a larger one. A replayed batch replaces its own rows.
     """
-    labelled = so.detect_sentiment(raw_posts, lexicon)
-    return _append(labelled, table, checkpoint, "sentiment", [], available_now)
+    inline = so.words_by_score(lexicon)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        append_changes(so.detect_sentiment(batch, lexicon, inline=inline), table, batch_id)
+
+    return start_batches(raw_posts.select("id", "text"), handle, checkpoint, "sentiment", available_now)
 
 
 def read_labelled(spark: SparkSession, table: str) -> DataFrame:
     """The labelled posts: post_id, score, sentiment."""
-    return spark.read.schema(LABELLED_POSTS).parquet(table)
+    return read_changes(spark, table, LABELLED_POSTS).drop(BATCH)

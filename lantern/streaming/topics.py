@@ -92,7 +92,7 @@ def read_tag_state(spark: SparkSession, root: str) -> DataFrame:
     return to.topic_state(read_hashtag_counts(spark, TopicStore(root).counts))
 
 
-def _save_topic_posts(spark: SparkSession, store: TopicStore, staging: str, lexicon: DataFrame, batch_id: int) -> None:
+def _save_topic_posts(spark: SparkSession, store: TopicStore, staging: str, lexicon: DataFrame, inline: dict[int, list[str]] | None, batch_id: int) -> None:
     """Write the posts of the windows that a batch touched, or whose winner it changed, anew."""
     changed = [read_changes(spark, table, schema).where(F.col(BATCH) == batch_id).select("window_start") for table, schema in ((store.counts, TAG_COUNTS), (store.topics, TOPICS))]
     windows = changed[0].union(changed[1]).distinct().join(read_topics(spark, store), "window_start")
@@ -100,7 +100,7 @@ def _save_topic_posts(spark: SparkSession, store: TopicStore, staging: str, lexi
     wall = utc_wall_time(F.col("window_start"))
     wanted = windows.select("window_start", F.to_date(wall).alias("dt"), F.hour(wall).cast("int").alias("hour"))
     staged = read_staged(spark, staging).join(wanted.select("dt", "hour").distinct(), ["dt", "hour"], "left_semi")
-    labelled = so.detect_sentiment(to.topic_posts(to.with_windows(staged), windows), lexicon, keep=ps.TOPIC_POST_COLUMNS)
+    labelled = so.detect_sentiment(to.topic_posts(to.with_windows(staged), windows), lexicon, keep=ps.TOPIC_POST_COLUMNS, inline=inline)
     (
         labelled.drop("score").withColumn(ps.TOPIC_FOLDER, F.col("topic"))
         .hint("rebalance", ps.TOPIC_FOLDER, "window_start")
@@ -120,10 +120,11 @@ def start_emerging_topics_job(
     this job run side by side, each with a checkpoint of its own.
     """
     store = TopicStore(root)
+    inline = so.words_by_score(lexicon)
 
     def update(spark: SparkSession, batch_id: int) -> None:
         _update_topics(spark, store, batch_id)
-        _save_topic_posts(spark, store, staging, lexicon, batch_id)
+        _save_topic_posts(spark, store, staging, lexicon, inline, batch_id)
 
     return start_totals(tag_counts(staged_posts), store.counts, checkpoint, "emerging_topics_job", available_now, then=update)
 

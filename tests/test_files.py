@@ -30,6 +30,23 @@ def test_catalog_files_keep_line_numbers_and_carriage_returns(spark, folder):
     assert movies == [(1, "Sea, The (1994)"), (2, "Two"), (3, "Three")]
 
 
+def test_lines_are_numbered_over_the_splits_of_a_large_file(spark, folder):
+    wanted = []
+    for name, size in (("a.csv", 3000), ("b.csv", 1), ("c.csv", 900)):
+        lines = [("" if k % 7 == 0 else f"{k},title {k * 13},x" + "\r" * (k % 3)) for k in range(size)]
+        wanted += [(name, k + 1, line) for k, line in enumerate(lines)]
+        with open(os.path.join(folder, name), "w", newline="") as out:
+            out.write("\n".join(lines) + ("\n" if size == 900 or not lines[-1] else ""))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "5k")
+    try:
+        found = files.read_catalog_files(spark, folder).collect()
+        assert spark.read.text(folder).rdd.getNumPartitions() > 10
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert sorted((os.path.basename(x.file_name), x.line_no, x.line) for x in found) == sorted(wanted)
+
+
 def test_rating_csv_drops_headers_and_fails_on_bad_numbers(spark, folder):
     with open(os.path.join(folder, "r1.csv"), "w") as out:
         out.write("userId,movieId,rating,timestamp\n1,10,4.5,100\nuserId,movieId,rating,timestamp\n2,10,3.0,200\n")

@@ -73,7 +73,8 @@ def test_detect_sentiment_scores_every_row_without_a_shuffle(spark):
     texts = ["Good. Bad bad awful.", None, "   ", "great great great great!"]
     df = so.detect_sentiment(posts(spark, texts), lexicon(spark))
     got = {r.post_id: (r.score, r.sentiment) for r in df.collect()}
-    assert got[0][1] == "NOT_UNDERSTOOD" or got[0][0] > 0
+    # classes 3 and 0, weighted by 5 and 14 characters
+    assert got[0] == (pytest.approx(15 / 19), "VERY_NEGATIVE")
     assert got[1] == (-1.0, "NOT_UNDERSTOOD") and got[2] == (-1.0, "NOT_UNDERSTOOD")
     assert got[3] == (4.0, "VERY_POSITIVE")
     plan = df._jdf.queryExecution().executedPlan().toString()
@@ -83,9 +84,18 @@ def test_detect_sentiment_scores_every_row_without_a_shuffle(spark):
 def test_large_lexicons_take_the_join_path_with_the_same_result(spark):
     texts = ["Good. Bad bad awful.", None, "great great!", "   ", "fine fine. Great meh."]
     inline = so.detect_sentiment(posts(spark, texts), lexicon(spark))
-    joined = so.detect_sentiment(posts(spark, texts), lexicon(spark), max_map_entries=0)
+    joined = so.detect_sentiment(posts(spark, texts), lexicon(spark), max_inline_words=0)
     assert "Exchange" in joined._jdf.queryExecution().executedPlan().toString()
     assert sorted(inline.collect()) == sorted(joined.collect())
     by_map = so.score_sentences(posts(spark, texts), lexicon(spark))
-    by_join = so.score_sentences(posts(spark, texts), lexicon(spark), max_map_entries=0)
+    by_join = so.score_sentences(posts(spark, texts), lexicon(spark), max_inline_words=0)
     assert sorted(by_map.collect()) == sorted(by_join.collect())
+
+
+def test_words_are_looked_up_in_hash_sets(spark):
+    """However many words a lexicon has, a word is compared with few of them."""
+    many = spark.range(20_000).selectExpr("concat('word', translate(id, '0123456789', 'abcdefghij')) as word", "cast(id % 5 - 2 as int) as score")
+    df = so.detect_sentiment(posts(spark, ["Wordb wordc. WORDBBC word!"]), many)
+    # b stands for 1, c for 2 and bbc for 112: scores -1, 0 and 0
+    assert df.first().score == pytest.approx((1 * 12 + 2 * 13) / 25)
+    assert " INSET " in df._jdf.queryExecution().optimizedPlan().toString()
