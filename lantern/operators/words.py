@@ -7,6 +7,8 @@ task in the exchange, not one row per occurrence.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -210,13 +212,26 @@ def approx_distinct_words(lines: DataFrame, rsd: float = 0.01) -> DataFrame:
     return letter_word_occurrences(lines).agg(F.approx_count_distinct("word", rsd).cast("double").alias("distinct_words"))
 
 
-def heavy_hitters(counts: DataFrame, min_share: float = 0.001) -> DataFrame:
-    """Words that make up at least ``min_share`` of all occurrences, with their counts.
+#: The sketch is off by at most 3.5 parts of all occurrences in the 4/3 of the words it tracks.
+#: So many words, divided by the least share, keep every reported count within 5%.
+TRACKED_WORDS = 98
+#: Sketches of the tasks are merged in so many groups before they meet in one task.
+MERGE_GROUPS = 256
+
 
-    The word counts are already a partially aggregated shuffle of the vocabulary, so the
-    counts reported are exact. The total is a scalar subquery over the same counts.
+def heavy_hitters(words: DataFrame, min_share: float = 0.001) -> DataFrame:
+    """Words that make up ``min_share`` of all occurrences, with estimated counts: word, est_count.
+
+    Takes one row per occurrence (column ``word``). Every task keeps a frequent-items sketch of a
+    fixed size, and only sketches are shuffled, however large the vocabulary is. No word
+    of ``min_share`` is missed, none of less than half of it is reported, and estimates are
+    within 5%.
     """
-    total = counts.agg(F.sum("count")).scalar()
-    return counts.where(F.col("count") >= F.lit(min_share) * total).select(
-        "word", F.col("count").cast("double").alias("est_count")
-    )
+    tracked, least = math.ceil(TRACKED_WORDS / min_share), 0.75 * min_share
+    sketch = F.call_function("approx_top_k_accumulate", F.col("word"), F.lit(tracked))
+    parts = words.withColumn("_group", F.spark_partition_id() % MERGE_GROUPS).groupBy("_group").agg(sketch.alias("sketch"), F.count(F.lit(1)).alias("n"))
+    # grouped by a constant, so that no input gives no row
+    whole = parts.groupBy(F.lit(0)).agg(F.call_function("approx_top_k_combine", F.col("sketch")).alias("sketch"), F.sum("n").alias("n"))
+    found = F.call_function("approx_top_k_estimate", F.col("sketch"), F.lit(math.ceil(1 / least)))
+    items = whole.select("n", F.explode(found).alias("_found"))
+    return items.where(F.col("_found.count") >= least * F.col("n")).select(F.col("_found.item").alias("word"), F.col("_found.count").cast("double").alias("est_count"))

@@ -120,8 +120,8 @@ def approx_distinct_words(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def approx_top_words(spark: SparkSession, tables_dir: str, min_share: float = 0.001) -> DataFrame:
-    """Words making up at least 0.1% of all occurrences, with counts: word, est_count."""
-    return wo.heavy_hitters(wo.letter_word_counts(_lines(spark, tables_dir)), min_share)
+    """Words making up at least 0.1% of all occurrences, with estimated counts: word, est_count."""
+    return wo.heavy_hitters(wo.letter_word_occurrences(_lines(spark, tables_dir)), min_share)
 
 
 def write_word_counts(spark: SparkSession, tables_dir: str, out_dir: str | None = None, mode: str = "errorifexists") -> DataFrame:

@@ -130,3 +130,15 @@ def test_counts_sum_to_the_number_of_tokens(spark, sf0001):
     total = wo.letter_word_occurrences(lines).count()
     assert wo.letter_word_counts(lines).agg(F.sum("count")).first()[0] == total
     assert wo.letter_word_counts(lines.repartition(7)).exceptAll(wo.letter_word_counts(lines)).count() == 0
+
+
+def test_heavy_hitters_keep_their_error_limits(spark):
+    # a vocabulary of 200,000 rare words, far more than the sketches track, and some of 0.3 to 3 %
+    common = "CASE WHEN id % 3 = 0 THEN concat('common', cast(floor(sqrt(id % 1600)) as int)) ELSE concat('rare', id % 200000) END"
+    words = spark.range(900_000).repartition(6).selectExpr(f"{common} as word")
+    exact = {x.word: x["count"] for x in words.groupBy("word").count().where("count > 100").collect()}
+    found = {x.word: x.est_count for x in wo.heavy_hitters(words, 0.01).collect()}
+    assert {x for x, n in exact.items() if n >= 9000} <= set(found)
+    assert all(exact[x] >= 4500 and abs(n - exact[x]) <= 0.05 * exact[x] for x, n in found.items())
+    assert 5 < len(found) < 40
+    assert wo.heavy_hitters(words.limit(0)).count() == 0
