@@ -231,7 +231,7 @@ def heavy_hitters(words: DataFrame, min_share: float = 0.001) -> DataFrame:
     sketch = F.call_function("approx_top_k_accumulate", F.col("word"), F.lit(tracked))
     parts = words.withColumn("_group", F.spark_partition_id() % MERGE_GROUPS).groupBy("_group").agg(sketch.alias("sketch"), F.count(F.lit(1)).alias("n"))
     # grouped by a constant, so that no input gives no row
-    whole = parts.groupBy(F.lit(0)).agg(F.call_function("approx_top_k_combine", F.col("sketch")).alias("sketch"), F.sum("n").alias("n"))
+    whole = parts.groupBy(F.lit("all")).agg(F.call_function("approx_top_k_combine", F.col("sketch")).alias("sketch"), F.sum("n").alias("n"))
     found = F.call_function("approx_top_k_estimate", F.col("sketch"), F.lit(math.ceil(1 / least)))
     items = whole.select("n", F.explode(found).alias("_found"))
     return items.where(F.col("_found.count") >= least * F.col("n")).select(F.col("_found.item").alias("word"), F.col("_found.count").cast("double").alias("est_count"))
