@@ -34,16 +34,35 @@ def exact_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return marked.where("kept is null").select(docs["*"]).union(repeated.select(docs["*"]))
 
 
+def _numbered(docs: DataFrame) -> DataFrame:
+    """Add ``row_id``, which tells all rows apart: ``doc_id`` itself, or a new number if any id is null or repeated."""
+    if docs.groupBy("doc_id").count().where("count > 1 or doc_id is null").isEmpty():
+        return docs.withColumn("row_id", F.col("doc_id"))
+    return saved(docs.withColumn("row_id", F.monotonically_increasing_id()), "numbered")
+
+
+def _without(rows: DataFrame, dropped: DataFrame, docs: DataFrame) -> DataFrame:
+    """The rows whose ``row_id`` is not among ``dropped``, with the columns of ``docs``."""
+    dropped = small_or_plain(saved(dropped.select(F.col("doc_id").alias("row_id")).distinct(), "dropped"))
+    return rows.join(dropped, "row_id", "left_anti").select(docs.columns)
+
+
 def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the least id of each group of near duplicates."""
-    spare = near_duplicates(docs).groupBy("doc_id").agg(F.bool_and(F.col("doc_id") != F.col("component_id")).alias("spare"))
-    return docs.join(small_or_plain(saved(spare.where("spare").select("doc_id"), "near-spare")), "doc_id", "left_anti").select(docs.columns)
+    """Keep one document of each group of near duplicates, the one with the least id.
+
+    If ids are null or repeated, the first row in the order of the stored table stays instead.
+    Null and empty texts are near duplicates of nothing.
+    """
+    rows = _numbered(docs)
+    groups = near_duplicates(rows.select(F.col("row_id").alias("doc_id"), "text"))
+    return _without(rows, groups.where("doc_id <> component_id"), docs)
 
 
 def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a benchmark item."""
-    matches = benchmark_matches(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
-    return docs.join(small_or_plain(saved(matches.select("doc_id").distinct(), "leaked")), "doc_id", "left_anti").select(docs.columns)
+    """Drop the documents that hold a benchmark item, also those without an id of their own."""
+    rows = _numbered(docs)
+    matches = benchmark_matches(rows.select(F.col("row_id").alias("doc_id"), "text"), spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
+    return _without(rows, matches, docs)
 
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

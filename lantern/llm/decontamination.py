@@ -4,7 +4,7 @@ Texts are compared as lower-case letters and digits with single spaces. An item
 characters that occurs with at most e edits shares at least m - q + 1 - q * e of its q-grams
 with the document, all near one diagonal (place in the document less place in the item).
 Shared q-grams are counted in bands of diagonals, each overlapping the next by half; bands
-that reach the bound are verified by an alignment restricted to the band.
+that reach the bound are verified by an alignment restricted to the band and a margin.
 """
 
 from __future__ import annotations
@@ -137,10 +137,11 @@ def _found(index: ItemIndex) -> Callable:
                 edits, wanted = int(index.edits[item]), index.texts[item]
                 low = cell * (edits + 1) - cuts[row]
                 own = text[cuts[row] : cuts[row + 1]]
+                # edits near an item's ends, beyond its shared q-grams, can lead out of the band
                 near = max(0, low - edits)
                 window = own[near : low + 2 * edits + 2 + len(wanted) + edits]
                 exact = window.tobytes().find(wanted.tobytes())
-                hit = (exact, exact + len(wanted), 0) if exact >= 0 else band_alignment(wanted, window, low - near, low - near + 2 * edits + 1, edits)
+                hit = (exact, exact + len(wanted), 0) if exact >= 0 else band_alignment(wanted, window, low - near - edits, low - near + 3 * edits + 1, edits)
                 if hit and (old := best.get((row, item))) is None or hit and hit[2] < old[2]:
                     best[row, item] = (near + hit[0], near + hit[1], hit[2])
             out = []

@@ -24,6 +24,8 @@ from lantern.llm.words import chunks
 
 #: Each queue is numbered in so many runs, which are then put one after the other.
 RUNS = 1024
+#: Sums over a stretch of so many sequences fit 64 bits.
+MAX_STRETCH = 1 << 29
 #: Places are computed for so many documents at a time.
 ROWS = 2048
 PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
@@ -80,7 +82,7 @@ class Schedule:
             by = weights if any(weights[q] for q in rest) else left
             total = sum(by[q] for q in rest)
             # a stretch ends before a queue runs out
-            count = max(1, min(count, *(left[q] * total // (by[q] * length) for q in rest if by[q])))
+            count = max(1, min(count, MAX_STRETCH, *(left[q] * total // (by[q] * length) for q in rest if by[q])))
             taken = _split(count * length, left, weights)
             step = next(x for x in range(max(1, round(count * 0.618)), 2 * count + 1) if math.gcd(x, count) == 1)
             stretches.append((first, count, step, taken))

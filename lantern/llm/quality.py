@@ -15,6 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.functions import ArrowUDFType
 
 from lantern.llm.words import TextRows, text_rows
 
@@ -147,17 +148,20 @@ def quality_scores(docs: DataFrame, model: PositiveUnlabelled | None) -> DataFra
     return docs.select("doc_id", "text").mapInArrow(_scores(model), "doc_id long, score double")
 
 
-def _good(model: PositiveUnlabelled) -> Callable:
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for text in text_rows(batches, fold_case=True):
-            yield text.rows.filter(pa.array(model.score(_features(text)) >= 0.5))
+def good_documents(docs: DataFrame, model: PositiveUnlabelled | None) -> DataFrame:
+    """The rows whose text scores 0.5 or more, with all their columns; all rows without a model.
 
-    return run
+    Only texts go to Python, and only a verdict comes back.
+    """
+    if model is None:
+        return docs
 
+    def verdicts(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for column in columns:
+            found = [model.score(_features(text)) >= 0.5 for text in text_rows(iter([pa.record_batch({"text": column})]), fold_case=True)]
+            yield pa.array(np.concatenate([np.zeros(0, bool), *found]))
 
-def good_documents(docs: DataFrame, model: PositiveUnlabelled | None) -> DataFrame:
-    """The rows whose text scores 0.5 or more, with all their columns; all rows without a model."""
-    return docs.mapInArrow(_good(model), docs.schema) if model else docs
+    return docs.where(F.arrow_udf(verdicts, "boolean", ArrowUDFType.SCALAR_ITER)("text"))
 
 
 def in_held_out_fold(doc_id: str = "doc_id") -> Column:
