@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from lantern.llm.components import components
 from lantern.llm.storage import saved, small_or_plain
+from lantern.llm.tokenizer import forget_encoders
 from lantern.llm.words import mix, shingle_sets, text_rows
 
 #: N-grams in so many texts come last in the global order, at most MAX_FREQUENT of them (8 MB).
@@ -46,6 +47,7 @@ _TIED = "ngram long, node long, at int, hub long, hub_at int"
 
 
 def _sets(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[tuple[pa.RecordBatch, list[np.ndarray]]]:
+    forget_encoders()
     for text in text_rows(batches, fold_case=True):
         yield text.rows, list(shingle_sets(text, size))
 

@@ -8,6 +8,7 @@ from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 
 from lantern.llm.words import exact_hashes, word_spans
 
@@ -46,6 +47,16 @@ class TokenizerFile:
         return _LOADED[self.version]
 
 
+def forget_encoders() -> None:
+    """Free what encoders remember in this Python worker, for tasks that need its memory otherwise.
+
+    Workers are reused, so a task may find the encoders of an earlier job.
+    """
+    if _LOADED:
+        _LOADED.clear()
+        pa.default_memory_pool().release_unused()
+
+
 def _library(file: TokenizerFile) -> Callable[[list[str]], list[list[int]]]:
     if file.kind == ".model":
         import sentencepiece
