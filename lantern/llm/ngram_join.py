@@ -35,7 +35,7 @@ MAX_FREQUENT = 1 << 20
 #: there; beyond it those are counted that occur in several texts of a block.
 COUNTED = 0.3
 #: N-grams are gathered in blocks of about so many, and sent on packed, for as many tasks.
-BLOCK_NGRAMS = 1 << 21
+BLOCK_NGRAMS = 1 << 20
 FRAGMENTS = 4
 
 _SPREAD = np.uint64(0xD1342543DE82EF95)

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import ArrowUDFType
 
+from lantern.llm.tokenizer import forget_encoders
 from lantern.llm.words import TextRows, text_rows
 
 #: At most so many trusted texts and so many of all texts are used for training, chosen by
@@ -157,6 +158,7 @@ def good_documents(docs: DataFrame, model: PositiveUnlabelled | None) -> DataFra
         return docs
 
     def verdicts(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        forget_encoders()
         for column in columns:
             found = [model.score(_features(text)) >= 0.5 for text in text_rows(iter([pa.record_batch({"text": column})]), fold_case=True)]
             yield pa.array(np.concatenate([np.zeros(0, bool), *found]))
