@@ -1,11 +1,15 @@
 """Repeated passages: find runs of words that an earlier document holds too, and cut them.
 
-Seed and extend. Every text is sampled by winnowing: of each run of ``length`` words at
-least one short anchor is kept, and the choice depends on the words alone, so two texts
-that share such a run share an anchor. Anchors found in several documents are the seeds.
-Each seed is extended both ways to all runs of ``length`` words around it; a run counts if
-the same words start in a document with a smaller id. Runs that touch are merged, which
-gives the maximal repeats.
+Seed and extend. Every run of ``length`` words is named after one short anchor inside it,
+its least by hash. The choice depends on the words alone, so equal runs have equal anchors.
+Neighbouring runs mostly share their anchor and make up one stretch: the anchor with the
+words around it. Anchors found in several documents are the seeds.
+
+A stretch that an earlier document holds as a whole is repeated as a whole, which settles
+the inside of every repeated passage with one row a stretch. Only the first holder of a
+stretch is then extended run by run, as it can share a part of the stretch with earlier
+documents: there a repeat begins or ends. Runs that touch are merged, which gives the
+maximal repeats.
 
 A passage in very many documents is matched against its least document id by a plain
 minimum, never pair by pair.
@@ -21,61 +25,65 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lantern.llm.storage import saved, small_or_plain
-from lantern.llm.words import chunks, text_rows, windows
+from lantern.llm.words import chunks, span_hashes, text_rows, windows
 
 ANCHOR_WORDS = 12
 
 
-def _sliding(reduce: np.ufunc, values: np.ndarray, width: int, fill: int) -> np.ndarray:
-    """``reduce`` over every ``width`` neighbours, in linear time."""
-    padded = np.full(-(-len(values) // width) * width + width, fill, np.uint64)
+def _least_ahead(values: np.ndarray, width: int) -> np.ndarray:
+    """The least of every value and the ``width`` - 1 after it, in linear time."""
+    padded = np.full(-(-len(values) // width) * width + width, 2**64 - 1, np.uint64)
     padded[: len(values)] = values
     blocks = padded.reshape(-1, width)
-    ahead = reduce.accumulate(blocks, axis=1).ravel()
-    behind = reduce.accumulate(blocks[:, ::-1], axis=1)[:, ::-1].ravel()
-    return reduce(behind[: len(values)], ahead[width - 1 :][: len(values)])
+    ahead = np.minimum.accumulate(blocks, axis=1).ravel()
+    behind = np.minimum.accumulate(blocks[:, ::-1], axis=1)[:, ::-1].ravel()
+    return np.minimum(behind[: len(values)], ahead[width - 1 :][: len(values)])
+
+
+_STRETCH = "doc_id long, text_key long, anchor long, words long, at int, runs int"
+_RUN = "doc_id long, text_key long, run long, at int"
 
 
-def _anchors(length: int) -> Callable:
-    """Anchors of every text of ``length`` words or more: hash and first word."""
-    width = length - ANCHOR_WORDS + 1
+def _stretches(length: int) -> Callable:
+    """The stretches of every text: hash of the anchor and of all words, first word, and number of runs."""
+    low = np.uint64(2**32 - 1)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for text in text_rows(batches, fold_case=False):
-            at, hashes = windows(text, ANCHOR_WORDS)
-            if not len(at):
+            starts, _ = windows(text, length)
+            if not len(starts):
                 continue
-            least = _sliding(np.minimum, hashes, width, 2**64 - 1)
-            # an anchor is the least of some run that covers it
-            before = np.concatenate([np.zeros(width - 1, np.uint64), least])
-            chosen = np.flatnonzero(_sliding(np.maximum, before, width, 0)[: len(hashes)] == hashes)
-            rows = text.word_rows()[at[chosen]]
-            long_enough = np.diff(text.first)[rows] >= length
-            chosen, rows = chosen[long_enough], rows[long_enough]
+            at, hashes = windows(text, ANCHOR_WORDS)
+            # half of the hash, then the place: the first of equal anchors is the least
+            order = np.full(text.first[-1], 2**64 - 1, np.uint64)
+            order[at] = (hashes & ~low) | at.astype(np.uint64)
+            anchors = (_least_ahead(order, length - ANCHOR_WORDS + 1)[starts] & low).astype(np.int64)
+            new = np.flatnonzero(np.append(True, anchors[1:] != anchors[:-1]))
+            runs = np.diff(np.append(new, len(starts)))
+            starts, anchors = starts[new], anchors[new]
+            rows = text.word_rows()[starts]
+            words = span_hashes(text.hashes, starts, starts + runs + length - 1)
             keys = text.rows.select(["doc_id", "text_key"]).take(pa.array(rows))
-            yield pa.RecordBatch.from_arrays([*keys.columns, pa.array(hashes[chosen].view(np.int64)), pa.array(at[chosen] - text.first[rows])], ["doc_id", "text_key", "anchor", "at"])
+            columns = [*keys.columns, hashes[np.searchsorted(at, anchors)].view(np.int64), words.view(np.int64), (starts - text.first[rows]).astype(np.int32), runs.astype(np.int32)]
+            yield pa.RecordBatch.from_arrays([pa.array(x) if isinstance(x, np.ndarray) else x for x in columns], [x.split()[0] for x in _STRETCH.split(", ")])
 
     return run
 
 
-def _extended(length: int) -> Callable:
-    """The runs of ``length`` words around the seeds of every text: hash and first word."""
+def _runs(length: int) -> Callable:
+    """The single runs of the given stretches of every text: hash and first word."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for text in text_rows(batches, fold_case=False):
-            at, hashes = windows(text, length)
-            seeds = text.rows.column("seeds")
-            counts = np.diff(seeds.offsets.to_numpy())
-            seed_at = seeds.flatten().to_numpy() + np.repeat(text.first[:-1], counts)
-            # a run covers a seed if it starts at most length - ANCHOR_WORDS words before it
-            edges = np.zeros(text.first[-1] + 1, np.int64)
-            np.add.at(edges, np.maximum(seed_at - (length - ANCHOR_WORDS), np.repeat(text.first[:-1], counts)), 1)
-            np.add.at(edges, seed_at + 1, -1)
-            covered = np.cumsum(edges)[at] > 0
-            at, hashes = at[covered], hashes[covered]
-            rows = text.word_rows()[at]
+            listed = text.rows.column("stretches")
+            parts = listed.flatten()
+            first, runs = (parts.field(x).to_numpy(zero_copy_only=False).astype(np.int64) for x in ("at", "runs"))
+            rows = np.repeat(np.repeat(np.arange(len(listed)), np.diff(listed.offsets.to_numpy())), runs)
+            at = np.repeat(first - np.cumsum(runs) + runs, runs) + np.arange(runs.sum())
+            starts = at + text.first[rows]
             keys = text.rows.select(["doc_id", "text_key"]).take(pa.array(rows))
-            yield pa.RecordBatch.from_arrays([*keys.columns, pa.array(hashes.view(np.int64)), pa.array(at - text.first[rows])], ["doc_id", "text_key", "run", "at"])
+            hashes = span_hashes(text.hashes, starts, starts + length)
+            yield pa.RecordBatch.from_arrays([*keys.columns, pa.array(hashes.view(np.int64)), pa.array(at.astype(np.int32))], [x.split()[0] for x in _RUN.split(", ")])
 
     return run
 
@@ -85,11 +93,9 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for rows, data, bounds in chunks(batches):
         out = []
         raw = data.tobytes()
-        for row, (ident, spans, whole) in enumerate(zip(rows.column("doc_id").to_pylist(), rows.column("spans").to_pylist(), rows.column("whole").to_pylist(), strict=True)):
+        for row, (ident, spans) in enumerate(zip(rows.column("doc_id").to_pylist(), rows.column("spans").to_pylist(), strict=True)):
             words = raw[bounds[row] : bounds[row + 1]].split()
             total = len(words)
-            if whole is not None and total >= whole:
-                words = []
             for span in sorted(spans or [], key=lambda x: -x["start"]):
                 del words[span["start"] : span["end"]]
             out.append((ident, total, total - len(words), b" ".join(words).decode()))
@@ -102,24 +108,35 @@ def _keyed(docs: DataFrame) -> DataFrame:
 
 def repeated_passages(docs: DataFrame, length: int = 50) -> DataFrame:
     """The maximal repeats: ``doc_id``, ``text_key``, and ``start`` and ``end`` in words."""
-    texts = _keyed(docs)
-    anchors = texts.mapInArrow(_anchors(length), "doc_id long, text_key long, anchor long, at long")
-    anchors = saved(anchors, "repeat-anchors")
-    shared = anchors.groupBy("anchor").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high").select("anchor")
+    texts = _keyed(docs.where("doc_id is not null"))
+    stretches = saved(texts.mapInArrow(_stretches(length), _STRETCH), "repeat-stretches")
+    seeds = stretches.groupBy("anchor").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high").select("anchor")
     # a stored side lets Spark split an anchor that very many texts share
-    shared = small_or_plain(saved(shared, "repeat-shared"))
-    seeds = saved(anchors.join(shared, "anchor").groupBy("doc_id", "text_key").agg(F.collect_set("at").alias("seeds")), "repeat-seeds")
-    runs = texts.join(small_or_plain(seeds, F.size("seeds")), ["doc_id", "text_key"]).mapInArrow(_extended(length), "doc_id long, text_key long, run long, at long")
+    seeds = small_or_plain(saved(seeds, "repeat-seeds"))
+    shared = saved(stretches.join(seeds, "anchor"), "repeat-shared")
+    holders = saved(shared.groupBy("anchor", "words").agg(F.min("doc_id").alias("holder")), "repeat-holders")
+    held = saved(shared.join(small_or_plain(holders), ["anchor", "words"]).select("doc_id", "text_key", "anchor", "at", "runs", (F.col("doc_id") == F.col("holder")).alias("first")), "repeat-held")
+
+    # an anchor that always has the same words around it has nothing left to extend
+    varied = holders.groupBy("anchor").agg(F.min("words").alias("low"), F.max("words").alias("high")).where("low < high").select("anchor")
+    edges = held.where("first").join(small_or_plain(saved(varied, "repeat-varied")), "anchor", "left_semi")
+    edges = saved(edges.groupBy("doc_id", "text_key").agg(F.collect_list(F.struct("at", "runs")).alias("stretches")), "repeat-edges")
+    runs = texts.join(small_or_plain(edges, F.size("stretches")), ["doc_id", "text_key"]).mapInArrow(_runs(length), _RUN)
     runs = saved(runs, "repeat-runs")
     first = runs.groupBy("run").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last").select("run", "first")
-    later = runs.join(first, "run").where("doc_id > first")
+    later = runs.join(small_or_plain(saved(first, "repeat-first")), "run").where("doc_id > first")
+
     by_text = Window.partitionBy("doc_id", "text_key")
+    earlier = by_text.orderBy("start", "stop").rowsBetween(Window.unboundedPreceding, -1)
+    repeated = held.where("not first").select("doc_id", "text_key", F.col("at").alias("start"), (F.col("at") + F.col("runs")).alias("stop"))
+    repeated = repeated.union(later.select("doc_id", "text_key", "at", F.col("at") + 1))
+    apart = F.coalesce(F.col("start") > F.max("stop").over(earlier) + length - 1, F.lit(True))
     return (
-        later.withColumn("island", F.col("at") - F.dense_rank().over(by_text.orderBy("at")))
+        repeated.withColumn("apart", apart.cast("int"))
+        .withColumn("island", F.sum("apart").over(by_text.orderBy("start", "stop").rowsBetween(Window.unboundedPreceding, 0)))
         .groupBy("doc_id", "text_key", "island")
-        .agg(F.min("at").alias("start"), (F.max("at") + length).alias("end"))
-        .withColumn("before", F.coalesce(F.max("end").over(by_text.orderBy("start").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
-        .select("doc_id", "text_key", F.greatest("start", "before").alias("start"), "end")
+        .agg(F.min("start").alias("start"), (F.max("stop") + length - 1).alias("end"))
+        .select("doc_id", "text_key", "start", "end")
     )
 
 
@@ -127,23 +144,17 @@ def without_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
     """Remove every word in a run of ``length`` words that also starts in an earlier document.
 
     Runs are judged on the texts as given, not on what other removals leave. Words are
-    separated by ASCII white space and compared unchanged. ``docs`` needs ``doc_id`` and
-    ``text``; other columns are ignored. Null, empty and short texts lose nothing. Rows
+    separated by ASCII white space and compared unchanged. ``length`` is 12 at least. ``docs`` needs
+    ``doc_id`` and ``text``; other columns are ignored. Null, empty and short texts lose nothing. Rows
     with the same id never count as earlier than each other, and a row without an id is
     kept whole and is no source for others.
 
     Returns ``doc_id``, ``n_words``, ``n_removed`` and ``kept_text``, the words left, joined by
     one space, for every row.
     """
-    texts = _keyed(docs).withColumn("digest", F.sha2("text", 256))
-    copies = texts.groupBy("digest").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last").select("digest", "first")
-    copies = small_or_plain(saved(copies, "repeat-copies"))
-    marked = texts.join(copies, "digest", "left").withColumn("copied", F.coalesce(F.col("doc_id") > F.col("first"), F.lit(False)))
-    # a whole copy of an earlier text repeats all of its runs, so only the first copy is searched
-    spans = repeated_passages(marked.where("not copied"), length).groupBy("doc_id", "text_key").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
+    spans = repeated_passages(docs, length).groupBy("doc_id", "text_key").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
     spans = small_or_plain(saved(spans, "repeat-spans"), 2 * F.size("spans"))
-    whole = F.when(F.col("copied"), F.lit(length)).alias("whole")
-    return marked.join(spans, ["doc_id", "text_key"], "left").select("doc_id", "text", "spans", whole).mapInArrow(_cut, "doc_id long, n_words long, n_removed long, kept_text string")
+    return _keyed(docs).join(spans, ["doc_id", "text_key"], "left").select("doc_id", "text", "spans").mapInArrow(_cut, "doc_id long, n_words long, n_removed long, kept_text string")
 
 
 def repeat_report(docs: DataFrame, length: int = 50) -> DataFrame:
