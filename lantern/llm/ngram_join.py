@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lantern.llm.components import components
-from lantern.llm.storage import saved, small_or_plain
+from lantern.llm.storage import saved, short_batches, small_or_plain
 from lantern.llm.tokenizer import forget_encoders
 from lantern.llm.words import mix, shingle_sets, text_rows
 
@@ -248,6 +248,12 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
 
     Returns ``doc_id``, ``n_shingles`` and ``component_id``, the least id of the group.
     """
+    # all steps in Python run before this returns
+    with short_batches(docs.sparkSession):
+        return _grouped(docs, size, percent)
+
+
+def _grouped(docs: DataFrame, size: int, percent: int) -> DataFrame:
     texts = docs.select("doc_id", "text")
     sets = saved(texts.mapInArrow(_sizes(size), "doc_id long, n long, node long"), "ngram-sets")
     owners = saved(sets.where("n > 0").groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.first("n").alias("n")), "ngram-nodes")

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lantern.session import new_work_dir
@@ -10,6 +13,22 @@ from lantern.session import new_work_dir
 #: Tables with so many values, some tens of megabytes, may be sent to every executor.
 MAX_BROADCAST_VALUES = 2_000_000
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+@contextmanager
+def short_batches(spark: SparkSession, size: int = 4 << 20) -> Iterator[None]:
+    """Send rows to Python in batches of about ``size`` bytes for the jobs that run inside.
+
+    By default a batch may hold 64 MB of long texts, at once in the JVM and in the Python worker.
+    """
+    before = spark.conf.get(_BATCH_BYTES)
+    spark.conf.set(_BATCH_BYTES, size)
+    try:
+        yield
+    finally:
+        spark.conf.set(_BATCH_BYTES, before)
+
 
 def saved(frame: DataFrame, name: str) -> DataFrame:
     """Write a frame to the cluster's shared folder and read it back, cutting its lineage.
