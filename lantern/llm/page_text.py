@@ -11,6 +11,7 @@ never content.
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
@@ -26,14 +27,16 @@ HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 #: Elements, and whole names in class, id or role, of parts that are not the article.
 SKIPPED = {"head", "title", "script", "style", "noscript", "template", "nav", "header", "footer", "aside", "form", "button", "select", "textarea", "iframe", "object", "svg", "canvas", "menu", "dialog"}
 SKIPPED_NAMES = {
-    "ad", "ads", "advert", "advertisement", "banner", "breadcrumb", "breadcrumbs", "comment", "comments", "consent", "cookie", "cookies", "footer",
-    "header", "menu", "modal", "nav", "navbar", "navigation", "newsletter", "popup", "promo", "related", "share", "sharing", "sidebar", "social", "sponsored", "subscribe",
-    "ad-banner", "ad-container", "ad-slot", "ad-unit", "ad-wrapper", "comment-form", "comment-list", "comment-section", "comments-area", "comments-list", "comments-section",
+    "ad", "ads", "advert", "advertisement", "alert", "banner", "breadcrumb", "breadcrumbs", "comment", "comments", "consent", "cookie", "cookies", "footer",
+    "header", "menu", "modal", "nav", "navbar", "navigation", "newsletter", "notice", "notices", "popup", "promo", "related", "share", "sharing", "sidebar", "social", "sponsored", "subscribe",
+    "ad-banner", "ad-box", "ad-container", "ad-slot", "ad-unit", "ad-wrapper", "comment-form", "comment-list", "comment-section", "commentlist", "comments-area", "comments-list", "comments-section",
     "cookie-banner", "cookie-bar", "cookie-consent", "cookie-notice", "main-menu", "main-nav", "main-navigation", "nav-bar", "nav-menu", "newsletter-form", "newsletter-signup",
     "page-footer", "page-header", "post-comments", "post-navigation", "primary-navigation", "related-articles", "related-content", "related-links", "related-posts", "related-stories",
     "share-bar", "share-buttons", "share-links", "side-bar", "site-footer", "site-header", "site-nav", "site-navigation", "social-buttons", "social-icons", "social-links", "social-media", "social-share",
     "sidebar-left", "sidebar-right", "left-sidebar", "right-sidebar", "top-menu", "top-nav", "widget-area",
 }
+#: Parts of an article that may be named by an id. It can also be made from the part's own title.
+NAMED_BY_ID = {"div", "section", "ol", "ul"}
 SMOOTHING = np.exp(-0.5 * np.arange(-2, 3) ** 2)
 #: An article element is the article if it has this share of the dense text.
 MOST = 0.6
@@ -47,6 +50,8 @@ class _Lines(HTMLParser):
         self.lines: list[tuple[str, int, tuple[int, ...]]] = []
         self.names: list[str] = []
         self._open: list[tuple[str, bool]] = []
+        #: Sections named like a skipped part by their id, until a heading explains the name.
+        self._doubtful: dict[int, str] = {}
         self._path: tuple[int, ...] = ()
         self._skipped = 0
         self._text: list[str] = []
@@ -67,12 +72,18 @@ class _Lines(HTMLParser):
             return
         self._end_line()
         inside = any(name in ARTICLES for name, _ in self._open)
-        # ids of headings and of parts of an article are often made from their titles
-        telling = ("class", "role") if inside or tag in HEADINGS else ("class", "id", "role")
-        names = " ".join(value or "" for key, value in attrs if key in telling).lower().replace("_", "-").split()
+        named = {key: (value or "").lower().replace("_", "-").split() for key, value in attrs if key in ("class", "id", "role")}
+        ids = SKIPPED_NAMES.intersection(named.pop("id", []))
+        names = SKIPPED_NAMES.intersection(sum(named.values(), []))
+        # inside an article most ids are made from titles, but reader comments are never its text
+        if not inside or any("comment" in name for name in ids):
+            names |= ids
         own_header = tag == "header" and inside
-        skipped = tag in SKIPPED and not own_header or tag not in ("html", "body", *ARTICLES) and not SKIPPED_NAMES.isdisjoint(names)
-        if skipped or tag in SECTIONS:
+        skipped = tag in SKIPPED and not own_header or tag not in ("html", "body", *ARTICLES, *HEADINGS) and bool(names)
+        doubtful = bool(ids) and not skipped and inside and tag in NAMED_BY_ID
+        if doubtful:
+            self._doubtful[len(self.names)] = min(ids)
+        if skipped or doubtful or tag in SECTIONS:
             self._open.append((tag, skipped))
             self._skipped += skipped
             self._path += (len(self.names),)
@@ -82,6 +93,9 @@ class _Lines(HTMLParser):
         self._tags += 1
         if tag in INLINE or tag in VOID:
             return
+        if tag in HEADINGS:
+            title = re.sub(r"\W+", "-", "".join(self._text).strip().lower()).strip("-")
+            self._doubtful = {section: name for section, name in self._doubtful.items() if section not in self._path or name != title}
         self._end_line()
         if any(name == tag for name, _ in self._open):
             while self._open:
@@ -98,6 +112,7 @@ class _Lines(HTMLParser):
     def close(self) -> None:
         super().close()
         self._end_line()
+        self.lines = [line for line in self.lines if self._doubtful.keys().isdisjoint(line[2])]
 
 
 def main_text(html: str) -> str:
