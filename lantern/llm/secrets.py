@@ -32,6 +32,8 @@ NAMES = [b"password", b"passwd", b"secret", b"token", b"apikey", b"api_key"]
 CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{12,}")
 #: An automaton is learned from at most so many distinct examples.
 EXAMPLES = 1500
+#: Longer values are judged as a whole too, but are no examples.
+LONGEST_EXAMPLE = 512
 #: Mean log-likelihood a character by which a credential must beat ordinary text.
 MARGIN = 0.5
 
@@ -79,14 +81,14 @@ def _matched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _ordinary(rows: DataFrame) -> list[str]:
     """The tokens outside pattern matches that most documents hold, two at least."""
-    held = rows.select(F.explode(F.array_distinct(F.transform("rest", lambda x: F.substring(x["value"], 1, 128)))).alias("value"))
+    held = rows.select(F.explode(F.array_distinct("rest.value")).alias("value")).where(F.length("value") <= LONGEST_EXAMPLE)
     common = held.groupBy("value").agg(F.count("*").alias("documents")).where("documents > 1")
     return [x["value"] for x in common.orderBy(F.desc("documents"), F.xxhash64("value"), "value").limit(EXAMPLES).collect()]
 
 
 def _credentials(rows: DataFrame) -> list[tuple[str, str]]:
     """A choice of distinct pattern matches of each kind, by their hash."""
-    values = rows.select(F.explode("base").alias("x")).select("x.kind", F.substring("x.value", 1, 128).alias("value")).distinct()
+    values = rows.select(F.explode("base").alias("x")).select("x.kind", "x.value").where(F.length("value") <= LONGEST_EXAMPLE).distinct()
     kinds = [values.where(F.col("kind") == kind).orderBy(F.xxhash64("value"), "value").limit(EXAMPLES) for kind in KINDS[:-1]]
     return [tuple(x) for part in kinds for x in part.collect()]
 
@@ -97,7 +99,8 @@ def _judged(credentials: list[tuple[str, str]], ordinary: list[str]) -> Callable
     models = []
     for kind in KINDS[:-1]:
         values = [value for name, value in credentials if name == kind]
-        if values:
+        # without a model of ordinary text, any long word would pass for a credential
+        if values and ordinary:
             model = Automaton(values)
             # one in a hundred credentials may fall below the bound
             models.append((model, sorted(map(model.score, values))[len(values) // 100]))
@@ -119,8 +122,9 @@ def secret_spans(docs: DataFrame) -> DataFrame:
     """Find credentials in every whole text.
 
     ``docs`` needs ``doc_id`` and ``text``; other columns are ignored. Null counts as the empty
-    text. Without any pattern match in the corpus there is nothing to learn from, and only
-    the patterns count. Places are code points, ends exclusive.
+    text. Without any pattern match in the corpus, or any long token that two documents
+    hold, there is nothing to learn from, and only the patterns count. Formats are learned
+    from values of up to ``LONGEST_EXAMPLE`` characters. Places are code points, ends exclusive.
 
     Returns for every row ``doc_id``, ``base`` (pattern matches) and ``rest`` (learned formats).
     """
