@@ -1,7 +1,8 @@
 """License statements in texts, by ordered signature rules.
 
-A rule is a regular expression over the words of a text. Rules are tried only on texts
-that hold their keyword. What lies wholly inside a detection of a rule with higher priority
+A rule is a regular expression over the words of a text: a license's name in one of its
+uses, its short identifier after "license", or the opening words of its standard text. A rule
+is tried only on texts that hold one of its keywords. What lies wholly inside a detection of a rule with higher priority
 is dropped, so "gnu general public license version 3" is not also reported as a version-less
 license. Detections that only share a word both stand, as in "BSD License, Apache 2.0".
 """
@@ -64,19 +65,61 @@ NAMES = {
     "public-domain": r"(?:in|into|to) the public domain",
     "proprietary": r"all rights reserved",
 }
+#: Identifiers that name a license only after words like "license:".
+IDENTIFIERS = {
+    "mit": r"mit", "isc": r"isc", "zlib": r"zlib", "boost-1": r"bsl 1 0", "unlicense": r"unlicense", "python": r"psf 2 0",
+    "postgresql": r"postgresql", "ofl": r"ofl 1 1", "apache-1.1": r"apache 1 1", "artistic-2": r"artistic 2 0", "proprietary": r"proprietary",
+}
+#: Opening words of standard license texts.
+OPENINGS = {
+    "mit": r"permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files",
+    "boost-1": r"permission is hereby granted free of charge to any person or organization obtaining a copy of the software and accompanying documentation",
+    "bsd": r"redistribution and use in source and binary forms with or without modification are permitted",
+    "isc": r"permission to use copy modify and (?:or )?distribute this software for any purpose with or without fee is hereby granted",
+    "unlicense": r"this is free and unencumbered software released into the public domain",
+}
+#: One of these stands in every match of the label's rules.
+KEYWORDS = {
+    "agpl-3": ["affero", "agpl"], "lgpl-2.1": ["general public", "lgpl"], "lgpl-3": ["general public", "lgpl"], "lgpl": ["general public", "lgpl"],
+    "gpl-2": ["general public", "gpl"], "gpl-3": ["general public", "gpl"], "gpl": ["general public", "gpl"], "gfdl": ["free documentation", "gfdl"],
+    "apache-1.1": ["apache"], "apache-2": ["apache"],
+    "cc-by-nc-nd": [" cc ", "creative commons"], "cc-by-nc-sa": [" cc ", "creative commons"], "cc-by-nc": [" cc ", "creative commons"],
+    "cc-by-nd": [" cc ", "creative commons"], "cc-by-sa": [" cc ", "creative commons"], "cc-by": [" cc ", "creative commons"], "cc0": ["cc0", "creative commons"],
+    "mit": [" mit ", "expat", "hereby granted"],
+    "bsd-2-clause": ["bsd"], "bsd-3-clause": ["bsd"], "bsd-4-clause": ["bsd"], "0bsd": ["bsd"], "bsd": ["bsd", "redistribution and use"],
+    "isc": [" isc ", "hereby granted"], "mpl-1.1": ["mozilla", " mpl"], "mpl-2": ["mozilla", " mpl"], "epl-1": ["eclipse", " epl"], "epl-2": ["eclipse", " epl"],
+    "cddl": ["common development", "cddl"], "eupl": ["european union", "eupl"], "artistic-2": ["artistic"], "artistic": ["artistic"],
+    "boost-1": ["boost", " bsl ", "hereby granted"], "zlib": ["zlib"], "unlicense": ["unlicense", "unencumbered"], "wtfpl": ["wtfpl"],
+    "odbl": ["open database", "odbl"], "ofl": ["open font", " ofl "], "python": ["python", " psf "], "postgresql": ["postgresql"],
+    "public-domain": ["public domain"], "proprietary": ["all rights reserved", "proprietary"],
+}
 #: How a name may be used, the surest first, with the confidence it gives.
 USES = [
     (r"spdx license identifier (?:{})", 1.0),
     (r"(?:licensed|released|distributed|published|available|provided|covered|issued|offered) under (?:the )?(?:terms (?:and conditions )?of )?(?:the )?(?:{})", 0.95),
     (r"under (?:the )?(?:terms (?:and conditions )?of )?(?:the )?(?:{})", 0.9),
-    (r"(?:license|licence|licensing) (?:is )?(?:the )?(?:{})", 0.8),
+    (r"(?:license|licensing) (?:is )?(?:the )?(?:{})", 0.8),
     (r"subject to (?:the )?(?:terms of )?(?:the )?(?:{})", 0.8),
     (r"(?:{})", 0.6),
 ]
-#: Rules in order of priority: label, confidence, expression.
-RULES = [(label, sure, re.compile(rf"(?<= )(?:{use.format(name)})(?= )".encode())) for use, sure in USES for label, name in NAMES.items()]
-#: A text without any of these has no license statement.
-KEYWORDS = [b"licen", b"cc by", b"cc0", b"gpl", b"creative commons", b"public domain", b"all rights reserved", b"apache", b"bsd", b"gfdl", b" mpl", b" epl", b"cddl", b"eupl", b"wtfpl", b"odbl"]
+
+
+def _rules() -> Iterator[tuple[str, float, str]]:
+    """Label, confidence and expression, in order of priority."""
+    yield from ((label, 1.0, opening) for label, opening in OPENINGS.items())
+    for use, sure in USES:
+        # the license's own name first, so that "license mit license" is one statement
+        yield from ((label, sure, use.format(name)) for label, name in NAMES.items())
+        if "license" in use:
+            yield from ((label, sure, use.format(name)) for label, name in IDENTIFIERS.items())
+
+
+#: Keywords, label, confidence and expression; "license" may be spelled "licence".
+RULES = [
+    ([key.encode() for key in KEYWORDS[label]], label, sure, re.compile(rf"(?<= )(?:{rule.replace('license', 'licen[cs]e')})(?= )".encode()))
+    for label, sure, rule in _rules()
+]
+ALL_KEYWORDS = sorted({key for keys, *_ in RULES for key in keys})
 #: Word bytes in lower case, all others as a space.
 FOLD = bytes(c + 32 if 65 <= c <= 90 else c if 48 <= c <= 57 or 97 <= c <= 122 or c >= 128 else 32 for c in range(256))
 
@@ -99,7 +142,10 @@ def phrase_places(text: bytes) -> list[tuple[int, str]]:
 def detections(text: bytes) -> list[tuple[str, float, int, int]]:
     """Label, confidence and byte range of the statements that no stronger one contains."""
     kept: list[tuple[str, float, int, int]] = []
-    for label, sure, rule in RULES:
+    held = {key for key in ALL_KEYWORDS if key in text}
+    for keys, label, sure, rule in RULES if held else []:
+        if held.isdisjoint(keys):
+            continue
         for match in rule.finditer(text):
             start, end = match.span()
             if not any(a <= start and end <= b for _, _, a, b in kept):
@@ -113,9 +159,7 @@ def _scanned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for ident, start, end in zip(rows.column("doc_id").to_pylist(), bounds[:-1].tolist(), bounds[1:].tolist(), strict=True):
             words = folded[start:end].split()
             text = b" " + b" ".join(words) + b" "
-            base, more = [], []
-            if any(key in text for key in KEYWORDS):
-                base, more = phrase_places(text), detections(text)
+            base, more = phrase_places(text), detections(text)
             labels = {label for _, label in base}
             spans = [{"label": label, "start": text.count(b" ", 0, a) - 1, "end": text.count(b" ", 0, b)} for label, _, a, b in sorted(more, key=lambda x: x[2:])]
             out.append((

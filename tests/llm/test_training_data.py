@@ -15,7 +15,7 @@ from tokenizers import Tokenizer
 from lantern.llm.automata import Automaton
 from lantern.llm.decontamination import benchmark_matches
 from lantern.llm.exact_copies import exact_copies
-from lantern.llm.licenses import license_statements
+from lantern.llm.licenses import FOLD, detections, license_statements
 from lantern.llm.ngram_join import near_duplicates
 from lantern.llm.packing import packed
 from lantern.llm.page_text import main_text, page_texts
@@ -186,6 +186,13 @@ def test_many_unlabelled_secrets_are_found(spark):
     assert all(found[k] == "assign:0:20" for k in range(60))
 
 
+def test_long_words_are_no_secrets_without_a_model_of_ordinary_text(spark):
+    # invented credentials
+    rows = [(k, f"token=abcdefghij{'klmnopqrst'[k]}xyz") for k in range(9)] + [(9, "considerably"), (10, "misunderstanding")]
+    found = {x.doc_id: x.spans for x in secret_report(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found[9] == found[10] == "" and found[0] == "assign:0:20"
+
+
 def test_automaton_prefers_its_own_format():
     rng = random.Random(3)
     # invented keys: two letters, then digits
@@ -213,6 +220,19 @@ def test_ids_made_from_titles_are_no_page_parts():
         assert main_text(f"<{tag}>{inner}<div class='related-posts'><p>{line}</p></div></{tag}>").split("\n\n") == wanted
 
 
+@pytest.mark.parametrize("part", ["section id='comments'", "div class='notice'", "div role='alert'", "div class='ad-box'", "ol class='commentlist'", "div id='newsletter'", "ul id='related'"])
+def test_comments_and_notices_are_left_out(part):
+    line = "An ordinary sentence of the text, long enough to count. " * 3
+    other = f"<{part}><p>Someone else wrote this, which is long enough to count as well.</p></{part.split()[0]}>"
+    for tag in ("article", "main"):
+        assert main_text(f"<{tag}><p>{line}</p>{other}<p>{line}</p></{tag}>").split("\n\n") == [line.strip()] * 2
+
+
+def test_a_part_named_after_its_own_title_stays():
+    line = "An ordinary sentence of the text, long enough to count. " * 3
+    assert main_text(f"<article><p>{line}</p><section id='newsletter'><h2>Newsletter</h2><p>{line}</p></section></article>").count("ordinary") == 6
+
+
 def test_odd_pages(spark):
     rows = spark.createDataFrame([(1, "u", None), (2, None, ""), (3, "u", "<p")], "page_id long, url string, html string")
     assert [x.n_chars for x in page_texts(rows).orderBy("page_id").collect()][:2] == [0, 0]
@@ -236,6 +256,17 @@ def test_quality_is_learned_from_trusted_texts_alone(spark):
     assert np.allclose(first, second, atol=1e-3)
 
 
+@pytest.mark.parametrize(("text", "label"), [
+    ("SPDX-License-Identifier: MIT", "mit"), ("License: MIT", "mit"), ("under an MIT licence", "mit"), ("CC Attribution-ShareAlike 4.0", "cc-by-sa"),
+    ("Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files", "mit"),
+    ("Redistribution and use in source and binary forms, with or without modification, are permitted", "bsd"),
+    ("BSD License, Apache 2.0", "apache-2,bsd"), ("SPDX-License-Identifier: BSL-1.0", "boost-1"), ("A mit on her hand, no license.", ""),
+])
+def test_license_names_and_texts(text, label):
+    words = b" " + b" ".join(text.encode().translate(FOLD).split()) + b" "
+    assert ",".join(sorted({x[0] for x in detections(words)})) == label
+
+
 def test_empty_tables(spark, docs, tokenizer):
     none = docs.limit(0)
     for run in (exact_copies, near_duplicates, without_repeats, license_statements, secret_report, lambda x: packed(x, tokenizer), lambda x: quality_scores(x, None)):
