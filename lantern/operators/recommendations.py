@@ -34,8 +34,9 @@ CAUTION = 5
 WITHHELD = 10
 USERS_PER_BLOCK = 1 << 16
 MOVIES_PER_BLOCK = 1 << 16
-#: Scores of so many users are held at a time.
+#: Scores of so many users for so many movies are held at a time.
 _USERS_AT_ONCE = 256
+_MOVIES_AT_ONCE = 1 << 10
 
 
 @dataclass
@@ -103,7 +104,7 @@ def _best(mean: float, k: int) -> Callable:
 
     def run(users: pa.Table, movies: pa.Table) -> pa.Table:
         found = []
-        if users.num_rows and movies.num_rows:
+        if users.num_rows and movies.num_rows and k:
             movies = movies.sort_by("movie_id")
             ids, names = movies.column("movie_id").to_numpy(), users.column("user_id").to_numpy()
             traits = matrix(movies, lambda x: [np.ones(len(x)), x])
@@ -114,12 +115,25 @@ def _best(mean: float, k: int) -> Callable:
             rated = seen.flatten().to_numpy()
             places = np.minimum(np.searchsorted(ids, rated), len(ids) - 1)
             rows, places = rows[ids[places] == rated], places[ids[places] == rated]
+            # liked movies first: the later ones seldom enter anyone's best
+            order = np.argsort(-traits[:, -1])
+            ids, traits, places = ids[order], traits[order], np.argsort(order)[places]
+            kept = min(k, len(ids))
             for start in range(0, len(names), _USERS_AT_ONCE):
-                scores = mean + tastes[start : start + _USERS_AT_ONCE] @ traits.T
+                some = tastes[start : start + _USERS_AT_ONCE]
                 own = slice(*np.searchsorted(rows, [start, start + _USERS_AT_ONCE]))
-                scores[rows[own] - start, places[own]] = -np.inf
-                top = np.argpartition(-scores, min(k, len(ids)) - 1, axis=1)[:, :k]
-                values = np.take_along_axis(scores, top, 1)
+                own_rows, own_places = rows[own] - start, places[own]
+                values, top = np.full((len(some), kept), -np.inf), np.zeros((len(some), kept), int)
+                for first in range(0, len(ids), _MOVIES_AT_ONCE):
+                    scores = mean + some @ traits[first : first + _MOVIES_AT_ONCE].T
+                    here = (own_places >= first) & (own_places < first + _MOVIES_AT_ONCE)
+                    scores[own_rows[here], own_places[here] - first] = -np.inf
+                    better = scores > values.min(1, keepdims=True)
+                    user, column = np.flatnonzero(better.any(1)), np.flatnonzero(better.any(0))
+                    both = np.hstack([values[user], scores[np.ix_(user, column)]])
+                    where = np.hstack([top[user], np.broadcast_to(first + column, (len(user), len(column)))])
+                    best = np.argpartition(both, -kept, axis=1)[:, -kept:]
+                    values[user], top[user] = np.take_along_axis(both, best, 1), np.take_along_axis(where, best, 1)
                 user, column = np.nonzero(np.isfinite(values))
                 found.append((names[start + user], ids[top[user, column]], values[user, column]))
         columns = map(np.concatenate, zip(*found, strict=True)) if found else (np.zeros(0, x) for x in ("i8", "i8", "f8"))

@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import random
+import tracemalloc
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from lantern.operators import recommendations as rec
@@ -41,6 +44,33 @@ def test_users_get_the_unseen_movies_they_like(spark, ratings, monkeypatch, bloc
         assert sum((user - x.movie_id) % 2 == 0 for x in found) >= min(5, liked) - 1
 
 
+def test_few_scores_are_held_at_a_time():
+    rng = np.random.default_rng(3)
+
+    def side(name, n):
+        features = pa.array(list(rng.normal(size=(n, 8)).astype("f4")), pa.list_(pa.float32()))
+        return pa.table({f"{name}_id": rng.permutation(n) + 5, "offset": rng.normal(size=n), "features": features})
+
+    users, movies = side("user", 300), side("movie", 20_000)
+    seen = [sorted(set(rng.integers(0, 30_000, 40).tolist())) for _ in range(300)]
+    users = users.append_column("seen", pa.array(seen, pa.list_(pa.int64())))
+    tracemalloc.start()
+    found = rec._best(3.5, 10)(users, movies)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 40_000_000  # the scores of 256 users for all these movies
+
+    tastes, traits = (np.array(x["features"].to_pylist()) for x in (users, movies))
+    scores = 3.5 + users["offset"].to_numpy()[:, None] + movies["offset"].to_numpy() + tastes @ traits.T
+    ids = movies["movie_id"].to_numpy()
+    scores[[np.isin(ids, x) for x in seen]] = -np.inf
+    best = np.argsort(-scores, axis=1)[:, :10]
+    wanted = {(user, movie) for user, places in zip(users["user_id"].to_pylist(), best, strict=True) for movie in ids[places].tolist()}
+    assert found.num_rows == len(wanted)
+    assert set(zip(found["user_id"].to_pylist(), found["movie_id"].to_pylist(), strict=True)) == wanted
+    assert found["predicted"].to_numpy().min() == pytest.approx(np.take_along_axis(scores, best, 1).min())
+
+
 def test_predictions_beat_the_mean(ratings):
     found = rec.prediction_errors(ratings).first()
     assert found.withheld > 50 and found.error < 0.7 < 1.2 < found.error_of_mean
