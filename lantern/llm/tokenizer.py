@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import os
 from collections.abc import Callable
 from itertools import pairwise
 from pathlib import Path
@@ -63,6 +64,8 @@ def _library(file: TokenizerFile) -> Callable[[list[str]], list[list[int]]]:
 
         model = sentencepiece.SentencePieceProcessor(model_proto=file.content)
         return lambda texts: model.encode(texts, num_threads=1)
+    # the other cores have tasks of their own
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     from tokenizers import Tokenizer
 
     model = Tokenizer.from_str(file.content.decode())
@@ -78,14 +81,49 @@ def _stops_after_letters(data: np.ndarray) -> np.ndarray:
     return at[LETTERS[data[at - 1]] | (LATIN[data[at - 1]] & (data[at - 2] == 0xC3))]
 
 
+class KnownWords:
+    """Words by hash, with where the ids of each start in one list of all ids, and how many they are."""
+
+    def __init__(self) -> None:
+        self.hashes = np.zeros(0, np.uint64)
+        self.starts, self.sizes = np.zeros(0, np.int64), np.zeros(0, np.int64)
+        self.ids = np.zeros(0, "<u4")
+        self._again = np.zeros(0, bool)
+
+    def find(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The place of each word here, and which words are here at all."""
+        at = np.searchsorted(self.hashes, hashes)
+        known = np.append(self.hashes, np.uint64(0))[at] == hashes
+        return at, known & (at < len(self.hashes))
+
+    def came_up(self, at: np.ndarray) -> None:
+        """Note that the words at these places were needed again."""
+        self._again[at] = True
+
+    def forget(self) -> None:
+        """Keep only the words that were needed again since the last time."""
+        kept = np.flatnonzero(self._again)
+        sizes = self.sizes[kept]
+        starts = np.cumsum(sizes) - sizes
+        self.ids = self.ids[np.repeat(self.starts[kept] - starts, sizes) + np.arange(sizes.sum())]
+        self.hashes, self.starts, self.sizes, self._again = self.hashes[kept], starts, sizes, np.zeros(len(kept), bool)
+
+    def add(self, hashes: np.ndarray, ids: list[bytes]) -> None:
+        """Add new words, in the order of their hashes."""
+        at = np.searchsorted(self.hashes, hashes)
+        sizes = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
+        self.starts = np.insert(self.starts, at, len(self.ids) + np.cumsum(sizes) - sizes)
+        self.hashes, self.sizes, self._again = np.insert(self.hashes, at, hashes), np.insert(self.sizes, at, sizes), np.insert(self._again, at, False)
+        self.ids = np.concatenate([self.ids, np.frombuffer(b"".join(ids), "<u4")])
+
+
 class WordEncoder:
     """Token ids of whole texts, as packed 32-bit numbers."""
 
     def __init__(self, file: TokenizerFile) -> None:
         self._encode = _library(file)
         self._by_word = file.by_word
-        self._known: dict[bytes, bytes] = {}
-        self._again: set[bytes] = set()
+        self._known = KnownWords()
 
     def _packed(self, texts: list[bytes]) -> list[bytes]:
         return [np.array(ids, "<u4").tobytes() for ids in self._encode([x.decode() for x in texts])]
@@ -115,24 +153,19 @@ class WordEncoder:
         if not self._by_word:
             return self._packed([raw[a:b] for a, b in pairwise(bounds.tolist())])
         starts, ends = word_spans(data, bounds, _stops_after_letters(data))
-        _, one, which = np.unique(exact_hashes(data, starts, ends), return_index=True, return_inverse=True)
-        parts = self._ids([raw[a:b] for a, b in zip(starts[one].tolist(), ends[one].tolist(), strict=True)])
+        hashes, one, which = np.unique(exact_hashes(data, starts, ends), return_index=True, return_inverse=True)
+        at, known = self._known.find(hashes)
+        self._known.came_up(at[known])
+        if not known.all():
+            new = one[~known]
+            if len(self._known.hashes) + len(new) > MAX_CACHED_WORDS:
+                self._known.forget()
+            self._known.add(hashes[~known], self._packed_words([raw[a:b] for a, b in zip(starts[new].tolist(), ends[new].tolist(), strict=True)]))
+            at, _ = self._known.find(hashes)
 
         # put the words' ids one after the other
-        sizes = np.fromiter(map(len, parts), np.int64, len(parts)) // 4
-        counts = sizes[which]
+        at = at[which]
+        counts = self._known.sizes[at]
         before = np.cumsum(np.append(0, counts))
-        place = np.repeat((np.cumsum(sizes) - sizes)[which] - before[:-1], counts) + np.arange(before[-1])
-        ids = np.frombuffer(b"".join(parts), "<u4")[place].tobytes()
+        ids = self._known.ids[np.repeat(self._known.starts[at] - before[:-1], counts) + np.arange(before[-1])].tobytes()
         return [ids[4 * a : 4 * b] for a, b in pairwise(before[np.searchsorted(starts, bounds)].tolist())]
-
-    def _ids(self, words: list[bytes]) -> list[bytes]:
-        """The ids of distinct words, from memory where they are known."""
-        new = [w for w in words if w not in self._known]
-        self._again.update(set(words).difference(new))
-        if len(self._known) + len(new) > MAX_CACHED_WORDS:
-            # words that came up in one run of texts only are forgotten
-            self._known = {w: self._known[w] for w in self._again}
-            self._again = set()
-        self._known.update(zip(new, self._packed_words(new), strict=True))
-        return [self._known[w] for w in words]

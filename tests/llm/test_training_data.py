@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import os
 import random
+import tracemalloc
 import zlib
 from collections import Counter
 
@@ -12,6 +13,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+from lantern.llm import tokenizer as tokenizer_module
 from lantern.llm.automata import Automaton
 from lantern.llm.decontamination import benchmark_matches
 from lantern.llm.exact_copies import exact_copies
@@ -106,6 +108,27 @@ def test_token_counts_are_cached(spark, docs, texts, tokenizer):
     assert spark.read.parquet(cache).count() == stored
 
 
+def test_remembered_words_take_little_memory(tokenizer, monkeypatch):
+    library = Tokenizer.from_str(tokenizer.content.decode())
+    encoder = tokenizer_module.WordEncoder(tokenizer)
+
+    def encoded(texts: list[str]) -> list[list[int]]:
+        data = [x.encode() for x in texts]
+        return [np.frombuffer(x, "<u4").tolist() for x in encoder.encode(np.frombuffer(b"".join(data), np.uint8), np.cumsum([0, *map(len, data)]))]
+
+    plain = lambda texts: [library.encode(x, add_special_tokens=False).ids for x in texts]
+    encoded(["one"])
+    texts = [" ".join(f"word{k:x}" for k in range(a, a + 1000)) for a in range(0, 20_000, 1000)]
+    tracemalloc.start()
+    encoded(texts)
+    held = tracemalloc.get_traced_memory()[0]
+    tracemalloc.stop()
+    assert held < 80 * 20_000
+    monkeypatch.setattr(tokenizer_module, "MAX_CACHED_WORDS", 3000)
+    for some in (texts[:2], texts[3:5] + ["", texts[0]], texts[1:4], [""], ["new words, é\x01 here"] + texts[::-1]):
+        assert encoded(some) == plain(some)
+
+
 def test_packing_is_gapless_and_whole(docs, texts, tokenizer):
     library = Tokenizer.from_str(tokenizer.content.decode())
     ids = {k: [*library.encode(text or "", add_special_tokens=False).ids, 2] for k, text, *_ in texts}
