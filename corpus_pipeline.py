@@ -14,7 +14,7 @@ from lantern.llm.exact_copies import ascii_lower, exact_copies
 from lantern.llm.ngram_join import near_duplicates
 from lantern.llm.packing import pack
 from lantern.llm.quality import fit_quality, good_documents, in_held_out_fold
-from lantern.llm.storage import saved, small_or_plain
+from lantern.llm.storage import saved, short_batches, small_or_plain
 
 
 def quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -62,7 +62,9 @@ def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
     """Drop the documents that hold a benchmark item, also those without an id of their own."""
     rows = _numbered(docs)
     matches = benchmark_matches(rows.select(F.col("row_id").alias("doc_id"), "text"), spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
-    return _without(rows, matches, docs)
+    # the search runs while its matches are written
+    with short_batches(spark):
+        return _without(rows, matches, docs)
 
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

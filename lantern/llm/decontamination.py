@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lantern.llm.tokenizer import forget_encoders
 from lantern.llm.words import chunks
 
 Q = 12
@@ -128,6 +129,7 @@ class ItemIndex:
 
 def _found(index: ItemIndex) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        forget_encoders()
         for rows, data, bounds in chunks(batches):
             text, places = _folded(data)
             cuts = np.searchsorted(places, bounds)

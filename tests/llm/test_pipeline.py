@@ -45,6 +45,21 @@ def test_stages_tell_rows_apart_whatever_their_ids(spark, prose, tmp_path):
         assert stage(spark, none, str(tmp_path)).count() == 0
 
 
+def test_long_texts_are_searched_in_short_batches(spark, tmp_path, monkeypatch):
+    def in_long_batches(docs, benchmark):
+        def run(batches):
+            for batch in batches:
+                if batch.nbytes > 8_000_000:
+                    yield batch.select(["doc_id"])
+
+        return docs.mapInArrow(run, "doc_id long")
+
+    monkeypatch.setattr(corpus_pipeline, "benchmark_matches", in_long_batches)
+    spark.createDataFrame([(1, "an item")], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    docs = spark.range(12).coalesce(1).selectExpr("id as doc_id", "repeat('long text ', 150000) as text")
+    assert corpus_pipeline.decontamination(spark, docs, str(tmp_path)).count() == 12
+
+
 def test_good_documents_keep_their_columns(spark):
     class Short:
         """Takes texts with fewer than three words for good."""
