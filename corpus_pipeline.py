@@ -20,7 +20,9 @@ from lantern.llm.storage import saved, short_batches, small_or_plain
 def quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the quality classifier rejects."""
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet").where(~in_held_out_fold())
-    return good_documents(docs, fit_quality(docs.where(~in_held_out_fold()), labels))
+    # texts go to Python while the good ones are written
+    with short_batches(spark):
+        return saved(good_documents(docs, fit_quality(docs.where(~in_held_out_fold()), labels)), "good")
 
 
 def exact_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -69,7 +71,8 @@ def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Pack what is left into training sequences."""
-    return pack(docs)
+    with short_batches(spark):
+        return saved(pack(docs), "packed")
 
 
 STAGES = [

@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lantern.llm.components import components
+from lantern.llm.memory import release_memory, releasing, releasing_group
 from lantern.llm.storage import saved, short_batches, small_or_plain
 from lantern.llm.tokenizer import forget_encoders
 from lantern.llm.words import mix, shingle_sets, text_rows
@@ -83,6 +84,7 @@ def _blocks(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[list[np.nd
         if total >= BLOCK_NGRAMS:
             yield held
             held, total = [], 0
+            release_memory()
     if held:
         yield held
 
@@ -203,7 +205,7 @@ def _overlaps(texts: DataFrame, owners: DataFrame, pairs: DataFrame, size: int,
     """Per pair of nodes: common n-grams in the given fragments, and each side's n-grams there."""
     used = saved(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(owners, "node").select("doc_id").distinct(), "ngram-owners")
     rows = texts.join(small_or_plain(used), "doc_id", "left_semi")
-    parts = rows.mapInArrow(_fragment_rows(size, first, last), "node long, n long, fragment int, ngrams array<long>")
+    parts = rows.mapInArrow(releasing(_fragment_rows(size, first, last)), "node long, n long, fragment int, ngrams array<long>")
     parts = saved(parts, "ngram-fragments")
     left = parts.select(F.col("node").alias("a"), F.col("n").alias("n_a"), "fragment", F.col("ngrams").alias("left"))
     right = parts.select(F.col("node").alias("b"), F.col("n").alias("n_b"), "fragment", F.col("ngrams").alias("right"))
@@ -255,16 +257,16 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
 
 def _grouped(docs: DataFrame, size: int, percent: int) -> DataFrame:
     texts = docs.select("doc_id", "text")
-    sets = saved(texts.mapInArrow(_sizes(size), "doc_id long, n long, node long"), "ngram-sets")
+    sets = saved(texts.mapInArrow(releasing(_sizes(size)), "doc_id long, n long, node long"), "ngram-sets")
     owners = saved(sets.where("n > 0").groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.first("n").alias("n")), "ngram-nodes")
     buckets = int((owners.agg(F.sum("n")).first()[0] or 0) // BLOCK_NGRAMS) + 8
 
-    counts = texts.mapInArrow(_ngram_counts(size, buckets), _PACKED).groupBy("bucket").applyInArrow(_frequent, "ngram long, n long")
+    counts = texts.mapInArrow(releasing(_ngram_counts(size, buckets)), _PACKED).groupBy("bucket").applyInArrow(releasing_group(_frequent), "ngram long, n long")
     frequent = counts.orderBy(F.desc("n"), "ngram").limit(MAX_FREQUENT).select("ngram").toPandas()
     order = np.sort(frequent["ngram"].to_numpy(np.int64).view(np.uint64))
 
-    inside = texts.mapInArrow(_postings(size, percent, order, buckets, True), _TIED)
-    across = texts.mapInArrow(_postings(size, percent, order, buckets, False), _PACKED).groupBy("bucket").applyInArrow(_met, _TIED)
+    inside = texts.mapInArrow(releasing(_postings(size, percent, order, buckets, True)), _TIED)
+    across = texts.mapInArrow(releasing(_postings(size, percent, order, buckets, False)), _PACKED).groupBy("bucket").applyInArrow(releasing_group(_met), _TIED)
     shared = saved(inside.union(across), "ngram-postings")
 
     stars = shared.where("node <> hub").groupBy(F.col("hub").alias("a"), F.col("node").alias("b")).agg(F.min("hub_at").alias("at_a"), F.min("at").alias("at_b"))

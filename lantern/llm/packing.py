@@ -18,8 +18,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from lantern.llm.memory import releasing
 from lantern.llm.storage import saved, short_batches, small_or_plain
-from lantern.llm.tokenizer import TokenizerFile
+from lantern.llm.tokenizer import TokenizerFile, forget_encoders
 from lantern.llm.words import chunks
 
 #: Each queue is numbered in so many runs, which are then put one after the other.
@@ -169,6 +170,7 @@ def _pieces(schedule: Schedule) -> Callable:
     """Cut every document at the ends of the sequences."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        forget_encoders()
         for whole in batches:
             for at in range(0, whole.num_rows, ROWS):
                 batch = whole.slice(at, ROWS)
@@ -204,7 +206,7 @@ def packed(docs: DataFrame, file: TokenizerFile, window: int = 4096, end_id: int
     """
     shares = shares or {}
     texts = docs.select("doc_id", "text", F.coalesce("source", F.lit("")).alias("source"))
-    encoded = texts.mapInArrow(_encoded(file, end_id), "doc_id long, source string, n long, ids binary")
+    encoded = texts.mapInArrow(releasing(_encoded(file, end_id)), "doc_id long, source string, n long, ids binary")
     with short_batches(docs.sparkSession):
         encoded = saved(encoded.withColumn("row", F.monotonically_increasing_id()), "packing-ids")
 
@@ -231,7 +233,7 @@ def packed(docs: DataFrame, file: TokenizerFile, window: int = 4096, end_id: int
     runs = saved(runs.withColumn("ahead", ahead), "packing-runs")
     inside = F.sum("n").over(Window.partitionBy("queue", "run").orderBy("time", "row")) - F.col("n")
     places = saved(numbered.withColumn("inside", inside).join(F.broadcast(runs), ["queue", "run"]).select("row", "queue", (F.col("ahead") + F.col("inside")).alias("before")), "packing-places")
-    return encoded.join(small_or_plain(places), "row").select("doc_id", "n", "before", "queue", "ids").mapInArrow(_pieces(Schedule(totals, window, weights)), PIECES)
+    return encoded.join(small_or_plain(places), "row").select("doc_id", "n", "before", "queue", "ids").mapInArrow(releasing(_pieces(Schedule(totals, window, weights))), PIECES)
 
 
 def packed_documents(spark: SparkSession, sf_dir: str) -> DataFrame:

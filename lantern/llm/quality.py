@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import ArrowUDFType
 
+from lantern.llm.memory import releasing
 from lantern.llm.tokenizer import forget_encoders
 from lantern.llm.words import TextRows, text_rows
 
@@ -122,7 +123,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame) -> PositiveUnlabelled | None
     drawn = docs.where("doc_id is not null").select("doc_id").distinct().orderBy(F.xxhash64("doc_id", F.lit("drawn")), "doc_id").limit(MAX_TRAINING_ROWS)
     marks = trusted.union(drawn.select("doc_id", F.lit(2).alias("mark"))).groupBy("doc_id").agg(F.sum("mark").cast("int").alias("mark"))
     rows = docs.select("doc_id", "text").join(F.broadcast(marks), "doc_id").select("mark", "text")
-    table = rows.mapInArrow(_measured, "mark int, features array<double>").toPandas()
+    table = rows.mapInArrow(releasing(_measured), "mark int, features array<double>").toPandas()
     good, unlabelled = table["mark"].to_numpy() % 2 == 1, table["mark"].to_numpy() >= 2
     if not good.any():
         return None
@@ -163,7 +164,7 @@ def good_documents(docs: DataFrame, model: PositiveUnlabelled | None) -> DataFra
             found = [model.score(_features(text)) >= 0.5 for text in text_rows(iter([pa.record_batch({"text": column})]), fold_case=True)]
             yield pa.array(np.concatenate([np.zeros(0, bool), *found]))
 
-    return docs.where(F.arrow_udf(verdicts, "boolean", ArrowUDFType.SCALAR_ITER)("text"))
+    return docs.where(F.arrow_udf(releasing(verdicts), "boolean", ArrowUDFType.SCALAR_ITER)("text"))
 
 
 def in_held_out_fold(doc_id: str = "doc_id") -> Column:

@@ -9,8 +9,8 @@ from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
-import pyarrow as pa
 
+from lantern.llm.memory import release_memory
 from lantern.llm.words import exact_hashes, word_spans
 
 #: A worker remembers the ids of so many words.
@@ -55,7 +55,7 @@ def forget_encoders() -> None:
     """
     if _LOADED:
         _LOADED.clear()
-        pa.default_memory_pool().release_unused()
+        release_memory()
 
 
 def _library(file: TokenizerFile) -> Callable[[list[str]], list[list[int]]]:

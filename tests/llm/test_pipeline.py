@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import random
+from pathlib import Path
 
 import numpy as np
 import pytest
 
 import corpus_pipeline
 from lantern.llm.decontamination import benchmark_matches
+from lantern.llm.memory import releasing
 from lantern.llm.packing import Schedule
 from lantern.llm.quality import good_documents
 
@@ -60,6 +62,37 @@ def test_long_texts_are_searched_in_short_batches(spark, tmp_path, monkeypatch):
     assert corpus_pipeline.decontamination(spark, docs, str(tmp_path)).count() == 12
 
 
+@pytest.mark.parametrize(("stage", "step"), [("quality", "good_documents"), ("packing", "pack")])
+def test_long_texts_go_through_stages_in_short_batches(spark, tmp_path, monkeypatch, stage, step):
+    def in_short_batches(docs, *_):
+        def run(batches):
+            for batch in batches:
+                if batch.nbytes <= 8_000_000:
+                    yield batch.select(["doc_id"])
+
+        return docs.mapInArrow(run, "doc_id long")
+
+    monkeypatch.setattr(corpus_pipeline, step, in_short_batches)
+    spark.createDataFrame([], "doc_id long, quality int").write.parquet(f"{tmp_path}/labels.parquet")
+    docs = spark.range(12).coalesce(1).selectExpr("id as doc_id", "repeat('long text ', 150000) as text")
+    assert getattr(corpus_pipeline, stage)(spark, docs, str(tmp_path)).count() == 12
+
+
+def test_workers_give_memory_back_at_the_end_of_a_task():
+    held = lambda: int(Path("/proc/self/statm").read_text().split()[1]) * 4096
+
+    def step(batches):
+        # small blocks with one in use above them stay with the process, unless it gives them back
+        blocks = [bytearray(50_000) for _ in range(4000)]
+        kept.append(blocks[-1])
+        yield from batches
+
+    kept = []
+    before = held()
+    assert list(releasing(step)(iter([1, 2]))) == [1, 2]
+    assert held() - before < 50_000_000
+
+
 def test_good_documents_keep_their_columns(spark):
     class Short:
         """Takes texts with fewer than three words for good."""
