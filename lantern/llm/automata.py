op5_secret_scan: find long tokens once per chunk, and score tokens by their shape

Symptom: the search for credentials took 295 CPU seconds per GB of text, nearly all in Python.
Evidence: of 41 MB of texts, 7.1 s went into searching every text with four regular expressions, and 7.2 s into scoring long tokens, with a logarithm worked out anew for each character and automaton.
Fix: runs of token characters are found for a whole chunk of texts at once; access keys and hex values are searched only inside them, and assignments only in texts that name a credential. Automata keep the likelihood of every step, and tokens of the same character classes are scored once.
Effect: at 0.6 GB of input CPU 510 -> 337 s, shuffle 0.05 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 0.75 -> 0.75 GB, longest task 19 -> 13 s, peak JVM execution memory of a task 42 -> 42 MB; at 6 GB of input CPU 3294 -> 1460 s, shuffle 0.25 -> 0.25 GB, spill 0.00 -> 0.00 GB, read 7.47 -> 7.47 GB, longest task 163 -> 56 s, peak JVM execution memory of a task 134 -> 134 MB; with hot keys, at 0.6 GB of input CPU 233 -> 158 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.19 GB, longest task 9 -> 5 s, peak JVM execution memory of a task 36 -> 36 MB.

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import string
 from collections import Counter
 from dataclasses import dataclass, field
 
@@ -10,15 +11,19 @@ from dataclasses import dataclass, field
 ALPHA = 0.05
 
 
-def symbol(char: str) -> str:
-    """The class of a character: digit, hex letter or other letter by case, or itself."""
-    if char in "0123456789":
-        return "0"
-    if "a" <= char <= "z":
-        return "f" if char <= "f" else "z"
-    if "A" <= char <= "Z":
-        return "F" if char <= "F" else "Z"
-    return char
+_CLASSES = str.maketrans(
+    string.digits + string.ascii_letters, "0" * 10 + "f" * 6 + "z" * 20 + "F" * 6 + "Z" * 20
+)
+#: The share of a step that no example takes, before it is divided by the examples that came so far.
+_UNSEEN = 0.01
+
+
+def shape(text: str) -> str:
+    """The class of every character: digit, hex letter or other letter by case, or itself.
+
+    A shape is its own shape, and scores like all texts that have it.
+    """
+    return text.translate(_CLASSES)
 
 
 @dataclass
@@ -42,7 +47,7 @@ class Automaton:
         for text in examples:
             at = 0
             self._states[0].seen += 1
-            for char in map(symbol, text):
+            for char in shape(text):
                 state = self._states[at]
                 state.counts[char] += 1
                 if char not in state.next:
@@ -51,7 +56,15 @@ class Automaton:
                 at = state.next[char]
                 self._states[at].seen += 1
             self._states[at].ends += 1
-        self._fold()
+        settled = self._fold()
+        #: By state and class: the log-likelihood of the step, and the state it leads to.
+        self._steps = {x: self._likelihoods(self._states[x]) for x in settled}
+        self._unseen = {x: math.log(_UNSEEN / (self._states[x].seen + 1)) for x in settled}
+        del self._states  # only learning needs the tree of examples
+
+    @staticmethod
+    def _likelihoods(state: _State) -> dict[str, tuple[float, int]]:
+        return {char: (math.log((n + _UNSEEN) / (state.seen + 1)), state.next[char]) for char, n in state.counts.items()}
 
     def _alike(self, one: int, two: int) -> bool:
         stack = [(one, two)]
@@ -77,7 +90,8 @@ class Automaton:
                 else:
                     a.next[char] = child
 
-    def _fold(self) -> None:
+    def _fold(self) -> list[int]:
+        """Merge the states; returns those that are left."""
         settled, border = [0], [(0, char) for char in sorted(self._states[0].next)]
         while border:
             parent, char = border.pop(0)
@@ -92,13 +106,16 @@ class Automaton:
                 self._states[parent].next[char] = match
                 self._merge(match, state)
                 border = list(dict.fromkeys(border + [(x, y) for x in settled for y in sorted(self._states[x].next) if self._states[x].next[y] not in settled]))
+        return settled
 
     def score(self, text: str) -> float:
         """Mean log-likelihood of a character's class; unseen steps count as rare."""
         at: int | None = 0
         total = 0.0
-        for char in map(symbol, text):
-            state = self._states[at] if at is not None else _State()
-            total += math.log((state.counts[char] + 0.01) / (state.seen + 1))
-            at = state.next.get(char)
+        for char in shape(text):
+            if at is None:
+                total += math.log(_UNSEEN)
+            else:
+                step, at = self._steps[at].get(char) or (self._unseen[at], None)
+                total += step
         return total / max(1, len(text))

@@ -18,9 +18,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lantern.llm.automata import Automaton
+from lantern.llm.automata import Automaton, shape
 from lantern.llm.storage import saved
-from lantern.llm.words import chunks
+from lantern.llm.words import chunks, word_spans
 
 ASSIGN = re.compile(r"(password|passwd|secret|token|api_?key)[\"']?\x20*[:=]\x20*[\"']?([A-Za-z0-9+/_.=-]+)", re.IGNORECASE | re.ASCII)
 ACCESS = re.compile(r"AKIA[A-Z0-9]{14,}")
@@ -28,8 +28,9 @@ HEX = re.compile(r"[0-9a-f]{16,}")
 #: Order of kinds among matches that start at one place; "learned" ones come from the automata.
 KINDS = ["assign", "access", "hex", "learned"]
 NAMES = [b"password", b"passwd", b"secret", b"token", b"apikey", b"api_key"]
-#: As short as the shortest labelled credential.
-CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{12,}")
+#: A token is a run of so many of these characters, as short as the shortest labelled credential.
+SHORTEST = 12
+TOKEN_CHARACTERS = b"ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-"
 #: An automaton is learned from at most so many distinct examples.
 EXAMPLES = 1500
 #: Longer values are judged as a whole too, but are no examples.
@@ -39,43 +40,54 @@ MARGIN = 0.5
 
 _SPAN = "array<struct<kind:string,start:long,end:long,value:string>>"
 _SPANS = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64()), ("value", pa.string())]))
-_LONG = np.zeros(256, bool)
-_LONG[[ord(x) for x in "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-"]] = True
+#: Bytes with a space in place of everything that no token holds.
+_TOKENS_ONLY = np.full(256, ord(" "), np.uint8)
+_TOKENS_ONLY[list(TOKEN_CHARACTERS)] = list(TOKEN_CHARACTERS)
 
 
-def pattern_matches(text: str) -> list[tuple[str, int, int, str]]:
-    """Kind, start, end and value of every match, by start and then by kind."""
-    found = [("assign", *m.span(), m[2]) for m in ASSIGN.finditer(text) if len(m[2]) >= 12]
-    found += [("access", *m.span(), m[0]) for m in ACCESS.finditer(text)]
-    found += [("hex", *m.span(), m[0]) for m in HEX.finditer(text)]
-    return sorted(found, key=lambda x: (x[1], KINDS.index(x[0])))
+def _tokens(data: np.ndarray, bounds: np.ndarray) -> list[list[tuple[int, int]]]:
+    """The bytes at which the tokens of each row start and end."""
+    starts, ends = word_spans(_TOKENS_ONLY[data], bounds)
+    long = ends - starts >= SHORTEST
+    starts, ends = starts[long], ends[long]
+    first = np.searchsorted(starts, bounds).tolist()
+    spans = list(zip(starts.tolist(), ends.tolist(), strict=True))
+    return [spans[a:b] for a, b in zip(first[:-1], first[1:], strict=True)]
+
+
+def _in_characters(raw: bytes, start: int, spans: list[tuple[int, int]]) -> list[tuple[int, int, str]]:
+    """Start, end and value of the tokens of a text that starts at ``start``, counted in code points."""
+    found, at = [], 0
+    for a, b in spans:
+        at += len(raw[start:a].decode())
+        found.append((at, at + b - a, raw[a:b].decode()))
+        at, start = at + b - a, b
+    return found
 
 
-def _has_long_run(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """Whether each row has a run of 12 or more token characters."""
-    edges = np.diff(np.concatenate([[False], _LONG[data], [False]]).astype(np.int8))
-    starts, ends = np.flatnonzero(edges == 1), np.flatnonzero(edges == -1)
-    rows = np.searchsorted(bounds, starts[ends - starts >= 12], "right") - 1
-    last = np.searchsorted(bounds, ends[ends - starts >= 12] - 1, "right") - 1
-    found = np.zeros(len(bounds), bool)
-    found[rows] = found[last] = True
-    return found[:-1]
+def pattern_matches(text: str, tokens: list[tuple[int, int, str]]) -> list[tuple[str, int, int, str]]:
+    """Kind, start, end and value of every match, by start and then by kind.
+
+    Access keys and hex values lie within one of the tokens. ``text`` may be left empty if it
+    has none of the ``NAMES``.
+    """
+    found = [("assign", *m.span(), m[2]) for m in ASSIGN.finditer(text) if len(m[2]) >= SHORTEST]
+    for at, _, value in tokens:
+        for kind, pattern in (("access", ACCESS), ("hex", HEX)):
+            found += [(kind, at + m.start(), at + m.end(), m[0]) for m in pattern.finditer(value)]
+    return sorted(found, key=lambda x: (x[1], KINDS.index(x[0])))
 
 
 def _matched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for rows, data, bounds in chunks(batches):
         raw, base, rest = data.tobytes(), [], []
         lower = raw.lower()
-        for start, end, long in zip(bounds[:-1].tolist(), bounds[1:].tolist(), _has_long_run(data, bounds).tolist(), strict=True):
-            if not long and not any(lower.find(name, start, end) >= 0 for name in NAMES):
-                base.append([])
-                rest.append([])
-                continue
-            text = raw[start:end].decode()
-            spans = pattern_matches(text)
-            base.append([dict(zip(("kind", "start", "end", "value"), x, strict=True)) for x in spans])
-            tokens = [(*m.span(), m[0]) for m in CANDIDATE.finditer(text)]
-            rest.append([{"kind": "learned", "start": a, "end": b, "value": value} for a, b, value in tokens if not any(a < y and x < b for _, x, y, _ in spans)])
+        for start, end, spans in zip(bounds[:-1].tolist(), bounds[1:].tolist(), _tokens(data, bounds), strict=True):
+            named = any(lower.find(name, start, end) >= 0 for name in NAMES)
+            tokens = _in_characters(raw, start, spans)
+            found = pattern_matches(raw[start:end].decode() if named else "", tokens)
+            base.append([dict(zip(("kind", "start", "end", "value"), x, strict=True)) for x in found])
+            rest.append([{"kind": "learned", "start": a, "end": b, "value": value} for a, b, value in tokens if not any(a < y and x < b for _, x, y, _ in found)])
         yield pa.RecordBatch.from_arrays([rows.column("doc_id"), pa.array(base, _SPANS), pa.array(rest, _SPANS)], ["doc_id", "base", "rest"])
 
 
@@ -112,7 +124,7 @@ def _judged(credentials: list[tuple[str, str]], ordinary: list[str]) -> Callable
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = lru_cache(100_000)(secret)
         for batch in batches:
-            rest = [[x for x in spans if known(x["value"])] for spans in batch.column("rest").to_pylist()]
+            rest = [[x for x in spans if known(shape(x["value"]))] for spans in batch.column("rest").to_pylist()]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("base"), pa.array(rest, _SPANS)], ["doc_id", "base", "rest"])
 
     return run

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import math
 import os
 import random
 import tracemalloc
@@ -13,8 +14,9 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+from lantern.llm import secrets
 from lantern.llm import tokenizer as tokenizer_module
-from lantern.llm.automata import Automaton
+from lantern.llm.automata import Automaton, shape
 from lantern.llm.decontamination import benchmark_matches
 from lantern.llm.exact_copies import exact_copies
 from lantern.llm.licenses import FOLD, detections, license_statements
@@ -216,6 +218,32 @@ def test_long_words_are_no_secrets_without_a_model_of_ordinary_text(spark):
     assert found[9] == found[10] == "" and found[0] == "assign:0:20"
 
 
+def test_secrets_stand_where_the_patterns_match_whole_texts(spark):
+    rng = random.Random(5)
+    # invented credentials, in texts put together at random
+    parts = ["é", "漢字", " ", "\n", ".", "AKIA", "AKIAB7C8D9E0F1G2H3", "0123456789abcdef", "beef", "Token", "API_key", "passwd", ": ", '="', "a.b.c.d.e.f.g", "longenoughvalue", "ſecret=", "-_/+="]
+    texts = ["".join(rng.choices(parts, k=rng.randrange(12))) for _ in range(3000)]
+    expected = []
+    for text in texts:
+        found = [("assign", *m.span(), m[2]) for m in secrets.ASSIGN.finditer(text) if len(m[2]) >= 12]
+        found += [(kind, *m.span(), m[0]) for kind, x in (("access", secrets.ACCESS), ("hex", secrets.HEX)) for m in x.finditer(text)]
+        expected.append(sorted(found, key=lambda x: (x[1], secrets.KINDS.index(x[0]))))
+    rows = {x.doc_id: x for x in secrets.secret_spans(spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")).collect()}
+    assert [[tuple(x) for x in rows[i].base] for i in range(len(texts))] == expected
+    assert sum(map(len, expected)) > 1000
+    learned = [(x.value, texts[i][x.start : x.end]) for i in range(len(texts)) for x in rows[i].rest]
+    assert learned and all(a == b for a, b in learned)
+
+
+def test_texts_of_one_shape_score_alike():
+    model = Automaton(["ab12-XY", "cd34-QR", "ef5"])
+    assert shape("ag7-Qé") == "fz0-Zé"
+    for text in ("ab12-XY", "ag7-Qé", "é", ""):
+        assert model.score(text) == model.score(shape(text))
+    # behind a step that no example takes, every character counts alike
+    assert 2 * model.score("é0") - model.score("é") == pytest.approx(math.log(0.01))
+
+
 def test_automaton_prefers_its_own_format():
     rng = random.Random(3)
     # invented keys: two letters, then digits
