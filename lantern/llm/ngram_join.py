@@ -209,10 +209,15 @@ def _overlaps(texts: DataFrame, owners: DataFrame, pairs: DataFrame, size: int,
     parts = saved(parts, "ngram-fragments")
     left = parts.select(F.col("node").alias("a"), F.col("n").alias("n_a"), "fragment", F.col("ngrams").alias("left"))
     right = parts.select(F.col("node").alias("b"), F.col("n").alias("n_b"), "fragment", F.col("ngrams").alias("right"))
+    pairs = pairs.select("a", "b")
+    few = small_or_plain(pairs, F.lit(1))
     if small_or_plain(parts, F.size("ngrams")) is not parts:
         left, right = F.broadcast(left), F.broadcast(right)
+    elif few is not pairs:
+        # pairs are short and go to the n-grams, which then move once: b's to a's, and only those of nodes that are an a
+        left, pairs = left.join(F.broadcast(pairs.select("a").distinct()), "a", "left_semi"), few
     return (
-        pairs.select("a", "b").join(left, "a").join(right, ["b", "fragment"])
+        pairs.join(right, "b").join(left, ["a", "fragment"])
         .select("a", "b", "n_a", "n_b", "fragment", F.size(F.array_intersect("left", "right")).alias("both"), F.size("left").alias("in_a"), F.size("right").alias("in_b"))
         # repeated rows of one document give equal counts
         .distinct().groupBy("a", "b", "n_a", "n_b")
@@ -278,7 +283,8 @@ def _grouped(docs: DataFrame, size: int, percent: int) -> DataFrame:
     # nodes that share an early n-gram, but are not connected yet
     joined = components(links)
     nodes = owners.join(joined, "node", "left").select("node", "n", F.coalesce("component", "node").alias("component"))
-    labelled = shared.select("ngram", "node", "at").join(nodes, "node")
+    # read twice below, so that the n-grams are sent to their nodes once
+    labelled = saved(shared.select("ngram", "node", "at").join(nodes, "node"), "ngram-labelled")
     split = labelled.groupBy("ngram").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.min("n").alias("least")).where("low < high")
     # without those that have the n-gram too late to match even the smallest set of the list
     smallest = F.expr(f"greatest(least, {percent} * n / 100)")

@@ -14,7 +14,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from lantern.llm import secrets
+from lantern.llm import ngram_join, secrets, storage
 from lantern.llm import tokenizer as tokenizer_module
 from lantern.llm.automata import Automaton, shape
 from lantern.llm.decontamination import benchmark_matches
@@ -72,7 +72,10 @@ def test_exact_copies(docs, texts):
     assert sorted(map(tuple, exact_copies(docs).collect())) == wanted
 
 
-def test_near_duplicates(docs, texts):
+@pytest.mark.parametrize("values", [0, 500, 2_000_000])
+def test_near_duplicates(docs, texts, monkeypatch, values):
+    # tables of up to so many values are broadcast: none, few or all
+    monkeypatch.setattr(storage, "MAX_BROADCAST_VALUES", values)
     sets = []
     for k, text, *_ in texts:
         words = lowered(text).split()
@@ -87,6 +90,19 @@ def test_near_duplicates(docs, texts):
     assert sorted(map(tuple, near_duplicates(docs).collect())) == wanted
 
 
+def test_ngrams_of_pairs_are_shuffled_once(spark, monkeypatch):
+    monkeypatch.setattr(storage, "MAX_BROADCAST_VALUES", 20)
+    words = [f"w{k}" for k in range(300)]
+    docs = spark.createDataFrame([(1, " ".join(words)), (2, " ".join(words[:200])), (3, "other")], "doc_id long, text string")
+    owners = docs.mapInArrow(ngram_join._sizes(5), "doc_id long, n long, node long")
+    nodes = {x.doc_id: x.node for x in owners.collect()}
+    a, b = sorted([nodes[1], nodes[2]])
+    found = ngram_join._overlaps(docs, owners, spark.createDataFrame([(a, b)], "a long, b long"), 5, 0, 3)
+    assert found.first().both == 196
+    # both sides of the pairs, and the counts of the fragments
+    assert found._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 3
+
+
 def test_repeated_passages(docs, texts):
     words = [(k, (text or "").split()) for k, text, *_ in texts]
     first: dict[tuple, int] = {}
